@@ -37,13 +37,13 @@ def tenure_years(c) -> Column:
 
 def parse_date(c, fmt: str = "d MMMM yyyy") -> Column:
     """Parses text with one pattern; text that does not parse gives null instead of an error."""
-    return F.try_to_date(_col(c), F.lit(fmt))
+    return F.try_to_date(_col(c), fmt)
 
 
 def parse_date_any(c, formats: Sequence[str], strip: bool = True) -> Column:
     """The first of several patterns that parses, after trimming surrounding white space."""
     col = strip_whitespace_expr(c) if strip else _col(c)
-    return F.coalesce(*[F.try_to_date(col, F.lit(f)) for f in formats])
+    return F.coalesce(*[F.try_to_date(col, f) for f in formats])
 
 
 def days_between(end, start) -> Column:

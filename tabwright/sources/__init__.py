@@ -1,0 +1 @@
+"""File and database readers and writers."""
