@@ -110,7 +110,8 @@ def exact_quantiles(
     state = state.checkpoint()
     margin = 1
     for _ in range(MAX_ROUNDS):
-        largest = state.agg(F.greatest(*[F.max(f"_inb{i}") for i in range(len(ps))]).alias("m")).first()
+        maxima = [F.max(f"_inb{i}") for i in range(len(ps))]
+        largest = state.agg((F.greatest(*maxima) if len(maxima) > 1 else maxima[0]).alias("m")).first()
         if largest is None or largest["m"] is None or largest["m"] <= max_exact:
             break
         new_state = _shrink(long, state, keys, len(ps), margin, max_exact).checkpoint()
