@@ -45,6 +45,32 @@ def categories(df: DataFrame, column: str, max_categories: int = DEFAULT_MAX_CAT
     return sorted(r[0] for r in vals)
 
 
+def categories_of(df: DataFrame, columns: Sequence[str], max_categories: int = DEFAULT_MAX_CATEGORIES) -> dict[str, list]:
+    """Sorted distinct non-null values of several text columns. One job counts the distinct
+    values per column (map-side combined); only when every count is within the cap does a
+    second job bring those bounded values to the driver."""
+    structs = [F.struct(F.lit(c).alias("c"), F.col(c).alias("v")) for c in columns]
+    pairs = df.select(F.inline(F.array(*structs))).where(F.col("v").isNotNull()).distinct().cache()
+    counts = {r["c"]: r["n"] for r in pairs.groupBy("c").agg(F.count("*").alias("n")).collect()}
+    over = [c for c, n in counts.items() if n > max_categories]
+    if over:
+        pairs.unpersist()
+        raise ValueError(f"{over} have more than {max_categories} categories; pass them explicitly")
+    out: dict[str, list] = {c: [] for c in columns}
+    for r in pairs.collect():
+        out[r["c"]].append(r["v"])
+    pairs.unpersist()
+    return {c: sorted(v) for c, v in out.items()}
+
+
+def one_hot_many(df: DataFrame, columns: Sequence[str], max_categories: int = DEFAULT_MAX_CATEGORIES) -> DataFrame:
+    """``one_hot`` for several text columns, with all their categories found in one pass."""
+    cats = categories_of(df, columns, max_categories)
+    for c in columns:
+        df = one_hot(df, c, cats[c])
+    return df
+
+
 def one_hot(
     df: DataFrame, column: str, cats: Sequence | None = None, max_categories: int = DEFAULT_MAX_CATEGORIES, keep: bool = False
 ) -> DataFrame:

@@ -79,3 +79,15 @@ def frequency_codes(df: DataFrame, column: str, code: str = "code") -> DataFrame
     """
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("_n"))
     return add_row_index(counts, [F.col("_n").desc(), F.col(column).asc()], name=code).drop("_n")
+
+
+def value_codes_many(df: DataFrame, columns: Sequence[str], code: str = "code") -> DataFrame:
+    """(column_name, value, code) for several text columns at once: each column's distinct
+    non-null values numbered 0..k-1 in ascending order, from one unpivot and one indexing."""
+    structs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]
+    pairs = df.select(F.inline(F.array(*structs))).where(F.col("value").isNotNull()).distinct()
+    indexed = add_row_index(pairs, ["column_name", "value"], name="_i")
+    first = indexed.groupBy("column_name").agg(F.min("_i").alias("_first"))
+    return indexed.join(first, "column_name").select(
+        "column_name", "value", (F.col("_i") - F.col("_first")).cast("int").alias(code)
+    )

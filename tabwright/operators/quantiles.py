@@ -106,14 +106,17 @@ def exact_quantiles(
                 f"_inb{i}": F.col("n"),
             }
         )
-    checkpoint_root(df.sparkSession)
-    state = state.checkpoint()
+    state = state.cache()
     margin = 1
-    for _ in range(MAX_ROUNDS):
+    for round_no in range(MAX_ROUNDS):
         maxima = [F.max(f"_inb{i}") for i in range(len(ps))]
         largest = state.agg((F.greatest(*maxima) if len(maxima) > 1 else maxima[0]).alias("m")).first()
         if largest is None or largest["m"] is None or largest["m"] <= max_exact:
             break
+        if round_no == 0:
+            # Narrowing rounds reuse the state several times; cut its lineage once.
+            checkpoint_root(df.sparkSession)
+            state = state.checkpoint()
         new_state = _shrink(long, state, keys, len(ps), margin, max_exact).checkpoint()
         moved = new_state.agg(
             F.sum(

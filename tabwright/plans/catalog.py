@@ -125,3 +125,52 @@ def earliest_movie_at(spark, base_dir):
 
 def director_avg_rating_at(spark, base_dir):
     return director_avg_rating(read_movies(spark, base_dir))
+
+
+# ---- Reference SQL (DuckDB dialect, over a view per table) ---------------------------------
+
+_MOVIE_COUNTRIES = """
+WITH e AS (SELECT show_id, rating, regexp_replace(unnest(string_split(country, ',')), '^\\s+|\\s+$', '', 'g') AS country
+           FROM catalog_titles WHERE type = 'Movie' AND country IS NOT NULL),
+mc AS (SELECT DISTINCT show_id, rating, country FROM e WHERE country <> '')"""
+
+TOP_COUNTRIES_SQL = _MOVIE_COUNTRIES + """
+SELECT country, count(*) AS movie_count, CAST(row_number() OVER (ORDER BY count(*) DESC, country) AS INTEGER) AS rank
+FROM mc GROUP BY country ORDER BY rank LIMIT 10"""
+
+TOP_COUNTRIES_RATED_SQL = _MOVIE_COUNTRIES + """
+SELECT country, count(*) AS movie_count, CAST(row_number() OVER (ORDER BY count(*) DESC, country) AS INTEGER) AS rank
+FROM mc WHERE rating IS NOT NULL AND rating >= 7 GROUP BY country ORDER BY rank LIMIT 10"""
+
+COUNTRY_SCORE_SQL = _MOVIE_COUNTRIES + """,
+t AS (SELECT country, coalesce(sum(rating), 0) AS total FROM mc GROUP BY country)
+SELECT country, total AS "Total_rating",
+       CASE WHEN max(total) OVER () = min(total) OVER () THEN NULL
+            ELSE 5 * (total - min(total) OVER ()) / (max(total) OVER () - min(total) OVER ()) END AS "Country_Score",
+       CAST(row_number() OVER (ORDER BY total DESC, country) AS INTEGER) AS rank
+FROM t ORDER BY rank LIMIT 10"""
+
+YEAR_ADDED_SQL = """
+SELECT show_id, date_added, d AS added_date, CAST(year(d) AS INTEGER) AS year_added FROM (
+  SELECT show_id, date_added, CAST(coalesce(
+      try_strptime(regexp_replace(date_added, '^\\s+|\\s+$', '', 'g'), '%B %d, %Y'),
+      try_strptime(regexp_replace(date_added, '^\\s+|\\s+$', '', 'g'), '%Y-%m-%d')) AS DATE) AS d
+  FROM catalog_titles)"""
+
+YEARS_BY_MOVIE_COUNT_SQL = """
+SELECT year, count(*) AS movie_count, CAST(row_number() OVER (ORDER BY count(*), year) AS INTEGER) AS position
+FROM film_ratings GROUP BY year"""
+
+TITLES_SORTED_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY title, director, year, rating, country_origin) AS INTEGER) AS position,
+       title, director, rating, year, country_origin
+FROM film_ratings"""
+
+MOVIES_IN_YEAR_SQL = """
+SELECT CAST(2018 AS INTEGER) AS year, count(*) FILTER (WHERE year = 2018) AS movie_count FROM film_ratings"""
+
+EARLIEST_MOVIE_SQL = """
+SELECT * FROM film_ratings ORDER BY year, title, director LIMIT 1"""
+
+DIRECTOR_AVG_RATING_SQL = """
+SELECT director, count(*) AS film_count, avg(CAST(rating AS DOUBLE)) AS avg_rating FROM film_ratings GROUP BY director"""

@@ -144,3 +144,17 @@ def fare_histogram_at(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fare_density_curve_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return density_curve(read_fares(spark, base_dir), "fare_amount")
+
+
+# ---- Reference SQL (DuckDB dialect, over a view per table) ---------------------------------
+
+FARE_SKEWNESS_SQL = """
+SELECT count(fare_amount) AS n, skewness(fare_amount) AS skewness FROM ride_fares"""
+
+CLEAN_FARES_SQL = """
+WITH q AS (SELECT quantile_cont(fare_amount, 0.25) AS q1, quantile_cont(fare_amount, 0.75) AS q3,
+                  quantile_cont(fare_amount, 0.5) AS m1 FROM ride_fares),
+f AS (SELECT q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi, m1 FROM q),
+low AS (SELECT r.* REPLACE (CASE WHEN fare_amount < lo THEN m1 ELSE fare_amount END AS fare_amount) FROM ride_fares r, f),
+m2 AS (SELECT quantile_cont(fare_amount, 0.5) AS m2 FROM low)
+SELECT low.* REPLACE (CASE WHEN fare_amount > hi THEN m2 ELSE fare_amount END AS fare_amount) FROM low, f, m2"""

@@ -20,3 +20,18 @@ def encode_flights(flights: DataFrame) -> DataFrame:
 
 def encode_flights_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return encode_flights(read_table(spark, base_dir, FLIGHTS))
+
+
+# ---- Reference SQL (DuckDB dialect, over a view per table) ---------------------------------
+
+ENCODE_FLIGHTS_SQL = """
+WITH t AS (SELECT tailnum AS v, CAST(row_number() OVER (ORDER BY tailnum) - 1 AS INTEGER) AS c
+           FROM (SELECT DISTINCT tailnum FROM departures WHERE tailnum IS NOT NULL)),
+d AS (SELECT dest AS v, CAST(row_number() OVER (ORDER BY dest) - 1 AS INTEGER) AS c
+      FROM (SELECT DISTINCT dest FROM departures WHERE dest IS NOT NULL)),
+k AS (SELECT carrier AS v, CAST(row_number() OVER (ORDER BY carrier) - 1 AS INTEGER) AS c
+      FROM (SELECT DISTINCT carrier FROM departures WHERE carrier IS NOT NULL))
+SELECT f.year, f.month, f.day, f.dep_time, f.dep_delay, f.arr_time, f.arr_delay, k.c AS carrier, t.c AS tailnum,
+       f.flight, d.c AS dest, f.air_time, f.distance, f.hour, f.minute,
+       CAST(f.origin = 'PDX' AS INTEGER) AS "origin_PDX", CAST(f.origin = 'SEA' AS INTEGER) AS "origin_SEA"
+FROM departures f LEFT JOIN t ON f.tailnum = t.v LEFT JOIN d ON f.dest = d.v LEFT JOIN k ON f.carrier = k.v"""

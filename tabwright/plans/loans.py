@@ -3,8 +3,9 @@
 Each job has a pure form over DataFrames and an ``*_at(spark, base_dir)`` form that reads
 the ``loan_applications`` table from a folder of Parquet tables.
 
-Re-delivered records repeat a loan_id with identical values, so "one row per loan" is a
-full-row ``distinct()``: a hash aggregate keyed on the row, combined map-side.
+Re-delivered records repeat a loan_id with identical values, so "one row per loan" is
+``dropDuplicates(["loan_id"])``: a hash aggregate on the key, combined map-side, from which
+Catalyst prunes every column a job does not use.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ def read_loans(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unique_loans(raw: DataFrame) -> DataFrame:
     """One row per loan_id (re-delivered copies are identical rows)."""
-    return raw.distinct()
+    return raw.dropDuplicates([KEY])
 
 
 def normalized_type(c: Column | str = "type") -> Column:
@@ -268,3 +269,112 @@ def approx_iqr_bounds_at(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def loan_profile_report_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return loan_profile_report(read_loans(spark, base_dir))
+
+
+# ---- Reference SQL (DuckDB dialect, over a view per table) ---------------------------------
+# Each states the same result as its DataFrame job, for cross-checking on another engine.
+
+# Every column of the raw loan book, in stored order.
+LOAN_COLUMNS = [
+    "customer_id", "emp_title", "emp_length", "home_ownership", "annual_inc", "annual_inc_joint", "verification_status",
+    "zip_code", "addr_state", "avg_cur_bal", "tot_cur_bal", "loan_id", "loan_status", "loan_amount", "state",
+    "funded_amount", "term", "int_rate", "grade", "issue_date", "pymnt_plan", "type", "purpose", "description",
+]
+_FLOATING = {"annual_inc", "annual_inc_joint", "avg_cur_bal", "tot_cur_bal", "loan_amount", "funded_amount", "int_rate"}
+_UNIQUE = "WITH u AS (SELECT * FROM loan_applications QUALIFY row_number() OVER (PARTITION BY loan_id) = 1)"
+
+
+def _missing_sql(c: str) -> str:
+    return f"({c} IS NULL OR isnan({c}))" if c in _FLOATING else f"{c} IS NULL"
+
+
+TOP_TITLES_BY_MEAN_LOAN_SQL = _UNIQUE + """
+SELECT emp_title, avg(loan_amount) AS mean_loan_amount,
+       CAST(row_number() OVER (ORDER BY avg(loan_amount) DESC, emp_title) AS INTEGER) AS rank
+FROM u WHERE emp_title IS NOT NULL GROUP BY emp_title ORDER BY rank LIMIT 10"""
+
+LOANS_PER_STATE_SQL = _UNIQUE + """
+SELECT upper(state) AS state, count(*) AS loan_count,
+       round_even(100.0 * count(*) / sum(count(*)) OVER (), 2)::DOUBLE AS percent
+FROM u GROUP BY 1"""
+
+LOANS_PER_PURPOSE_SQL = _UNIQUE + """
+SELECT lower(purpose) AS purpose, count(*) AS loan_count,
+       round_even(100.0 * count(*) / sum(count(*)) OVER (), 2)::DOUBLE AS percent
+FROM u GROUP BY 1"""
+
+PAYMENT_PLAN_STATUS_SQL = _UNIQUE + """
+SELECT pymnt_plan, regexp_replace(loan_status, '^\\s+|\\s+$', '', 'g') AS loan_status, count(*) AS loan_count
+FROM u GROUP BY 1, 2"""
+
+LOAN_CATEGORY_MIX_SQL = _UNIQUE + """,
+long AS (
+  SELECT 'loan_status' AS category, regexp_replace(loan_status, '^\\s+|\\s+$', '', 'g') AS value FROM u
+  UNION ALL SELECT 'type', CASE WHEN lower(type) = 'joint app' THEN 'joint' ELSE lower(type) END FROM u
+  UNION ALL SELECT 'home_ownership', home_ownership FROM u),
+c AS (SELECT category, value, count(*) AS loan_count FROM long WHERE value IS NOT NULL GROUP BY 1, 2)
+SELECT category, value, loan_count, 100.0 * loan_count / sum(loan_count) OVER (PARTITION BY category) AS percent,
+       value || ' (' || printf('%.2f', 100.0 * loan_count / sum(loan_count) OVER (PARTITION BY category)) || '%)' AS label
+FROM c"""
+
+TOP_STATES_SHARE_SQL = _UNIQUE + """,
+c AS (SELECT upper(state) AS s, count(*) AS n FROM u WHERE state IS NOT NULL GROUP BY 1),
+r AS (SELECT s, n, row_number() OVER (ORDER BY n DESC, s) AS rk, sum(n) OVER () AS total FROM c)
+SELECT CAST(5 AS INTEGER) AS k, string_agg(s, ',' ORDER BY rk) AS states, 100.0 * sum(n) / max(total) AS top_share
+FROM r WHERE rk <= 5"""
+
+FIND_DUPLICATES_SQL = _UNIQUE + """,
+g AS (SELECT loan_id, min(loan_id) OVER (PARTITION BY """ + ", ".join(c for c in LOAN_COLUMNS if c != "loan_id") + """) AS first_loan_id FROM u)
+SELECT loan_id, first_loan_id FROM g WHERE loan_id <> first_loan_id"""
+
+COLUMNS_IDENTICAL_SQL = """
+SELECT 'state' AS "left", 'addr_state' AS "right", true AS same_type,
+       count(*) FILTER (WHERE state IS DISTINCT FROM addr_state) AS mismatched_rows,
+       count(*) FILTER (WHERE state IS DISTINCT FROM addr_state) = 0 AS identical
+FROM loan_applications
+UNION ALL
+SELECT 'loan_amount', 'funded_amount', true,
+       count(*) FILTER (WHERE loan_amount IS DISTINCT FROM funded_amount),
+       count(*) FILTER (WHERE loan_amount IS DISTINCT FROM funded_amount) = 0
+FROM loan_applications"""
+
+MISSING_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST({i} AS INTEGER) AS position, count(*) FILTER (WHERE {_missing_sql(c)}) AS missing_count, "
+    f"coalesce(round_even(100.0 * count(*) FILTER (WHERE {_missing_sql(c)}) / nullif(count(*), 0), 2), 0)::DOUBLE AS missing_percent "
+    f"FROM loan_applications"
+    for i, c in enumerate(LOAN_COLUMNS)
+)
+
+MISSING_WHEN_SQL = _UNIQUE + """,
+t AS (SELECT * REPLACE (CASE WHEN lower(type) = 'joint app' THEN 'joint' ELSE lower(type) END AS type) FROM u)
+""" + "\nUNION ALL\n".join(
+    f"SELECT type, '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {_missing_sql(c)}) AS missing_count, "
+    f"round_even(100.0 * count(*) FILTER (WHERE {_missing_sql(c)}) / count(*), 2)::DOUBLE AS missing_percent FROM t GROUP BY type"
+    for c in LOAN_COLUMNS
+)
+
+DISTINCT_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"Column\", count(DISTINCT {c}) AS \"NumDistinct\" FROM loan_applications"
+    for c in LOAN_COLUMNS
+    if c not in _FLOATING and c not in ("loan_id", "grade")
+)
+
+DISTINCT_VALUES_SQL = "\nUNION\n".join(
+    f"SELECT DISTINCT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value FROM loan_applications" for c in LOW_CARDINALITY
+)
+
+_DESCRIBED = [c for c in LOAN_COLUMNS if c in _FLOATING or c == "grade"]
+DESCRIBE_NUMERIC_SQL = _UNIQUE + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS std, "
+    f"min({c})::DOUBLE AS min, quantile_cont({c}::DOUBLE, 0.25) AS p25, quantile_cont({c}::DOUBLE, 0.5) AS p50, "
+    f"quantile_cont({c}::DOUBLE, 0.75) AS p75, max({c})::DOUBLE AS max FROM u"
+    for c in _DESCRIBED
+)
+
+_DOUBLES = [c for c in LOAN_COLUMNS if c in _FLOATING]
+IQR_BOUNDS_SQL = _UNIQUE + ",\nq AS (" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.75) AS q3 FROM u" for c in _DOUBLES
+) + "),\nlong AS (" + "\nUNION ALL\n".join(f"SELECT '{c}' AS column_name, {c} AS v FROM u" for c in _DOUBLES) + """)
+SELECT q.column_name, q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper,
+       count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1)) AS below, count(*) FILTER (WHERE v > q3 + 1.5 * (q3 - q1)) AS above
+FROM q JOIN long USING (column_name) GROUP BY ALL"""

@@ -99,3 +99,34 @@ def permit_missing_diff_at(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def latest_permits_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_permits(read_permits(spark, base_dir))
+
+
+# ---- Reference SQL (DuckDB dialect, over a view per table) ---------------------------------
+
+PERMIT_COST_PROFILE_SQL = """
+SELECT permit_type_definition, count(estimated_cost) AS cost_count, count(*) - count(estimated_cost) AS cost_nulls,
+       avg(estimated_cost) AS cost_mean, quantile_cont(estimated_cost, 0.5) AS cost_median,
+       avg(estimated_cost) - quantile_cont(estimated_cost, 0.5) AS mean_minus_median
+FROM building_permits WHERE zipcode IS NOT NULL GROUP BY 1"""
+
+PERMIT_COST_PROFILE_BY_CONSTRUCTION_SQL = """
+SELECT permit_type_definition, existing_construction_type_description, count(estimated_cost) AS cost_count,
+       avg(estimated_cost) AS cost_mean, quantile_cont(estimated_cost, 0.5) AS cost_median,
+       avg(estimated_cost) - quantile_cont(estimated_cost, 0.5) AS mean_minus_median
+FROM building_permits WHERE zipcode IS NOT NULL AND existing_construction_type_description IS NOT NULL GROUP BY 1, 2"""
+
+LATEST_PERMITS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY record_id) AS INTEGER) AS position, record_id, permit_number,
+       permit_type_definition, estimated_cost
+FROM (SELECT * FROM building_permits ORDER BY record_id DESC LIMIT 3)"""
+
+CLEAN_PERMITS_SQL = """
+WITH i AS (SELECT row_number() OVER (ORDER BY record_id) - 1 AS "index", * FROM building_permits),
+k AS (SELECT * FROM i WHERE zipcode IS NOT NULL),
+m AS (SELECT permit_type_definition, quantile_cont(estimated_cost, 0.5) AS med FROM k GROUP BY 1)
+SELECT "index", permit_number, permit_type, k.permit_type_definition, permit_creation_date, block, lot, street_number,
+       street_name, street_suffix, unit, description, current_status, current_status_date, filed_date, issued_date,
+       completed_date, number_of_existing_stories, coalesce(estimated_cost, m.med) AS estimated_cost, revised_cost,
+       existing_use, existing_construction_type_description, supervisor_district, neighborhoods_analysis_boundaries,
+       zipcode, location, record_id
+FROM k LEFT JOIN m ON k.permit_type_definition IS NOT DISTINCT FROM m.permit_type_definition"""

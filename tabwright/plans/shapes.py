@@ -12,3 +12,11 @@ RAW_TABLES = ["loan_applications", "catalog_titles", "film_ratings", "building_p
 
 def table_shape_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return table_shape({t: read_table(spark, base_dir, t) for t in RAW_TABLES})
+
+
+# ---- Reference SQL (DuckDB dialect, over a view per table) ---------------------------------
+
+TABLE_SHAPE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows, CAST((SELECT count(*) FROM (DESCRIBE {t})) AS INTEGER) AS columns FROM {t}"
+    for t in RAW_TABLES
+)

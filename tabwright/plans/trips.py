@@ -82,3 +82,18 @@ def first_payment_type_at(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def column_modes_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return column_modes_report(read_trips(spark, base_dir), read_loans(spark, base_dir))
+
+
+# ---- Reference SQL (DuckDB dialect, over a view per table) ---------------------------------
+
+FIRST_PAYMENT_TYPE_SQL = """
+SELECT payment_type, lpep_pickup_datetime FROM green_trips WHERE payment_type IS NOT NULL
+ORDER BY lpep_pickup_datetime, lpep_dropoff_datetime, payment_type LIMIT 1"""
+
+CLEAN_TRIPS_SQL = """
+WITH m AS (SELECT payment_type AS v FROM green_trips WHERE payment_type IS NOT NULL
+           GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
+SELECT * REPLACE (coalesce(ehail_fee, 0) AS ehail_fee, coalesce(congestion_surcharge, 0) AS congestion_surcharge,
+                  coalesce(payment_type, (SELECT v FROM m)) AS payment_type),
+       trip_distance * 1.61 AS distance_km
+FROM green_trips"""

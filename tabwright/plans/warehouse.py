@@ -37,11 +37,11 @@ from tabwright.operators.encode import (
     bin_right_closed,
     bools_to_int,
     collapse_rare,
-    one_hot,
+    one_hot_many,
     plain_number_text,
     standard_scale,
 )
-from tabwright.operators.indexing import value_codes
+from tabwright.operators.indexing import value_codes_many
 from tabwright.operators.profile import is_missing
 from tabwright.operators.quantiles import attach, exact_quantiles, long_values
 from tabwright.operators.windows import ranked_top
@@ -125,17 +125,23 @@ def add_features(df: DataFrame) -> DataFrame:
     return out.withColumn("Salary Can Cover", salary_can_cover("annual_inc", "Monthly Installment"))
 
 
-def _encode_sorted(df: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
-    codes = value_codes(df, column, code="_code").withColumn("_code", F.col("_code").cast("int"))
-    log = _log_rows(codes, column, F.col(column), F.col("_code"))
-    out = attach(df, codes, [column], "left").withColumn(column, F.col("_code")).drop("_code")
-    return out.select(*df.columns), log
+SORTED_CODES = ["emp_length", "Letter Grade", "state"]
+
+
+def _apply_codes(df: DataFrame, codes: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """Replaces a column by its code; returns the table and the (Column, Original, code) log."""
+    mine = codes.where(F.col("column_name") == column).select(F.col("value").alias("_v"), F.col("code").alias("_code"))
+    log = _log_rows(mine, column, F.col("_v"), F.col("_code"))
+    out = df.join(mine, df[column].cast("string").eqNullSafe(F.col("_v")), "left").withColumn(column, F.col("_code"))
+    return out.drop("_v", "_code").select(*df.columns), log
 
 
 def encode(features: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Step 7; returns (table, encoding log)."""
-    df, log_len = _encode_sorted(features, "emp_length")
-    df, log_grade = _encode_sorted(df, "Letter Grade")
+    """Step 7; returns (table, encoding log). The three sorted code tables come from one job
+    and are persisted: each holds one row per distinct value."""
+    codes = value_codes_many(features, SORTED_CODES).persist()
+    df, log_len = _apply_codes(features, codes, "emp_length")
+    df, log_grade = _apply_codes(df, codes, "Letter Grade")
     terms = features.select("term").where(F.col("term").isNotNull()).distinct()
     log_term = _log_rows(terms, "term", F.col("term"), extract_int("term"))
     df = df.withColumn("term", extract_int("term"))
@@ -146,21 +152,23 @@ def encode(features: DataFrame) -> tuple[DataFrame, DataFrame]:
         ).where(F.col("_o").isNotNull()),
         "purpose", F.col("_o"), F.lit("other"),
     )
-    df = collapsed
-    for c in ONE_HOT_COLUMNS:
-        df = one_hot(df, c)
+    df = one_hot_many(collapsed, ONE_HOT_COLUMNS)
     df = bools_to_int(df)
-    df, log_state = _encode_sorted(df, "state")
+    df, log_state = _apply_codes(df, codes, "state")
     log = log_len.unionByName(log_grade).unionByName(log_term).unionByName(log_purpose).unionByName(log_state)
     return df, log
 
 
 def prepare_loans(raw: DataFrame) -> PreparedLoans:
-    """The whole warehouse job over the stored rows."""
+    """The whole warehouse job over the stored rows. Each fitted step reads the persisted
+    output of the step before, so a fit never replays the fits before it."""
     basic, imputation_log = basic_clean(raw)
+    basic = basic.persist()
     replaced, _ = replace_outliers(basic, OUTLIER_COLUMNS, k=1.5, sequential=True)
+    replaced = replaced.persist()
     features = add_features(replaced)
     encoded, encoding_log = encode(features)
+    encoded = encoded.persist()
     scaled = standard_scale(encoded, SCALED_COLUMNS)
     clean = scaled.drop("grade", "emp_title")
     lookup = imputation_log.unionByName(encoding_log).distinct()
