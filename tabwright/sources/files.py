@@ -23,6 +23,11 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# Stands in for a quoted empty field while reading, so it stays distinct from an unquoted
+# empty field (null); the NUL character does not occur in text data.
+_EMPTY_MARK = "\u0000"
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -32,32 +37,38 @@ def read_csv(
 ) -> DataFrame:
     """Header CSV. Without a schema the types are inferred (one extra pass); with one, the
     declared types are used. Quoted fields may hold commas, quotes and, with ``multiline``,
-    line breaks. An unquoted empty field is null; ``na_values`` adds more null tokens."""
+    line breaks. An unquoted empty field is null and a quoted one ("") the empty string;
+    ``na_values`` adds more null tokens."""
     reader = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", multiline)
         .option("mode", "FAILFAST")
+        .option("emptyValue", _EMPTY_MARK)
     )
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     df = reader.csv(path)
-    if na_values:
-        tokens = list(na_values)
-        df = df.withColumns(
-            {f.name: F.when(F.col(f.name).isin(tokens), F.lit(None)).otherwise(F.col(f.name)) for f in df.schema.fields if f.dataType.simpleString() == "string"}
-        )
-    return df
+    tokens = list(na_values)
+    out = {}
+    for f in df.schema.fields:
+        if f.dataType.simpleString() != "string":
+            continue
+        c = F.col(f.name)
+        expr = F.when(c == F.lit(_EMPTY_MARK), F.lit(""))
+        if tokens:
+            expr = expr.when(c.isin(tokens), F.lit(None))
+        out[f.name] = expr.otherwise(c)
+    return df.withColumns(out) if out else df
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Header CSV that reads back losslessly: every text value is quoted, so an empty string
-    stays distinct from null (written as an unquoted empty field); quotes are doubled; line
-    breaks survive inside quotes. Doubles are written by Spark's shortest round-trip form."""
+    """Header CSV that reads back losslessly with ``read_csv``: null is an unquoted empty field
+    and the empty string a quoted one; quotes are doubled; separators and line breaks are
+    quoted; surrounding white space is kept. Doubles use Spark's shortest round-trip form."""
     (
         df.write.mode(mode)
         .option("header", True)
         .option("escape", '"')
-        .option("quoteAll", True)
         .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
