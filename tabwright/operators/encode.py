@@ -12,29 +12,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabwright.operators.indexing import frequency_codes, value_codes
+from tabwright.operators.indexing import frequency_codes_many, value_codes_many
 
 DEFAULT_MAX_CATEGORIES = 1000
 
 
+def attach_codes(df: DataFrame, codes: DataFrame, column: str, output: str) -> DataFrame:
+    """Joins ``output`` = the code of ``column`` from a (column_name, value, code) table; values
+    without a code (nulls) get null. Code tables hold one row per distinct value."""
+    mine = codes.where(F.col("column_name") == column).select(F.col("value").alias("_v"), F.col("code").alias("_code"))
+    out = df.join(mine, df[column].cast("string").eqNullSafe(F.col("_v")), "left").drop("_v")
+    return out.withColumn(output, F.col("_code")).drop("_code")
+
+
 def label_encode_sorted(df: DataFrame, columns: Sequence[str], suffix: str = "") -> DataFrame:
     """Each column's distinct non-null values get codes 0..k-1 in ascending order (text by code
-    point); null stays null. ``suffix`` '' replaces the column, otherwise adds ``col+suffix``."""
+    point); null stays null. ``suffix`` '' replaces the column, otherwise adds ``col+suffix``.
+    All code tables come from one job."""
+    codes = value_codes_many(df, columns).persist()
     out = df
     for c in columns:
-        codes = value_codes(df, c, code="_code").withColumn("_code", F.col("_code").cast("int"))
-        target = c + suffix
-        out = out.join(codes.withColumnRenamed(c, "_v"), out[c].eqNullSafe(F.col("_v")), "left").drop("_v")
-        out = out.withColumn(target, F.col("_code")).drop("_code") if suffix else out.drop(c).withColumnRenamed("_code", c)
-    return out.select(*[c for c in df.columns] + [c + suffix for c in columns if suffix]) if suffix else out.select(*df.columns)
+        out = attach_codes(out, codes, c, c + suffix)
+    return out.select(*df.columns, *[c + suffix for c in columns if suffix])
 
 
 def label_encode_frequency(df: DataFrame, column: str, output: str | None = None) -> DataFrame:
     """Adds ``<column>_encoded``: the most frequent value is 0, ties in ascending value order."""
-    output = output or f"{column}_encoded"
-    codes = frequency_codes(df, column, code="_code").withColumnRenamed(column, "_v")
-    out = df.join(codes, df[column].eqNullSafe(F.col("_v")), "left")
-    return out.withColumn(output, F.col("_code").cast("int")).drop("_v", "_code")
+    return label_encode_frequency_many(df, [column], {column: output or f"{column}_encoded"})
+
+
+def label_encode_frequency_many(df: DataFrame, columns: Sequence[str], outputs: dict[str, str] | None = None) -> DataFrame:
+    """``label_encode_frequency`` for several text columns, all code tables from one job."""
+    outputs = outputs or {c: f"{c}_encoded" for c in columns}
+    codes = frequency_codes_many(df, columns).persist()
+    out = df
+    for c in columns:
+        out = attach_codes(out, codes, c, outputs[c])
+    return out
 
 
 def categories(df: DataFrame, column: str, max_categories: int = DEFAULT_MAX_CATEGORIES) -> list:

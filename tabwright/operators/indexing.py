@@ -91,3 +91,20 @@ def value_codes_many(df: DataFrame, columns: Sequence[str], code: str = "code")
     return indexed.join(first, "column_name").select(
         "column_name", "value", (F.col("_i") - F.col("_first")).cast("int").alias(code)
     )
+
+
+def frequency_codes_many(df: DataFrame, columns: Sequence[str], code: str = "code") -> DataFrame:
+    """(column_name, value, code) for several text columns at once, most frequent value first
+    (code 0), ties in ascending value order; counts are combined map-side."""
+    structs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]
+    counts = (
+        df.select(F.inline(F.array(*structs)))
+        .where(F.col("value").isNotNull())
+        .groupBy("column_name", "value")
+        .agg(F.count("*").alias("_n"))
+    )
+    indexed = add_row_index(counts, [F.col("column_name"), F.col("_n").desc(), F.col("value")], name="_i")
+    first = indexed.groupBy("column_name").agg(F.min("_i").alias("_first"))
+    return indexed.join(first, "column_name").select(
+        "column_name", "value", (F.col("_i") - F.col("_first")).cast("int").alias(code)
+    )

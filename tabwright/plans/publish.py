@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.plans.loans import loans_per_purpose, loans_per_state, read_loans
+from tabwright.plans.warehouse import prepared_stages as warehouse_stages
 from tabwright.plans.warehouse import prepare_loans
 from tabwright.session import scratch_path
 from tabwright.sources.files import materialize_if_absent, read_csv, write_csv
@@ -86,12 +87,12 @@ def loans_csv_roundtrip_at(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def status_share_by_grade_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    return status_share_by_grade(prepare_loans(read_loans(spark, base_dir)).features)
+    return status_share_by_grade(warehouse_stages(spark, base_dir).features)
 
 
 def grade_share_by_term_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    return grade_share_by_term(prepare_loans(read_loans(spark, base_dir)).features)
+    return grade_share_by_term(warehouse_stages(spark, base_dir).features)
 
 
 def ownership_share_by_grade_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ownership_share_by_grade(prepare_loans(read_loans(spark, base_dir)).features)
+    return ownership_share_by_grade(warehouse_stages(spark, base_dir).features)

@@ -46,6 +46,7 @@ from tabwright.operators.profile import is_missing
 from tabwright.operators.quantiles import attach, exact_quantiles, long_values
 from tabwright.operators.windows import ranked_top
 from tabwright.plans.loans import read_loans
+from tabwright.plans.stages import session_stage
 
 JOINT = "Individual/Joint Annual Inc"
 LOOKUP_COLUMNS = ("Column", "Original", "Imputed/Encoded")
@@ -275,44 +276,42 @@ def _stage_quantiles(long: DataFrame) -> DataFrame:
 
 # ---- (spark, base_dir) entry points -------------------------------------------------------
 
-def _prepared(spark: SparkSession, base_dir: str) -> PreparedLoans:
-    return prepare_loans(read_loans(spark, base_dir))
+def prepared_stages(spark: SparkSession, base_dir: str, fresh: bool = False) -> PreparedLoans:
+    """The warehouse stages of one folder, built once per session."""
+    return session_stage(spark, "warehouse", base_dir, lambda: prepare_loans(read_loans(spark, base_dir)), fresh)
 
 
 def avg_income_by_state_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    return avg_income_by_state(_prepared(spark, base_dir))
+    return avg_income_by_state(prepared_stages(spark, base_dir))
 
 
 def state_with_highest_rate_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    return state_with_highest_rate(_prepared(spark, base_dir))
+    return state_with_highest_rate(prepared_stages(spark, base_dir))
 
 
 def state_with_lowest_rate_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    return state_with_lowest_rate(_prepared(spark, base_dir))
+    return state_with_lowest_rate(prepared_stages(spark, base_dir))
 
 
 def top_grade_by_state_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    return top_grade_by_state(_prepared(spark, base_dir))
+    return top_grade_by_state(prepared_stages(spark, base_dir))
 
 
 def state_with_most_unpaid_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    return state_with_most_unpaid(_prepared(spark, base_dir))
+    return state_with_most_unpaid(prepared_stages(spark, base_dir))
 
 
 def avg_loan_in_years_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    return avg_loan_in_years(_prepared(spark, base_dir))
+    return avg_loan_in_years(prepared_stages(spark, base_dir))
 
 
 def largest_loans_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    return largest_loans(_prepared(spark, base_dir))
+    return largest_loans(prepared_stages(spark, base_dir))
 
 
 def loan_lookup_table_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _prepared(spark, base_dir).lookup
+    return prepared_stages(spark, base_dir).lookup
 
 
 def loan_outlier_comparison_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    raw = read_loans(spark, base_dir)
-    basic, _ = basic_clean(raw)
-    replaced, _ = replace_outliers(basic, OUTLIER_COLUMNS, k=1.5, sequential=True)
-    return loan_outlier_comparison(PreparedLoans(basic, replaced, None, None, None))
+    return loan_outlier_comparison(prepared_stages(spark, base_dir))
