@@ -344,3 +344,21 @@ def columns_identical(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFr
         for i, (a, b) in enumerate(pairs)
     ]
     return agg.select(_rows(structs))
+
+
+def repeat_candidates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows whose 64-bit hash over ``columns`` is shared with another row: a superset of the
+    rows that repeat each other in those columns. Only the hash (partially aggregated) is
+    shuffled to find them, so exact comparisons afterwards touch only the candidates."""
+    tagged = df.withColumn("_h", F.xxhash64(*[F.col(c) for c in columns]))
+    shared = tagged.groupBy("_h").agg(F.count("*").alias("_n")).where(F.col("_n") > 1).select("_h")
+    return tagged.join(shared, "_h", "left_semi").drop("_h")
+
+
+def repeated_rows(df: DataFrame) -> int:
+    """Stored rows minus distinct rows, exactly."""
+    cand = repeat_candidates(df, df.columns).persist()
+    try:
+        return cand.count() - cand.distinct().count()
+    finally:
+        cand.unpersist()

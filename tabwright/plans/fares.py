@@ -102,8 +102,8 @@ def histogram(df: DataFrame, column: str) -> DataFrame:
 
 def density_curve(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density on ``points`` evenly spaced values from min to max, bandwidth
-    s * n^(-1/5). All grid points are summed in one aggregate (one partial sum per point per
-    task), so the data is scanned once and no pairs are materialised."""
+    s * n^(-1/5). The data is scanned once; the grid has a fixed size, so the work is linear
+    in the rows."""
     v = F.col(column)
     vals = df.where(v.isNotNull() & ~F.isnan(v))
     s = vals.agg(F.count("*").alias("n"), F.stddev_samp(v).alias("s"), F.min(v).alias("lo"), F.max(v).alias("hi")).first()
@@ -113,11 +113,15 @@ def density_curve(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     if not n or n < 2 or not sd:
         return spark.createDataFrame([], schema)
     h = sd * n ** (-0.2)
-    xs = [s["lo"] + (s["hi"] - s["lo"]) * i / (points - 1) for i in range(points)]
+    lo, hi = s["lo"], s["hi"]
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
-    sums = vals.agg(*[F.sum(F.exp(-0.5 * F.pow((F.lit(x) - v) / F.lit(h), 2))).alias(f"d{i}") for i, x in enumerate(xs)])
-    structs = [F.struct(F.lit(i).alias("point"), F.lit(x).alias("x"), (F.col(f"d{i}") * F.lit(norm)).alias("density")) for i, x in enumerate(xs)]
-    return sums.select(F.inline(F.array(*structs)))
+    grid = F.array(*[F.lit(lo + (hi - lo) * i / (points - 1)) for i in range(points)])
+    # Each value meets the fixed grid of ``points`` positions; the sums are combined inside the
+    # scanning stage, so only one partial row per grid point and task is shuffled.
+    pairs = vals.select(F.posexplode(grid).alias("point", "x"), v.alias("_v"))
+    kernel = F.exp(-0.5 * F.pow((F.col("x") - F.col("_v")) / F.lit(h), 2))
+    sums = pairs.groupBy("point", "x").agg(F.sum(kernel).alias("_s"))
+    return sums.select(F.col("point").cast("int"), "x", (F.col("_s") * F.lit(norm)).alias("density"))
 
 
 # ---- (spark, base_dir) entry points -------------------------------------------------------

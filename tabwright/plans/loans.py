@@ -3,9 +3,9 @@
 Each job has a pure form over DataFrames and an ``*_at(spark, base_dir)`` form that reads
 the ``loan_applications`` table from a folder of Parquet tables.
 
-Re-delivered records repeat a loan_id with identical values, so "one row per loan" is
-``dropDuplicates(["loan_id"])``: a hash aggregate on the key, combined map-side, from which
-Catalyst prunes every column a job does not use.
+Re-delivered records repeat a loan_id with identical values, so "one row per loan" is the
+distinct set of (loan_id, the columns a job reads): a hash aggregate on exactly those columns,
+combined map-side, with every other column pruned from the scan.
 """
 
 from __future__ import annotations
@@ -30,9 +30,12 @@ def read_loans(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, LOANS)
 
 
-def unique_loans(raw: DataFrame) -> DataFrame:
-    """One row per loan_id (re-delivered copies are identical rows)."""
-    return raw.dropDuplicates([KEY])
+def unique_loans(raw: DataFrame, columns=None) -> DataFrame:
+    """One row per loan_id, keeping ``columns`` (all by default). Re-delivered copies of a
+    loan are identical rows, so the distinct (loan_id, columns) rows are one per loan."""
+    if columns is None:
+        return raw.distinct()
+    return raw.select(KEY, *[c for c in columns if c != KEY]).distinct()
 
 
 def normalized_type(c: Column | str = "type") -> Column:
@@ -52,7 +55,7 @@ def value_shares(df: DataFrame, column: str, value: Column, count_name: str = "l
 def top_titles_by_mean_loan(loans: DataFrame, k: int = 10) -> DataFrame:
     """The k job titles (exact text) with the highest mean requested amount, ties by title."""
     means = (
-        unique_loans(loans)
+        unique_loans(loans, ["emp_title", "loan_amount"])
         .where(F.col("emp_title").isNotNull())
         .groupBy("emp_title")
         .agg(F.avg("loan_amount").alias("mean_loan_amount"))
@@ -62,18 +65,18 @@ def top_titles_by_mean_loan(loans: DataFrame, k: int = 10) -> DataFrame:
 
 def loans_per_state(loans: DataFrame) -> DataFrame:
     """Loans and their share per upper-cased state."""
-    return value_shares(unique_loans(loans), "state", F.upper("state"))
+    return value_shares(unique_loans(loans, ["state"]), "state", F.upper("state"))
 
 
 def loans_per_purpose(loans: DataFrame) -> DataFrame:
     """Loans and their share per lower-cased purpose."""
-    return value_shares(unique_loans(loans), "purpose", F.lower("purpose"))
+    return value_shares(unique_loans(loans, ["purpose"]), "purpose", F.lower("purpose"))
 
 
 def payment_plan_status(loans: DataFrame) -> DataFrame:
     """Loan counts per (payment-plan flag, trimmed loan status); null flags form a group."""
     return (
-        unique_loans(loans)
+        unique_loans(loans, ["pymnt_plan", "loan_status"])
         .groupBy("pymnt_plan", strip_whitespace_expr("loan_status").alias("loan_status"))
         .agg(F.count("*").alias("loan_count"))
     )
@@ -81,7 +84,7 @@ def payment_plan_status(loans: DataFrame) -> DataFrame:
 
 def loan_category_mix(loans: DataFrame) -> DataFrame:
     """Shares of loan status (trimmed), type (normalised) and home ownership, with labels."""
-    u = unique_loans(loans)
+    u = unique_loans(loans, ["loan_status", "type", "home_ownership"])
     cats = {
         "loan_status": strip_whitespace_expr("loan_status"),
         "type": normalized_type("type"),
@@ -99,7 +102,7 @@ def loan_category_mix(loans: DataFrame) -> DataFrame:
 def top_states_share(loans: DataFrame, k: int = 5) -> DataFrame:
     """Share of loans (with a state) held by the k states with the most loans."""
     counts = (
-        unique_loans(loans)
+        unique_loans(loans, ["state"])
         .where(F.col("state").isNotNull())
         .groupBy(F.upper("state").alias("state"))
         .agg(F.count("*").alias("n"))
@@ -121,11 +124,13 @@ def top_states_share(loans: DataFrame, k: int = 5) -> DataFrame:
 def find_duplicates(loans: DataFrame, key: str = KEY) -> DataFrame:
     """(loan_id, first_loan_id) for every loan that repeats another loan in all columns but the
     key; the lowest key of each group of copies is kept and not reported. Group minima come
-    from a map-side combined aggregate, so a huge group of copies is never one task's buffer."""
-    u = unique_loans(loans)
+    from a map-side combined aggregate, so a huge group of copies is never one task's buffer;
+    a hash pre-pass limits the wide comparison to rows that can repeat at all."""
+    u = unique_loans(loans).persist()
     others = [c for c in u.columns if c != key]
-    firsts = u.groupBy(*others).agg(F.min(key).alias("first_loan_id"), F.count("*").alias("_n")).where(F.col("_n") > 1)
-    joined = attach(u.select(key, *others), firsts.drop("_n"), others)
+    cand = profile.repeat_candidates(u, others)
+    firsts = cand.groupBy(*others).agg(F.min(key).alias("first_loan_id"), F.count("*").alias("_n")).where(F.col("_n") > 1)
+    joined = attach(cand.select(key, *others), firsts.drop("_n"), others)
     return joined.where(F.col(key) != F.col("first_loan_id")).select(key, "first_loan_id")
 
 
@@ -145,14 +150,13 @@ def numeric_columns(loans: DataFrame) -> list[str]:
 
 
 def describe_numeric(loans: DataFrame) -> DataFrame:
-    u = unique_loans(loans)
-    cols = [f.name for f in u.schema.fields if f.dataType.simpleString() in ("double", "bigint") and f.name != KEY]
-    return profile.describe_numeric(u, cols)
+    cols = [f.name for f in loans.schema.fields if f.dataType.simpleString() in ("double", "bigint") and f.name != KEY]
+    return profile.describe_numeric(unique_loans(loans, cols), cols)
 
 
 def describe_categorical(loans: DataFrame) -> DataFrame:
-    u = unique_loans(loans)
-    return profile.describe_categorical(u, profile.columns_of_kind(u, "string"))
+    cols = profile.columns_of_kind(loans, "string")
+    return profile.describe_categorical(unique_loans(loans, cols), cols)
 
 
 def distinct_values(loans: DataFrame) -> DataFrame:
@@ -164,14 +168,17 @@ def distinct_counts(loans: DataFrame) -> DataFrame:
 
 
 def iqr_bounds(loans: DataFrame, k: float = 1.5, approximate: bool = False) -> DataFrame:
-    u = unique_loans(loans)
-    return profile.iqr_bounds(u, profile.columns_of_kind(u, "double"), k=k, approximate=approximate)
+    cols = profile.columns_of_kind(loans, "double")
+    return profile.iqr_bounds(unique_loans(loans, cols), cols, k=k, approximate=approximate)
 
 
 def loan_profile_report(loans: DataFrame) -> DataFrame:
     """Per column: type, missing count and percent, distinct count; and on every row the total
     rows, fully repeated rows and loans that copy another loan."""
-    info = profile.column_info(loans).select("column_name", "position", "data_type")
+    info = loans.sparkSession.createDataFrame(
+        [(f.name, i, f.dataType.simpleString()) for i, f in enumerate(loans.schema.fields)],
+        "column_name string, position int, data_type string",
+    )
     missing = profile.missing_profile(loans).select("column_name", "missing_count", "missing_percent")
     distinct = (
         profile.long_text(loans, loans.columns)
@@ -181,7 +188,7 @@ def loan_profile_report(loans: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("distinct_count"))
     )
     total = loans.count()
-    repeated = total - loans.distinct().count()
+    repeated = profile.repeated_rows(loans)
     copied = find_duplicates(loans).count()
     out = info.join(missing, "column_name").join(distinct, "column_name", "left")
     return out.select(

@@ -55,8 +55,8 @@ def first_payment_type(trips: DataFrame) -> DataFrame:
 def column_modes_report(trips: DataFrame, loans: DataFrame) -> DataFrame:
     """Modes used to fill gaps: trips' payment type and the loan book's text and boolean columns."""
     t = column_modes(trips, ["payment_type"], numeric_order=["payment_type"]).select(F.lit(TRIPS).alias("table_name"), "*")
-    u = unique_loans(loans)
-    l_ = column_modes(u, columns_of_kind(u, "text_or_bool")).select(F.lit("loan_applications").alias("table_name"), "*")
+    cols = columns_of_kind(loans, "text_or_bool")
+    l_ = column_modes(unique_loans(loans, cols), cols).select(F.lit("loan_applications").alias("table_name"), "*")
     return t.unionByName(l_)
 
 
