@@ -82,6 +82,11 @@ def publish_loans(
 
 # ---- (spark, base_dir) entry points -------------------------------------------------------
 
+def publish_loans_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs the publishing job into a new folder and returns the published clean table."""
+    return publish_loans(spark, read_loans(spark, base_dir), scratch_path(spark, "published-loans"))["clean"]
+
+
 def loans_csv_roundtrip_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return csv_roundtrip(read_loans(spark, base_dir), scratch_path(spark, "loans-csv"))
 

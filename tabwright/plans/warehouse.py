@@ -178,11 +178,12 @@ def prepare_loans(raw: DataFrame) -> PreparedLoans:
 
 def decoded_states(prep: PreparedLoans) -> DataFrame:
     """Clean rows joined to the state rows of the lookup: the code, as text, matches the
-    encoded value. The state lookup has one row per state, so it is broadcast."""
+    encoded value. The state lookup has one row per state; adaptive execution broadcasts it
+    at run time when it is small."""
     states = prep.lookup.where(F.col("Column") == "state").select(
         F.col("Original").alias("Decoded_State"), F.col("Imputed/Encoded").alias("_code")
     )
-    return prep.clean.join(F.broadcast(states), F.col("state").cast("string") == F.col("_code")).drop("_code")
+    return prep.clean.join(states, F.col("state").cast("string") == F.col("_code")).drop("_code")
 
 
 def largest_loans(prep: PreparedLoans, n: int = 20) -> DataFrame:

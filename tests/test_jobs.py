@@ -198,3 +198,23 @@ def test_trips_first_payment_and_modes(spark):
     first = trips.first_payment_type(df).first()
     assert first["payment_type"] == 1
     assert trips.payment_mode(df) == 1
+
+
+def test_publish_builds_once_and_writes_panels(spark, scratch_dir):
+    from tabwright.sources.files import materialize_if_absent
+
+    raw = loans.read_loans(spark, data_dir("sf0.001"))
+    out = os.path.join(scratch_dir, "published")
+    first = publish.publish_loans(spark, raw, out)
+    assert first["clean"].count() == raw.count()
+    assert first["loans_per_state"].count() == loans.loans_per_state(raw).count()
+    panel = {r["group_value"]: r["group_total"] for r in first["status_share_by_grade"].collect()}
+    assert sum(panel.values()) == raw.count() - first["features"].where(F.col("Letter Grade").isNull()).count()
+
+    def must_not_build():
+        raise AssertionError("a complete output set must not be rebuilt")
+
+    again = materialize_if_absent(
+        spark, {k: os.path.join(out, k) for k in ("clean", "lookup", "features")}, must_not_build
+    )
+    assert again["clean"].count() == raw.count()
