@@ -162,3 +162,15 @@ f AS (SELECT q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi, m1 FROM q),
 low AS (SELECT r.* REPLACE (CASE WHEN fare_amount < lo THEN m1 ELSE fare_amount END AS fare_amount) FROM ride_fares r, f),
 m2 AS (SELECT quantile_cont(fare_amount, 0.5) AS m2 FROM low)
 SELECT low.* REPLACE (CASE WHEN fare_amount > hi THEN m2 ELSE fare_amount END AS fare_amount) FROM low, f, m2"""
+
+FARE_BOX_STATS_SQL = """
+WITH clean AS (""" + CLEAN_FARES_SQL.replace("\n", "\n  ") + """),
+stages AS (SELECT 'before' AS stage, fare_amount AS v FROM ride_fares UNION ALL SELECT 'after', fare_amount FROM clean),
+q AS (SELECT stage, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3
+      FROM stages WHERE v IS NOT NULL GROUP BY stage)
+SELECT q.stage, q1, median, q3,
+       min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+       max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+       count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) AS outliers,
+       min(v) AS min, max(v) AS max
+FROM stages JOIN q USING (stage) WHERE v IS NOT NULL GROUP BY q.stage, q1, median, q3"""

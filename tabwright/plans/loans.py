@@ -385,3 +385,31 @@ IQR_BOUNDS_SQL = _UNIQUE + ",\nq AS (" + "\nUNION ALL\n".join(
 SELECT q.column_name, q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper,
        count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1)) AS below, count(*) FILTER (WHERE v > q3 + 1.5 * (q3 - q1)) AS above
 FROM q JOIN long USING (column_name) GROUP BY ALL"""
+
+# Stored Spark type of each loan column, in stored order.
+LOAN_TYPES = {
+    "customer_id": "string", "emp_title": "string", "emp_length": "string", "home_ownership": "string",
+    "annual_inc": "double", "annual_inc_joint": "double", "verification_status": "string", "zip_code": "string",
+    "addr_state": "string", "avg_cur_bal": "double", "tot_cur_bal": "double", "loan_id": "bigint",
+    "loan_status": "string", "loan_amount": "double", "state": "string", "funded_amount": "double",
+    "term": "string", "int_rate": "double", "grade": "bigint", "issue_date": "string", "pymnt_plan": "boolean",
+    "type": "string", "purpose": "string", "description": "string",
+}
+
+
+def _mode_sql(c: str, source: str = "u") -> str:
+    return f"(SELECT {c} FROM {source} WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1)"
+
+
+COLUMN_INFO_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST({i} AS INTEGER) AS position, '{LOAN_TYPES[c]}' AS data_type, count({c}) AS non_null "
+    f"FROM loan_applications"
+    for i, c in enumerate(LOAN_COLUMNS)
+)
+
+_STRINGS = [c for c in LOAN_COLUMNS if LOAN_TYPES[c] == "string"]
+DESCRIBE_CATEGORICAL_SQL = _UNIQUE + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, count(DISTINCT {c}) AS \"unique\", {_mode_sql(c)} AS top, "
+    f"(SELECT count(*) FROM u WHERE {c} = {_mode_sql(c)}) AS freq FROM u"
+    for c in _STRINGS
+)

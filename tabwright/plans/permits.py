@@ -130,3 +130,22 @@ SELECT "index", permit_number, permit_type, k.permit_type_definition, permit_cre
        existing_use, existing_construction_type_description, supervisor_district, neighborhoods_analysis_boundaries,
        zipcode, location, record_id
 FROM k LEFT JOIN m ON k.permit_type_definition IS NOT DISTINCT FROM m.permit_type_definition"""
+
+# Columns of the raw permit table in stored order, and those the clean-up keeps.
+PERMIT_COLUMNS = [
+    "permit_number", "permit_type", "permit_type_definition", "permit_creation_date", "block", "lot",
+    "street_number", "street_number_suffix", "street_name", "street_suffix", "unit", "unit_suffix", "description",
+    "current_status", "current_status_date", "filed_date", "issued_date", "completed_date", "structural_notification",
+    "number_of_existing_stories", "voluntary_soft_story_retrofit", "estimated_cost", "revised_cost", "existing_use",
+    "existing_construction_type_description", "site_permit", "supervisor_district", "neighborhoods_analysis_boundaries",
+    "zipcode", "location", "tidf_compliance", "record_id",
+]
+_DROPPED = {NEAR_EMPTY, *SPARSE}
+
+PERMIT_MISSING_DIFF_SQL = "WITH clean AS (" + CLEAN_PERMITS_SQL.replace("\n", "\n  ") + ")\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST({i} AS INTEGER) AS position, "
+    f"round_even(100.0 * (SELECT count(*) FROM building_permits WHERE {c} IS NULL) / (SELECT count(*) FROM building_permits), 2)::DOUBLE AS old_pct, "
+    + ("CAST(NULL AS DOUBLE) AS new_pct" if c in _DROPPED else
+       f"round_even(100.0 * (SELECT count(*) FROM clean WHERE {c} IS NULL) / (SELECT count(*) FROM clean), 2)::DOUBLE AS new_pct")
+    for i, c in enumerate(PERMIT_COLUMNS)
+)

@@ -97,3 +97,21 @@ SELECT * REPLACE (coalesce(ehail_fee, 0) AS ehail_fee, coalesce(congestion_surch
                   coalesce(payment_type, (SELECT v FROM m)) AS payment_type),
        trip_distance * 1.61 AS distance_km
 FROM green_trips"""
+
+_LOAN_TEXT_OR_BOOL = [
+    "customer_id", "emp_title", "emp_length", "home_ownership", "verification_status", "zip_code", "addr_state",
+    "loan_status", "state", "term", "issue_date", "pymnt_plan", "type", "purpose", "description",
+]
+
+COLUMN_MODES_SQL = """
+WITH u AS (SELECT * FROM loan_applications QUALIFY row_number() OVER (PARTITION BY loan_id) = 1),
+p AS (SELECT payment_type AS v, count(*) AS n FROM green_trips WHERE payment_type IS NOT NULL GROUP BY 1 ORDER BY n DESC, v LIMIT 1)
+SELECT 'green_trips' AS table_name, 'payment_type' AS column_name, CAST((SELECT v FROM p) AS VARCHAR) AS mode,
+       coalesce((SELECT n FROM p), 0) AS mode_count
+""" + "".join(
+    f"""UNION ALL
+SELECT 'loan_applications', '{c}', CAST(v AS VARCHAR), coalesce(n, 0) FROM (SELECT 1) AS one LEFT JOIN
+  (SELECT {c} AS v, count(*) AS n FROM u WHERE {c} IS NOT NULL GROUP BY 1 ORDER BY n DESC, v LIMIT 1) ON true
+"""
+    for c in _LOAN_TEXT_OR_BOOL
+)
