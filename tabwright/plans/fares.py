@@ -174,3 +174,24 @@ SELECT q.stage, q1, median, q3,
        count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) AS outliers,
        min(v) AS min, max(v) AS max
 FROM stages JOIN q USING (stage) WHERE v IS NOT NULL GROUP BY q.stage, q1, median, q3"""
+
+FARE_DENSITY_CURVE_SQL = """
+WITH v AS (SELECT fare_amount AS x FROM ride_fares WHERE fare_amount IS NOT NULL AND NOT isnan(fare_amount)),
+s AS (SELECT count(*) AS n, stddev_samp(x) AS sd, min(x) AS lo, max(x) AS hi FROM v),
+g AS (SELECT i AS point, lo + (hi - lo) * i / 199 AS gx, n, sd * pow(n, -0.2) AS h FROM s, range(200) t(i)
+      WHERE n >= 2 AND sd > 0)
+SELECT CAST(point AS INTEGER) AS point, gx AS x,
+       sum(exp(-0.5 * pow((gx - x) / h, 2))) / (max(n) * max(h) * sqrt(2 * pi())) AS density
+FROM g, v GROUP BY point, gx"""
+
+FARE_HISTOGRAM_SQL = """
+WITH v AS (SELECT fare_amount AS x FROM ride_fares WHERE fare_amount IS NOT NULL AND NOT isnan(fare_amount)),
+s AS (SELECT count(*) AS n, min(x) AS lo, max(x) AS hi, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM v),
+w AS (SELECT *, hi - lo AS r, (hi - lo) / (log2(n) + 1) AS sturges, 2 * (q3 - q1) * pow(n, -1.0 / 3) AS fd FROM s),
+k AS (SELECT *, CASE WHEN r = 0 THEN 1 ELSE greatest(1, CAST(ceil(r / CASE WHEN q3 = q1 THEN sturges ELSE least(sturges, fd) END) AS BIGINT)) END AS bins FROM w),
+e AS (SELECT i AS bin, lo + i * r / bins AS lower, CASE WHEN i = bins - 1 THEN hi ELSE lo + (i + 1) * r / bins END AS upper,
+             n, bins FROM k, generate_series(0, k.bins - 1) t(i))
+SELECT CAST(bin AS INTEGER) AS bin, lower, upper,
+       count(v.x) AS count, count(v.x) / (max(n) * (upper - lower)) AS density
+FROM e LEFT JOIN v ON v.x >= e.lower AND (v.x < e.upper OR (e.bin = e.bins - 1 AND v.x <= e.upper))
+GROUP BY bin, lower, upper"""

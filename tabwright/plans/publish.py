@@ -101,3 +101,8 @@ def grade_share_by_term_at(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ownership_share_by_grade_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return ownership_share_by_grade(warehouse_stages(spark, base_dir).features)
+
+
+# ---- Reference SQL (DuckDB dialect, over a view per table) ---------------------------------
+
+LOANS_CSV_ROUNDTRIP_SQL = "SELECT * FROM loan_applications"

@@ -316,3 +316,84 @@ def loan_lookup_table_at(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def loan_outlier_comparison_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return loan_outlier_comparison(prepared_stages(spark, base_dir))
+
+
+# ---- Reference SQL (DuckDB dialect, over a view per table) ---------------------------------
+
+_SQL_OUTLIER = {"annual_inc": "annual_inc", JOINT: "annual_inc_joint", "avg_cur_bal": "avg_cur_bal",
+                "tot_cur_bal": "tot_cur_bal", "loan_amount": "loan_amount", "int_rate": "int_rate"}
+_WS = "'^\\s+|\\s+$'"
+
+
+def _fence_sql() -> str:
+    q = ", ".join(
+        f"quantile_cont({c}, 0.25) AS {c}_q1, quantile_cont({c}, 0.75) AS {c}_q3, quantile_cont({c}, 0.5) AS {c}_m1"
+        for c in _SQL_OUTLIER.values()
+    )
+    low = ", ".join(
+        f"CASE WHEN {c} < {c}_q1 - 1.5 * ({c}_q3 - {c}_q1) THEN {c}_m1 ELSE {c} END AS {c}" for c in _SQL_OUTLIER.values()
+    )
+    m2 = ", ".join(f"quantile_cont({c}, 0.5) AS {c}_m2" for c in _SQL_OUTLIER.values())
+    high = ", ".join(
+        f"CASE WHEN {c} > {c}_q3 + 1.5 * ({c}_q3 - {c}_q1) THEN {c}_m2 ELSE {c} END AS {c}" for c in _SQL_OUTLIER.values()
+    )
+    return f"""q AS (SELECT {q} FROM b),
+low AS (SELECT b.* REPLACE ({low}) FROM b, q),
+m2 AS (SELECT {m2} FROM low),
+o AS (SELECT low.* REPLACE ({high}) FROM low, q, m2)"""
+
+
+PREPARED_LOANS_SQL = f"""WITH r AS (
+  SELECT * REPLACE (regexp_replace(loan_status, {_WS}, '', 'g') AS loan_status, upper(addr_state) AS addr_state,
+                    upper(state) AS state, lower(purpose) AS purpose,
+                    CASE WHEN lower(type) = 'joint app' THEN 'joint' ELSE lower(type) END AS type,
+                    CASE WHEN home_ownership = 'ANY' THEN 'OTHER' ELSE home_ownership END AS home_ownership)
+  FROM loan_applications),
+rate AS (SELECT quantile_cont(int_rate, 0.5) AS m FROM r WHERE NOT isnan(int_rate)),
+b AS (SELECT r.* EXCLUDE (customer_id, description, funded_amount, addr_state, zip_code) REPLACE (
+        CASE WHEN annual_inc_joint IS NULL OR isnan(annual_inc_joint) THEN annual_inc ELSE annual_inc_joint END AS annual_inc_joint,
+        coalesce(emp_title, 'Not Specified') AS emp_title, coalesce(emp_length, 'Not Specified') AS emp_length,
+        CASE WHEN int_rate IS NULL OR isnan(int_rate) THEN rate.m ELSE int_rate END AS int_rate)
+      FROM r, rate),
+{_fence_sql()},
+f AS (SELECT o.*, CAST(try_strptime(issue_date, '%d %B %Y') AS DATE) AS d,
+        CASE WHEN grade > 0 AND grade <= 5 THEN 'A' WHEN grade > 5 AND grade <= 10 THEN 'B'
+             WHEN grade > 10 AND grade <= 15 THEN 'C' WHEN grade > 15 AND grade <= 20 THEN 'D'
+             WHEN grade > 20 AND grade <= 25 THEN 'E' WHEN grade > 25 AND grade <= 30 THEN 'F'
+             WHEN grade > 30 AND grade <= 35 THEN 'G' END AS letter,
+        int_rate / 12 AS mr, TRY_CAST(regexp_extract(term, '(\\d+)', 1) AS INTEGER) AS months FROM o),
+g AS (SELECT f.*, CASE WHEN mr = 0 THEN loan_amount / months
+                       ELSE loan_amount * mr * pow(1 + mr, months) / (pow(1 + mr, months) - 1) END AS installment FROM f),
+codes AS (SELECT state, CAST(dense_rank() OVER (ORDER BY state) - 1 AS INTEGER) AS state_code FROM (SELECT DISTINCT state FROM g)),
+letters AS (SELECT letter, CAST(dense_rank() OVER (ORDER BY letter) - 1 AS INTEGER) AS letter_code
+            FROM (SELECT DISTINCT letter FROM g WHERE letter IS NOT NULL)),
+s AS (SELECT avg(annual_inc) AS ai_m, stddev_pop(annual_inc) AS ai_s, avg(loan_amount) AS la_m, stddev_pop(loan_amount) AS la_s FROM g)
+SELECT g.loan_id, codes.state_code AS state, g.state AS decoded_state, g.int_rate, letters.letter_code, g.loan_status,
+       year(g.d) AS issue_year,
+       CASE WHEN ai_s = 0 THEN 0 ELSE (g.annual_inc - ai_m) / ai_s END AS annual_inc,
+       CASE WHEN la_s = 0 THEN 0 ELSE (g.loan_amount - la_m) / la_s END AS loan_amount
+FROM g JOIN codes USING (state) LEFT JOIN letters USING (letter), s"""
+
+AVG_INCOME_BY_STATE_SQL = f"""WITH p AS ({PREPARED_LOANS_SQL})
+SELECT state, decoded_state AS "Decoded_State", avg(annual_inc) AS "Average_Income" FROM p GROUP BY 1, 2"""
+
+STATE_WITH_HIGHEST_RATE_SQL = f"""WITH p AS ({PREPARED_LOANS_SQL})
+SELECT state, decoded_state AS "Decoded_State", int_rate FROM p WHERE int_rate IS NOT NULL
+ORDER BY int_rate DESC, state LIMIT 1"""
+
+STATE_WITH_LOWEST_RATE_SQL = f"""WITH p AS ({PREPARED_LOANS_SQL})
+SELECT state, decoded_state AS "Decoded_State", int_rate FROM p WHERE int_rate IS NOT NULL
+ORDER BY int_rate, state LIMIT 1"""
+
+TOP_GRADE_BY_STATE_SQL = f"""WITH p AS ({PREPARED_LOANS_SQL}),
+c AS (SELECT decoded_state, letter_code, count(*) AS n FROM p WHERE letter_code IS NOT NULL GROUP BY 1, 2)
+SELECT decoded_state AS "Decoded_State", letter_code AS "Most_Frequent_Grade", n AS "Grade_Count" FROM c
+QUALIFY row_number() OVER (PARTITION BY decoded_state ORDER BY n DESC, letter_code) = 1"""
+
+STATE_WITH_MOST_UNPAID_SQL = f"""WITH p AS ({PREPARED_LOANS_SQL})
+SELECT state, decoded_state AS "Decoded_State", count(*) AS non_paid_loans FROM p
+WHERE loan_status IN ('Charged Off', 'Late (16-30 days)', 'Late (31-120 days)', 'Default')
+GROUP BY 1, 2 ORDER BY non_paid_loans DESC, state LIMIT 1"""
+
+AVG_LOAN_IN_YEARS_SQL = f"""WITH p AS ({PREPARED_LOANS_SQL})
+SELECT avg(loan_amount) FILTER (WHERE issue_year BETWEEN 2015 AND 2018) AS avg_loan_amount FROM p"""

@@ -91,3 +91,8 @@ def incremental_loan_ingest_at(spark: SparkSession, base_dir: str) -> DataFrame:
     table, checkpoint = _checkpointed(scratch_path(spark, "loan-ingest"))
     ingest_loans(stream_table(spark, base_dir, LOANS), table, checkpoint)
     return spark.read.parquet(table)
+
+
+# ---- Reference SQL (DuckDB dialect): what each stream holds once every record has arrived ---
+
+INGESTED_LOANS_SQL = "SELECT * FROM loan_applications QUALIFY row_number() OVER (PARTITION BY loan_id) = 1"
