@@ -43,7 +43,7 @@ from tabwright.operators.encode import (
 )
 from tabwright.operators.indexing import value_codes_many
 from tabwright.operators.profile import is_missing
-from tabwright.operators.quantiles import attach, exact_quantiles, long_values
+from tabwright.operators.distributions import compare_distributions
 from tabwright.operators.windows import ranked_top
 from tabwright.plans.loans import read_loans
 from tabwright.plans.stages import session_stage
@@ -247,32 +247,7 @@ def avg_loan_in_years(prep: PreparedLoans, first: int = 2015, last: int = 2018)
 def loan_outlier_comparison(prep: PreparedLoans, k: float = 1.5) -> DataFrame:
     """Per stage ('before' = basic clean, 'after' = outliers replaced) and treated column:
     rows, exact quartiles, min, max and the count outside that stage's own fences."""
-    stages = {"before": prep.basic, "after": prep.outliers_replaced}
-    long = None
-    for name, df in stages.items():
-        part = long_values(df, OUTLIER_COLUMNS).withColumn("stage", F.lit(name))
-        long = part if long is None else long.unionByName(part)
-    wide = long.groupBy("stage", "column_name").agg(F.min("value").alias("min"), F.max("value").alias("max"))
-    quart = _stage_quantiles(long)
-    stats = attach(quart, wide, ["stage", "column_name"])
-    fenced = stats.withColumns(
-        {"_lo": F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1")), "_hi": F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))}
-    )
-    outside = attach(long, fenced.select("stage", "column_name", "_lo", "_hi"), ["stage", "column_name"]).groupBy(
-        "stage", "column_name"
-    ).agg(F.count_if((F.col("value") < F.col("_lo")) | (F.col("value") > F.col("_hi"))).alias("outside"))
-    out = attach(fenced, outside, ["stage", "column_name"], "left")
-    return out.select(
-        "stage", "column_name", F.col("n").alias("rows"), "q1", "median", "q3", "min", "max",
-        F.coalesce("outside", F.lit(0)).cast("long").alias("outside"),
-    )
-
-
-def _stage_quantiles(long: DataFrame) -> DataFrame:
-    """Exact quartiles of (stage, column_name, value) rows, grouped by stage and column."""
-    renamed = long.withColumnRenamed("column_name", "_col")
-    q = exact_quantiles(renamed, {"value": F.col("value")}, {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=["stage", "_col"])
-    return q.drop("column_name").withColumnRenamed("_col", "column_name")
+    return compare_distributions({"before": prep.basic, "after": prep.outliers_replaced}, OUTLIER_COLUMNS, k)
 
 
 # ---- (spark, base_dir) entry points -------------------------------------------------------
