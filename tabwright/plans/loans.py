@@ -413,3 +413,16 @@ DESCRIBE_CATEGORICAL_SQL = _UNIQUE + "\n" + "\nUNION ALL\n".join(
     f"(SELECT count(*) FROM u WHERE {c} = {_mode_sql(c)}) AS freq FROM u"
     for c in _STRINGS
 )
+
+LOAN_PROFILE_REPORT_SQL = """
+WITH t AS (SELECT count(*) AS total_rows, count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM loan_applications)) AS repeated_rows,
+                  (SELECT count(*) FROM (""" + FIND_DUPLICATES_SQL.replace("\n", " ") + """)) AS copied_loans
+           FROM loan_applications),
+c AS (""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST({i} AS INTEGER) AS position, '{LOAN_TYPES[c]}' AS data_type, "
+    f"count(*) FILTER (WHERE {_missing_sql(c)}) AS missing_count, "
+    f"round_even(100.0 * count(*) FILTER (WHERE {_missing_sql(c)}) / count(*), 2)::DOUBLE AS missing_percent, "
+    f"count(DISTINCT {c}) AS distinct_count FROM loan_applications"
+    for i, c in enumerate(LOAN_COLUMNS)
+) + """)
+SELECT c.*, t.total_rows, t.repeated_rows, t.copied_loans FROM c, t"""

@@ -318,7 +318,7 @@ m2 AS (SELECT {m2} FROM low),
 o AS (SELECT low.* REPLACE ({high}) FROM low, q, m2)"""
 
 
-PREPARED_LOANS_SQL = f"""WITH r AS (
+_WAREHOUSE_STAGES_SQL = f"""WITH r AS (
   SELECT * REPLACE (regexp_replace(loan_status, {_WS}, '', 'g') AS loan_status, upper(addr_state) AS addr_state,
                     upper(state) AS state, lower(purpose) AS purpose,
                     CASE WHEN lower(type) = 'joint app' THEN 'joint' ELSE lower(type) END AS type,
@@ -330,7 +330,9 @@ b AS (SELECT r.* EXCLUDE (customer_id, description, funded_amount, addr_state, z
         coalesce(emp_title, 'Not Specified') AS emp_title, coalesce(emp_length, 'Not Specified') AS emp_length,
         CASE WHEN int_rate IS NULL OR isnan(int_rate) THEN rate.m ELSE int_rate END AS int_rate)
       FROM r, rate),
-{_fence_sql()},
+{_fence_sql()}"""
+
+PREPARED_LOANS_SQL = _WAREHOUSE_STAGES_SQL + f""",
 f AS (SELECT o.*, CAST(try_strptime(issue_date, '%d %B %Y') AS DATE) AS d,
         CASE WHEN grade > 0 AND grade <= 5 THEN 'A' WHEN grade > 5 AND grade <= 10 THEN 'B'
              WHEN grade > 10 AND grade <= 15 THEN 'C' WHEN grade > 15 AND grade <= 20 THEN 'D'
@@ -372,3 +374,15 @@ GROUP BY 1, 2 ORDER BY non_paid_loans DESC, state LIMIT 1"""
 
 AVG_LOAN_IN_YEARS_SQL = f"""WITH p AS ({PREPARED_LOANS_SQL})
 SELECT avg(loan_amount) FILTER (WHERE issue_year BETWEEN 2015 AND 2018) AS avg_loan_amount FROM p"""
+
+_COMPARED = list(_SQL_OUTLIER.items())
+LOAN_OUTLIER_COMPARISON_SQL = _WAREHOUSE_STAGES_SQL + """,
+long AS (""" + "\nUNION ALL\n".join(
+    f"SELECT 'before' AS stage, '{name}' AS column_name, {c} AS v FROM b UNION ALL SELECT 'after', '{name}', {c} FROM o"
+    for name, c in _COMPARED
+) + """),
+st AS (SELECT stage, column_name, count(v) AS rows, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+              quantile_cont(v, 0.75) AS q3, min(v) AS min, max(v) AS max FROM long GROUP BY 1, 2)
+SELECT st.stage, st.column_name, rows, q1, median, q3, min, max,
+       count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) AS outside
+FROM st JOIN long USING (stage, column_name) GROUP BY ALL"""
