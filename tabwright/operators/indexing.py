@@ -41,7 +41,7 @@ def add_row_index(
     The order should be total (or ties should be identical rows); it is the caller's key.
     """
     order = _cols(order_by)
-    if single_task_limit > 0 and df.count() <= single_task_limit:
+    if single_task_limit > 0 and df.limit(single_task_limit + 1).count() <= single_task_limit:
         w = Window.orderBy(*order)
         return df.withColumn(name, (F.row_number().over(w) - 1 + F.lit(start)).cast("long"))
     spark = df.sparkSession
