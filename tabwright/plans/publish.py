@@ -53,13 +53,15 @@ def publish_loans(
     out_dir: str,
     jdbc_url: str | None = None,
     jdbc_properties: Mapping[str, str] | None = None,
+    prepared=None,
 ) -> dict[str, DataFrame]:
     """Builds the clean table and lookup once (skipped when both are already complete), then
-    writes the dashboard tables and, given a JDBC URL, replaces the database tables."""
+    writes the dashboard tables and, given a JDBC URL, replaces the database tables.
+    ``prepared`` passes warehouse stages already built from ``raw``."""
     out = out_dir.rstrip("/")
 
     def build():
-        prep = prepare_loans(raw)
+        prep = prepared if prepared is not None else prepare_loans(raw)
         return {"clean": prep.clean, "lookup": prep.lookup, "features": prep.features}
 
     built = materialize_if_absent(
@@ -84,7 +86,9 @@ def publish_loans(
 
 def publish_loans_at(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs the publishing job into a new folder and returns the published clean table."""
-    return publish_loans(spark, read_loans(spark, base_dir), scratch_path(spark, "published-loans"))["clean"]
+    raw = read_loans(spark, base_dir)
+    out = scratch_path(spark, "published-loans")
+    return publish_loans(spark, raw, out, prepared=warehouse_stages(spark, base_dir))["clean"]
 
 
 def loans_csv_roundtrip_at(spark: SparkSession, base_dir: str) -> DataFrame:
