@@ -231,18 +231,3 @@ def approx_quantiles(df: DataFrame, columns, probs: Mapping[str, float], by: Seq
         F.percentile_approx("value", [float(probs[k]) for k in names], accuracy).alias("_q"),
     )
     return agg.select(*by, "column_name", "n", *[F.col("_q")[i].alias(k) for i, k in enumerate(names)])
-
-
-def median_expr_value(df: DataFrame, column, max_exact: int = DEFAULT_MAX_EXACT):
-    """The exact median of one column as a Python float (None when the column is empty)."""
-    row = exact_quantiles(df, {"c": column if not isinstance(column, str) else F.col(column)}, {"m": 0.5}, max_exact=max_exact).first()
-    return None if row is None else row["m"]
-
-
-def quantile_values(df: DataFrame, columns, probs: Mapping[str, float], max_exact: int = DEFAULT_MAX_EXACT) -> dict[str, dict[str, float]]:
-    """Ungrouped exact quantiles as a small dict {column: {name: value}} for use as literals."""
-    rows = exact_quantiles(df, columns, probs, max_exact=max_exact).collect()
-    out = {r["column_name"]: {k: r[k] for k in probs} | {"n": r["n"]} for r in rows}
-    return out
-
-

@@ -145,10 +145,6 @@ def missing_when(loans: DataFrame) -> DataFrame:
     return profile.missing_when(u.withColumn("type", normalized_type("type")), "type", cols)
 
 
-def numeric_columns(loans: DataFrame) -> list[str]:
-    return [c for c in profile.columns_of_kind(loans, "numeric") if c != KEY]
-
-
 def describe_numeric(loans: DataFrame) -> DataFrame:
     cols = [f.name for f in loans.schema.fields if f.dataType.simpleString() in ("double", "bigint") and f.name != KEY]
     return profile.describe_numeric(unique_loans(loans, cols), cols)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.operators.clean import fill_group_median
+from tabwright.operators.columns import drop_missing_rows, set_key
 from tabwright.operators.indexing import add_row_index
 from tabwright.operators.profile import missing_diff
 from tabwright.operators.quantiles import attach, exact_quantiles
@@ -24,10 +25,9 @@ def clean_permits(permits: DataFrame) -> DataFrame:
     rows without a zip code dropped, missing cost filled by the permit type's exact median,
     the sparse columns dropped."""
     indexed = add_row_index(permits, ["record_id"], name="index")
-    df = indexed.drop(NEAR_EMPTY).where(F.col("zipcode").isNotNull())
+    df = drop_missing_rows(indexed.drop(NEAR_EMPTY), ["zipcode"])
     df = fill_group_median(df, "estimated_cost", ["permit_type_definition"])
-    df = df.drop(*SPARSE)
-    return df.select("index", *[c for c in df.columns if c != "index"])
+    return set_key(df.drop(*SPARSE), "index")
 
 
 def cost_profile(permits: DataFrame, by: list[str], with_nulls: bool = True) -> DataFrame:

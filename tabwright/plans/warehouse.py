@@ -31,8 +31,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabwright.functions.scalars import extract_int, monthly_installment, salary_can_cover, strip_whitespace_expr
-from tabwright.operators.clean import medians, replace_outliers
+from tabwright.functions.scalars import extract_int, monthly_installment, salary_can_cover
+from tabwright.operators.clean import fill_constant, medians, normalize_case, replace_outliers, replace_values, strip_whitespace
 from tabwright.operators.encode import (
     bin_right_closed,
     bools_to_int,
@@ -72,21 +72,11 @@ def _log_rows(df: DataFrame, column: str, original, new) -> DataFrame:
 
 def basic_clean(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Steps 1-4; returns (table, imputation log)."""
-    df = raw.withColumns(
-        {
-            "loan_status": strip_whitespace_expr("loan_status"),
-            "addr_state": F.upper("addr_state"),
-            "state": F.upper("state"),
-            "purpose": F.lower("purpose"),
-            "type": F.lower("type"),
-        }
-    )
-    df = df.withColumns(
-        {
-            "type": F.when(F.col("type") == "joint app", F.lit("joint")).otherwise(F.col("type")),
-            "home_ownership": F.when(F.col("home_ownership") == "ANY", F.lit("OTHER")).otherwise(F.col("home_ownership")),
-        }
-    ).drop("customer_id", "description", "funded_amount", "addr_state", "zip_code")
+    df = strip_whitespace(raw, ["loan_status"])
+    df = normalize_case(df, upper=["addr_state", "state"], lower=["purpose", "type"])
+    df = replace_values(df, "type", {"joint app": "joint"})
+    df = replace_values(df, "home_ownership", {"ANY": "OTHER"})
+    df = df.drop("customer_id", "description", "funded_amount", "addr_state", "zip_code")
 
     joint_missing = df.where(is_missing(df, "annual_inc_joint") & F.col("annual_inc").isNotNull())
     joint_log = _log_rows(
@@ -97,20 +87,21 @@ def basic_clean(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     df = df.withColumnRenamed("annual_inc_joint", JOINT)
 
     rate_median = medians(df, ["int_rate"])["int_rate"]
-    fills = []
+    logs = []
     for c in ("emp_title", "emp_length"):
-        fills.append(_log_rows(df.where(F.col(c).isNull()), c, F.col(c), F.lit("Not Specified")))
+        logs.append(_log_rows(df.where(F.col(c).isNull()), c, F.col(c), F.lit("Not Specified")))
     if rate_median is not None:
-        fills.append(
+        logs.append(
             _log_rows(df.where(is_missing(df, "int_rate")), "int_rate", F.col("int_rate"),
                       F.concat(plain_number_text(F.lit(rate_median), df.schema["int_rate"].dataType), F.lit(" (median)")))
         )
-    df = df.fillna({"emp_title": "Not Specified", "emp_length": "Not Specified"})
+    fills = {"emp_title": "Not Specified", "emp_length": "Not Specified"}
     if rate_median is not None:
-        df = df.withColumn("int_rate", F.when(is_missing(df, "int_rate"), F.lit(rate_median)).otherwise(F.col("int_rate")))
+        fills["int_rate"] = rate_median
+    df = fill_constant(df, fills)
     log = joint_log
-    for f in fills:
-        log = log.unionByName(f)
+    for part in logs:
+        log = log.unionByName(part)
     return df, log
 
 

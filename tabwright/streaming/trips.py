@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.plans.trips import ZERO_FILLED, clean_trips_with
+from tabwright.plans.trips import clean_trips_with
 from tabwright.session import scratch_path
 from tabwright.streaming.sources import read_batches, run_available, stream_table, write_batch
 
@@ -47,5 +47,3 @@ def stream_clean_trips_at(spark: SparkSession, base_dir: str) -> DataFrame:
     update_clean_trips(stream_table(spark, base_dir, TRIPS), f"{base}/output", f"{base}/checkpoint")
     return cleaned_trips_view(spark, f"{base}/output")
 
-
-__all__ = ["ZERO_FILLED", "update_clean_trips", "cleaned_trips_view", "stream_clean_trips_at"]
