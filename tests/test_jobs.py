@@ -218,3 +218,13 @@ def test_publish_builds_once_and_writes_panels(spark, scratch_dir):
         spark, {k: os.path.join(out, k) for k in ("clean", "lookup", "features")}, must_not_build
     )
     assert again["clean"].count() == raw.count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_director_filter_before_or_after_grouping(spark, scale):
+    movies = catalog.read_movies(spark, data_dir(scale))
+    busiest = movies.groupBy("director").count().orderBy(F.col("count").desc(), "director").first()["director"]
+    before = catalog.director_avg_rating(movies, busiest).collect()
+    after = catalog.director_avg_rating(movies).where(F.col("director") == busiest).collect()
+    ok, why = same_rows(before, after)
+    assert ok and len(before) == 1, why
