@@ -47,6 +47,7 @@ from tabwright.operators.distributions import compare_distributions
 from tabwright.operators.windows import ranked_top
 from tabwright.plans.loans import read_loans
 from tabwright.plans.stages import session_stage
+from tabwright.session import keep_stage
 
 JOINT = "Individual/Joint Annual Inc"
 LOOKUP_COLUMNS = ("Column", "Original", "Imputed/Encoded")
@@ -155,12 +156,12 @@ def prepare_loans(raw: DataFrame) -> PreparedLoans:
     """The whole warehouse job over the stored rows. Each fitted step reads the persisted
     output of the step before, so a fit never replays the fits before it."""
     basic, imputation_log = basic_clean(raw)
-    basic = basic.persist()
+    basic = keep_stage(basic)
     replaced, _ = replace_outliers(basic, OUTLIER_COLUMNS, k=1.5, sequential=True)
-    replaced = replaced.persist()
+    replaced = keep_stage(replaced)
     features = add_features(replaced)
     encoded, encoding_log = encode(features)
-    encoded = encoded.persist()
+    encoded = keep_stage(encoded)
     scaled = standard_scale(encoded, SCALED_COLUMNS)
     clean = scaled.drop("grade", "emp_title")
     lookup = imputation_log.unionByName(encoding_log).distinct()

@@ -72,3 +72,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def same_path(a: str, b: str) -> bool:
     return os.path.normpath(local_path(a)) == os.path.normpath(local_path(b))
+
+
+STAGE_CHECKPOINT_KEY = "tabwright.stages.checkpoint"
+
+
+def keep_stage(df):
+    """Keeps a pipeline stage that later steps read several times.
+
+    By default the stage is persisted (memory, spilling to disk); a lost executor's blocks are
+    recomputed from lineage. With ``tabwright.stages.checkpoint=true`` in the session the stage
+    is written once to the shared checkpoint folder instead, which cuts the lineage, so a
+    lost executor costs a re-read rather than a replay of every fit before the stage.
+    """
+    spark = df.sparkSession
+    if str(spark.conf.get(STAGE_CHECKPOINT_KEY, "false")).lower() == "true":
+        checkpoint_root(spark)
+        return df.checkpoint()
+    return df.persist()

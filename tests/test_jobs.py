@@ -228,3 +228,18 @@ def test_director_filter_before_or_after_grouping(spark, scale):
     after = catalog.director_avg_rating(movies).where(F.col("director") == busiest).collect()
     ok, why = same_rows(before, after)
     assert ok and len(before) == 1, why
+
+
+def test_stages_can_be_checkpointed(spark):
+    from tabwright.session import STAGE_CHECKPOINT_KEY
+
+    spark.conf.set(STAGE_CHECKPOINT_KEY, "true")
+    try:
+        raw = loans.read_loans(spark, data_dir("sf0.001"))
+        by_checkpoint = portfolio.avg_days_between_loans(portfolio.engineered_stage(portfolio.encoded(portfolio.cleaned(raw))))
+        got = by_checkpoint.collect()
+    finally:
+        spark.conf.set(STAGE_CHECKPOINT_KEY, "false")
+    want = portfolio.avg_days_between_loans(portfolio.engineered(portfolio.encoded(portfolio.cleaned(raw)))).collect()
+    ok, why = same_rows(got, want)
+    assert ok, why
