@@ -4,13 +4,15 @@ Spark's exact ``percentile`` keeps every distinct value of a group in one aggreg
 buffer, which breaks when one group holds a large share of a huge table. The exact
 operator here never does that. It works per (group, column) target:
 
-1. One pass counts the non-null values n; the target ranks are floor and ceil of
+1. One pass counts the non-null values n and builds a mergeable sketch of each column
+   (``percentile_approx`` on a 1000-step grid); the target ranks are floor and ceil of
    (n - 1) * p (linear interpolation between order statistics, as pandas and DuckDB do).
-2. While a target's bracket holds more than ``max_exact`` values, a pass over the rows
-   inside the bracket builds a mergeable quantile sketch (``percentile_approx`` on a
-   1000-step grid), the bracket shrinks to the grid cells around the target rank, and a
-   counting pass fixes the exact number of values below the new bracket. Each round cuts
-   the bracket by roughly 300x, so even 10^12 values need three or four rounds.
+2. While a target's bracket holds more than ``max_exact`` values, one pass over the rows of
+   the bracket counts exactly how many values lie below and inside the sub-bracket proposed
+   from the last sketch (the grid cells around the target rank) and sketches the values
+   inside it. A proposal that holds the target ranks becomes the bracket; one that does not is
+   re-proposed from the same sketch with a wider margin. Each round cuts the bracket by
+   roughly 300x, so even 10^12 values need three or four passes.
 3. A final pass value-counts the rows inside each (now small) bracket and a window over
    those distinct values finds the two order statistics exactly.
 
@@ -89,13 +91,18 @@ def exact_quantiles(
     keys = by + ["column_name"]
     names = list(probs)
     ps = [float(probs[k]) for k in names]
+    k = len(ps)
     long = long_values(df, columns, by)
 
-    counts = long.groupBy(*keys).agg(F.count("*").alias("n"))
-    state = counts
+    # One pass: the count and a sketch of every (group, column); each target starts with the
+    # whole column as its bracket and a proposal read from that sketch.
+    first = long.groupBy(*keys).agg(
+        F.count("*").alias("n"), F.percentile_approx("value", [j / GRID for j in range(GRID + 1)], SKETCH_ACCURACY).alias("_g")
+    )
+    init = {}
     for i, p in enumerate(ps):
         h = (F.col("n") - 1) * F.lit(p)
-        state = state.withColumns(
+        init.update(
             {
                 f"_h{i}": h,
                 f"_klo{i}": F.floor(h).cast("long"),
@@ -104,86 +111,81 @@ def exact_quantiles(
                 f"_hi{i}": F.lit(None).cast("double"),
                 f"_below{i}": F.lit(0).cast("long"),
                 f"_inb{i}": F.col("n"),
+                f"_g{i}": F.col("_g"),
+                f"_m{i}": F.lit(1),
             }
         )
-    state = state.cache()
-    margin = 1
+    state = _propose(first.withColumns(init).drop("_g"), k, max_exact).cache()
     for round_no in range(MAX_ROUNDS):
-        maxima = [F.max(f"_inb{i}") for i in range(len(ps))]
-        largest = state.agg((F.greatest(*maxima) if len(maxima) > 1 else maxima[0]).alias("m")).first()
+        maxima = [F.max(f"_inb{i}") for i in range(k)]
+        largest = state.agg((F.greatest(*maxima) if k > 1 else maxima[0]).alias("m")).first()
         if largest is None or largest["m"] is None or largest["m"] <= max_exact:
             break
         if round_no == 0:
-            # Narrowing rounds reuse the state several times; cut its lineage once.
             checkpoint_root(df.sparkSession)
-            state = state.checkpoint()
-        new_state = _shrink(long, state, keys, len(ps), margin, max_exact).checkpoint()
-        moved = new_state.agg(
-            F.sum(
-                sum(
-                    (F.col(f"_inb{i}") < F.col(f"_oinb{i}")).cast("int") for i in range(len(ps))
-                )
-            ).alias("moved"),
-            F.sum(sum(F.col(f"_bad{i}").cast("int") for i in range(len(ps)))).alias("bad"),
-        ).first()
-        state = new_state.drop(*[f"_oinb{i}" for i in range(len(ps))], *[f"_bad{i}" for i in range(len(ps))])
-        if moved["bad"]:
-            margin *= 4
-        elif not moved["moved"]:
+        new_state = _narrow(long, state, keys, k, max_exact).checkpoint()
+        moved = new_state.agg(F.sum(sum(F.col(f"_moved{i}").cast("int") for i in range(k))).alias("m")).first()["m"]
+        retry = new_state.agg(F.sum(sum(F.col(f"_retry{i}").cast("int") for i in range(k))).alias("r")).first()["r"]
+        state = new_state.drop(*[f"_moved{i}" for i in range(k)], *[f"_retry{i}" for i in range(k)])
+        if not moved and not retry:
             break
-    return _final(long, state, keys, names, len(ps)).cache()
+    return _final(long, state, keys, names, k).cache()
 
 
-def _shrink(long: DataFrame, state: DataFrame, keys, k: int, margin: int, max_exact: int) -> DataFrame:
-    """One narrowing round: sketch inside each bracket, pick grid cells, recount exactly."""
-    grid = [j / GRID for j in range(GRID + 1)]
-    joined = attach(long, state.select(*keys, *[f"_lo{i}" for i in range(k)], *[f"_hi{i}" for i in range(k)]), keys)
-    sketches = joined.groupBy(*keys).agg(
-        *[
-            F.percentile_approx(F.when(_in_bracket(i), F.col("value")), grid, SKETCH_ACCURACY).alias(f"_g{i}")
-            for i in range(k)
-        ]
-    )
-    s = attach(state, sketches, keys)
-    proposals = {}
+def _propose(state: DataFrame, k: int, max_exact: int) -> DataFrame:
+    """Proposed sub-brackets (_plo, _phi) from each target's sketch of its valid bracket: the
+    grid cells around the target rank, widened by the target's margin. Null means no proposal
+    on that side (the valid bound stays)."""
+    out = {}
     for i in range(k):
         inb = F.col(f"_inb{i}")
         active = inb > max_exact
         rel = (F.col(f"_klo{i}") - F.col(f"_below{i}")).cast("double") / F.greatest(inb - 1, F.lit(1))
         j = F.floor(rel * GRID).cast("int")
-        lo_idx = j - margin
-        hi_idx = j + 1 + margin
-        new_lo = F.when(active & (lo_idx > 0), F.element_at(F.col(f"_g{i}"), lo_idx + 1)).otherwise(F.col(f"_lo{i}"))
-        new_hi = F.when(active & (hi_idx < GRID), F.element_at(F.col(f"_g{i}"), hi_idx + 1)).otherwise(F.col(f"_hi{i}"))
-        proposals[f"_nlo{i}"] = new_lo
-        proposals[f"_nhi{i}"] = new_hi
-    s = s.withColumns(proposals).drop(*[f"_g{i}" for i in range(k)])
-    # Exact recount against the proposed brackets, only over rows inside the old ones.
-    j2 = attach(long, s.select(*keys, *[c for c in s.columns if c.startswith(("_lo", "_hi", "_nlo", "_nhi"))]), keys)
+        lo_idx = j - F.col(f"_m{i}")
+        hi_idx = j + 1 + F.col(f"_m{i}")
+        g = F.col(f"_g{i}")
+        out[f"_plo{i}"] = F.when(active & (lo_idx > 0) & g.isNotNull(), F.element_at(g, lo_idx + 1))
+        out[f"_phi{i}"] = F.when(active & (hi_idx < GRID) & g.isNotNull(), F.element_at(g, hi_idx + 1))
+    return state.withColumns(out)
+
+
+def _narrow(long: DataFrame, state: DataFrame, keys, k: int, max_exact: int) -> DataFrame:
+    """One pass over the rows of each valid bracket: exact counts of the proposed sub-bracket
+    (below it and inside it) and a sketch inside it. A proposal that holds the target ranks
+    becomes the valid bracket; one that does not is dropped and re-proposed from the stored
+    sketch with a four times wider margin."""
+    grid = [j / GRID for j in range(GRID + 1)]
+    cols = [c for c in state.columns if c.startswith(("_lo", "_hi", "_plo", "_phi"))]
+    joined = attach(long, state.select(*keys, *cols), keys)
+    v = F.col("value")
     aggs = []
     for i in range(k):
-        v = F.col("value")
-        nlo, nhi = F.col(f"_nlo{i}"), F.col(f"_nhi{i}")
-        in_new = (nlo.isNull() | (v >= nlo)) & (nhi.isNull() | (v <= nhi))
+        plo = F.coalesce(F.col(f"_plo{i}"), F.col(f"_lo{i}"))
+        phi = F.coalesce(F.col(f"_phi{i}"), F.col(f"_hi{i}"))
+        in_p = _in_bracket(i) & (plo.isNull() | (v >= plo)) & (phi.isNull() | (v <= phi))
         aggs += [
-            F.count_if(_in_bracket(i) & nlo.isNotNull() & (v < nlo)).alias(f"_add{i}"),
-            F.count_if(in_new).alias(f"_ninb{i}"),
+            F.count_if(_in_bracket(i) & plo.isNotNull() & (v < plo)).alias(f"_add{i}"),
+            F.count_if(in_p).alias(f"_inp{i}"),
+            F.percentile_approx(F.when(in_p, v), grid, SKETCH_ACCURACY).alias(f"_gp{i}"),
         ]
-    recount = j2.groupBy(*keys).agg(*aggs)
-    t = attach(s, recount, keys)
+    counted = attach(state, joined.groupBy(*keys).agg(*aggs), keys, "left")
     out = {}
     for i in range(k):
-        nbelow = F.col(f"_below{i}") + F.col(f"_add{i}")
-        ninb = F.col(f"_ninb{i}")
-        ok = (nbelow <= F.col(f"_klo{i}")) & (F.col(f"_khi{i}") < nbelow + ninb)
-        out[f"_bad{i}"] = ~ok
-        out[f"_oinb{i}"] = F.col(f"_inb{i}")
-        out[f"_lo{i}"] = F.when(ok, F.col(f"_nlo{i}")).otherwise(F.col(f"_lo{i}"))
-        out[f"_hi{i}"] = F.when(ok, F.col(f"_nhi{i}")).otherwise(F.col(f"_hi{i}"))
-        out[f"_below{i}"] = F.when(ok, nbelow).otherwise(F.col(f"_below{i}"))
-        out[f"_inb{i}"] = F.when(ok, ninb).otherwise(F.col(f"_inb{i}"))
-    t = t.withColumns(out)
-    return t.drop(*[f"_nlo{i}" for i in range(k)], *[f"_nhi{i}" for i in range(k)], *[f"_add{i}" for i in range(k)], *[f"_ninb{i}" for i in range(k)])
+        proposed = F.col(f"_plo{i}").isNotNull() | F.col(f"_phi{i}").isNotNull()
+        below = F.col(f"_below{i}") + F.coalesce(F.col(f"_add{i}"), F.lit(0))
+        inp = F.coalesce(F.col(f"_inp{i}"), F.lit(0))
+        ok = proposed & (below <= F.col(f"_klo{i}")) & (F.col(f"_khi{i}") < below + inp)
+        out[f"_moved{i}"] = ok & (inp < F.col(f"_inb{i}"))
+        out[f"_retry{i}"] = proposed & ~ok
+        out[f"_lo{i}"] = F.when(ok, F.coalesce(F.col(f"_plo{i}"), F.col(f"_lo{i}"))).otherwise(F.col(f"_lo{i}"))
+        out[f"_hi{i}"] = F.when(ok, F.coalesce(F.col(f"_phi{i}"), F.col(f"_hi{i}"))).otherwise(F.col(f"_hi{i}"))
+        out[f"_below{i}"] = F.when(ok, below).otherwise(F.col(f"_below{i}"))
+        out[f"_inb{i}"] = F.when(ok, inp).otherwise(F.col(f"_inb{i}"))
+        out[f"_g{i}"] = F.when(ok, F.col(f"_gp{i}")).otherwise(F.col(f"_g{i}"))
+        out[f"_m{i}"] = F.when(ok | ~proposed, F.col(f"_m{i}")).otherwise(F.col(f"_m{i}") * 4)
+    narrowed = counted.withColumns(out).drop(*[f"_{x}{i}" for i in range(k) for x in ("add", "inp", "gp", "plo", "phi")])
+    return _propose(narrowed, k, max_exact)
 
 
 def _final(long: DataFrame, state: DataFrame, keys, names, k: int) -> DataFrame:
