@@ -4,13 +4,13 @@ Spark's exact ``percentile`` keeps every distinct value of a group in one aggreg
 buffer, which breaks when one group holds a large share of a huge table. The exact
 operator here never does that. It works per (group, column) target:
 
-1. One pass counts the non-null values n and builds a mergeable sketch of each column
-   (``percentile_approx`` on a 1000-step grid); the target ranks are floor and ceil of
+1. One pass counts the non-null values n; the target ranks are floor and ceil of
    (n - 1) * p (linear interpolation between order statistics, as pandas and DuckDB do).
-2. While a target's bracket holds more than ``max_exact`` values, one pass over the rows of
-   the bracket counts exactly how many values lie below and inside the sub-bracket proposed
-   from the last sketch (the grid cells around the target rank) and sketches the values
-   inside it. A proposal that holds the target ranks becomes the bracket; one that does not is
+2. While a target's bracket holds more than ``max_exact`` values, passes over the rows of the
+   bracket narrow it. The first builds a mergeable sketch (``percentile_approx`` on a
+   1000-step grid); each later one counts exactly how many values lie below and inside the
+   sub-bracket proposed from the last sketch (the grid cells around the target rank) and
+   sketches the values inside it. A proposal that holds the target ranks becomes the bracket; one that does not is
    re-proposed from the same sketch with a wider margin. Each round cuts the bracket by
    roughly 300x, so even 10^12 values need three or four passes.
 3. A final pass value-counts the rows inside each (now small) bracket and a window over
@@ -94,11 +94,9 @@ def exact_quantiles(
     k = len(ps)
     long = long_values(df, columns, by)
 
-    # One pass: the count and a sketch of every (group, column); each target starts with the
-    # whole column as its bracket and a proposal read from that sketch.
-    first = long.groupBy(*keys).agg(
-        F.count("*").alias("n"), F.percentile_approx("value", [j / GRID for j in range(GRID + 1)], SKETCH_ACCURACY).alias("_g")
-    )
+    # One pass counts every (group, column); each target starts with the whole column as its
+    # bracket and no sketch. Small columns go straight to the final pass.
+    first = long.groupBy(*keys).agg(F.count("*").alias("n"))
     init = {}
     for i, p in enumerate(ps):
         h = (F.col("n") - 1) * F.lit(p)
@@ -111,11 +109,11 @@ def exact_quantiles(
                 f"_hi{i}": F.lit(None).cast("double"),
                 f"_below{i}": F.lit(0).cast("long"),
                 f"_inb{i}": F.col("n"),
-                f"_g{i}": F.col("_g"),
+                f"_g{i}": F.lit(None).cast("array<double>"),
                 f"_m{i}": F.lit(1),
             }
         )
-    state = _propose(first.withColumns(init).drop("_g"), k, max_exact).cache()
+    state = _propose(first.withColumns(init), k, max_exact).cache()
     for round_no in range(MAX_ROUNDS):
         maxima = [F.max(f"_inb{i}") for i in range(k)]
         largest = state.agg((F.greatest(*maxima) if k > 1 else maxima[0]).alias("m")).first()
@@ -125,8 +123,8 @@ def exact_quantiles(
             checkpoint_root(df.sparkSession)
         new_state = _narrow(long, state, keys, k, max_exact).checkpoint()
         moved = new_state.agg(F.sum(sum(F.col(f"_moved{i}").cast("int") for i in range(k))).alias("m")).first()["m"]
-        retry = new_state.agg(F.sum(sum(F.col(f"_retry{i}").cast("int") for i in range(k))).alias("r")).first()["r"]
-        state = new_state.drop(*[f"_moved{i}" for i in range(k)], *[f"_retry{i}" for i in range(k)])
+        retry = new_state.agg(F.sum(sum(F.col(f"_again{i}").cast("int") for i in range(k))).alias("r")).first()["r"]
+        state = new_state.drop(*[f"_moved{i}" for i in range(k)], *[f"_again{i}" for i in range(k)])
         if not moved and not retry:
             break
     return _final(long, state, keys, names, k).cache()
@@ -173,16 +171,19 @@ def _narrow(long: DataFrame, state: DataFrame, keys, k: int, max_exact: int) ->
     out = {}
     for i in range(k):
         proposed = F.col(f"_plo{i}").isNotNull() | F.col(f"_phi{i}").isNotNull()
+        active = F.col(f"_inb{i}") > max_exact
         below = F.col(f"_below{i}") + F.coalesce(F.col(f"_add{i}"), F.lit(0))
         inp = F.coalesce(F.col(f"_inp{i}"), F.lit(0))
         ok = proposed & (below <= F.col(f"_klo{i}")) & (F.col(f"_khi{i}") < below + inp)
         out[f"_moved{i}"] = ok & (inp < F.col(f"_inb{i}"))
-        out[f"_retry{i}"] = proposed & ~ok
+        # Go again after a failed proposal, or after the first sketch of a large bracket.
+        out[f"_again{i}"] = active & ((proposed & ~ok) | (~proposed & F.col(f"_g{i}").isNull()))
         out[f"_lo{i}"] = F.when(ok, F.coalesce(F.col(f"_plo{i}"), F.col(f"_lo{i}"))).otherwise(F.col(f"_lo{i}"))
         out[f"_hi{i}"] = F.when(ok, F.coalesce(F.col(f"_phi{i}"), F.col(f"_hi{i}"))).otherwise(F.col(f"_hi{i}"))
         out[f"_below{i}"] = F.when(ok, below).otherwise(F.col(f"_below{i}"))
         out[f"_inb{i}"] = F.when(ok, inp).otherwise(F.col(f"_inb{i}"))
-        out[f"_g{i}"] = F.when(ok, F.col(f"_gp{i}")).otherwise(F.col(f"_g{i}"))
+        # Without a proposal the pass sketched the valid bracket itself.
+        out[f"_g{i}"] = F.when(ok | ~proposed, F.col(f"_gp{i}")).otherwise(F.col(f"_g{i}"))
         out[f"_m{i}"] = F.when(ok | ~proposed, F.col(f"_m{i}")).otherwise(F.col(f"_m{i}") * 4)
     narrowed = counted.withColumns(out).drop(*[f"_{x}{i}" for i in range(k) for x in ("add", "inp", "gp", "plo", "phi")])
     return _propose(narrowed, k, max_exact)
