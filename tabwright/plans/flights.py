@@ -35,3 +35,28 @@ SELECT f.year, f.month, f.day, f.dep_time, f.dep_delay, f.arr_time, f.arr_delay,
        f.flight, d.c AS dest, f.air_time, f.distance, f.hour, f.minute,
        CAST(f.origin = 'PDX' AS INTEGER) AS "origin_PDX", CAST(f.origin = 'SEA' AS INTEGER) AS "origin_SEA"
 FROM departures f LEFT JOIN t ON f.tailnum = t.v LEFT JOIN d ON f.dest = d.v LEFT JOIN k ON f.carrier = k.v"""
+
+
+# The text columns of the flight table.
+FLIGHT_TEXT_COLUMNS = ["carrier", "tailnum", "origin", "dest"]
+
+
+def flight_describe_categorical(flights: DataFrame) -> DataFrame:
+    """Count, distinct count, most frequent value and its frequency of each text column, the
+    look taken before choosing one-hot or label encoding."""
+    from tabwright.operators.profile import describe_categorical
+
+    return describe_categorical(flights, FLIGHT_TEXT_COLUMNS)
+
+
+def flight_describe_categorical_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    return flight_describe_categorical(read_table(spark, base_dir, FLIGHTS))
+
+
+FLIGHT_DESCRIBE_CATEGORICAL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, count(DISTINCT {c}) AS \"unique\", "
+    f"(SELECT {c} FROM departures WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1) AS top, "
+    f"(SELECT count(*) FROM departures WHERE {c} = (SELECT {c} FROM departures WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1)) AS freq "
+    f"FROM departures"
+    for c in FLIGHT_TEXT_COLUMNS
+)

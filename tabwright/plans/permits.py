@@ -149,3 +149,25 @@ PERMIT_MISSING_DIFF_SQL = "WITH clean AS (" + CLEAN_PERMITS_SQL.replace("\n", "\
        f"round_even(100.0 * (SELECT count(*) FROM clean WHERE {c} IS NULL) / (SELECT count(*) FROM clean), 2)::DOUBLE AS new_pct")
     for i, c in enumerate(PERMIT_COLUMNS)
 )
+
+
+# The permit columns whose value counts guide the clean-up.
+PERMIT_CATEGORY_COLUMNS = ["permit_type_definition", "existing_construction_type_description", "neighborhoods_analysis_boundaries"]
+
+
+def permit_value_counts(permits: DataFrame) -> DataFrame:
+    """(column_name, value, count) of the non-missing values of the permit category columns,
+    from one unpivot and one map-side combined aggregate."""
+    from tabwright.operators.profile import value_frequencies
+
+    return value_frequencies(permits, PERMIT_CATEGORY_COLUMNS).withColumnRenamed("n", "count")
+
+
+def permit_value_counts_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    return permit_value_counts(read_permits(spark, base_dir))
+
+
+PERMIT_VALUE_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS count FROM building_permits WHERE {c} IS NOT NULL GROUP BY {c}"
+    for c in PERMIT_CATEGORY_COLUMNS
+)

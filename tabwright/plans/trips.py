@@ -115,3 +115,37 @@ SELECT 'loan_applications', '{c}', CAST(v AS VARCHAR), coalesce(n, 0) FROM (SELE
 """
     for c in _LOAN_TEXT_OR_BOOL
 )
+
+
+def trip_missing_diff(trips: DataFrame) -> DataFrame:
+    """Missing percentage of every trip column before and after the clean-up (the fill check)."""
+    from tabwright.operators.profile import missing_diff
+
+    return missing_diff(trips, clean_trips(trips))
+
+
+def trip_missing_diff_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trip_missing_diff(read_trips(spark, base_dir))
+
+
+# Every trip column in stored order.
+TRIP_COLUMNS = [
+    "VendorID", "lpep_pickup_datetime", "lpep_dropoff_datetime", "store_and_fwd_flag", "RatecodeID", "PULocationID",
+    "DOLocationID", "passenger_count", "trip_distance", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+    "ehail_fee", "improvement_surcharge", "total_amount", "payment_type", "trip_type", "congestion_surcharge",
+]
+_TRIP_FILLED = {"ehail_fee", "congestion_surcharge", "payment_type"}
+
+TRIP_MISSING_DIFF_SQL = """
+WITH m AS (SELECT count(*) FILTER (WHERE payment_type IS NOT NULL) AS known FROM green_trips)
+""" + "\nUNION ALL\n".join(
+    f'SELECT \'{c}\' AS column_name, CAST({i} AS INTEGER) AS position, '
+    f'round_even(100.0 * count(*) FILTER (WHERE "{c}" IS NULL) / count(*), 2)::DOUBLE AS old_pct, '
+    + (
+        f"CASE WHEN '{c}' = 'payment_type' AND max(m.known) = 0 THEN round_even(100.0 * count(*) FILTER (WHERE \"{c}\" IS NULL) / count(*), 2) ELSE 0 END::DOUBLE AS new_pct"
+        if c in _TRIP_FILLED
+        else f'round_even(100.0 * count(*) FILTER (WHERE "{c}" IS NULL) / count(*), 2)::DOUBLE AS new_pct'
+    )
+    + " FROM green_trips, m"
+    for i, c in enumerate(TRIP_COLUMNS)
+)

@@ -378,3 +378,18 @@ st AS (SELECT stage, column_name, count(v) AS rows, quantile_cont(v, 0.25) AS q1
 SELECT st.stage, st.column_name, rows, q1, median, q3, min, max,
        count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) AS outside
 FROM st JOIN long USING (stage, column_name) GROUP BY ALL"""
+
+
+def salary_can_cover_share(prep: PreparedLoans) -> DataFrame:
+    """Loans whose annual income covers the monthly installment, and those whose does not,
+    with their share of all loans (feature stage)."""
+    counts = prep.features.groupBy("Salary Can Cover").agg(F.count("*").alias("loan_count"))
+    total = F.sum("loan_count").over(Window.partitionBy())
+    return counts.select(
+        F.col("Salary Can Cover").alias("salary_can_cover"), F.col("loan_count").cast("long"),
+        F.bround(F.col("loan_count") * 100.0 / total, 2).alias("percent"),
+    )
+
+
+def salary_can_cover_share_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    return salary_can_cover_share(prepared_stages(spark, base_dir))
