@@ -74,10 +74,10 @@ def read_permits(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, PERMITS)
 
 
-def clean_permits_job(spark: SparkSession, base_dir: str, out_path: str) -> DataFrame:
+def clean_permits_job(spark: SparkSession, base_dir: str, out_path: str, mode: str = "errorifexists") -> DataFrame:
     """Reads the raw permits, cleans them and publishes them as header CSV with the index."""
     cleaned = clean_permits(read_permits(spark, base_dir))
-    write_csv(cleaned, out_path)
+    write_csv(cleaned, out_path, mode)
     return cleaned
 
 

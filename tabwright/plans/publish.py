@@ -17,9 +17,10 @@ from tabwright.sources.files import materialize_if_absent, read_csv, write_csv
 from tabwright.sources.jdbc import load_table_replace
 
 
-def csv_roundtrip(df: DataFrame, path: str) -> DataFrame:
-    """Writes header CSV (overwriting) and reads it back with the table's own declared schema."""
-    write_csv(df, path, "overwrite")
+def csv_roundtrip(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Writes header CSV and reads it back with the table's own declared schema; ``mode``
+    'overwrite' replaces an existing folder at ``path``."""
+    write_csv(df, path, mode)
     return read_csv(df.sparkSession, path, schema=df.schema, multiline=True)
 
 
@@ -59,27 +60,28 @@ def publish_loans(
     writes the dashboard tables and, given a JDBC URL, replaces the database tables.
     ``prepared`` passes warehouse stages already built from ``raw``."""
     out = out_dir.rstrip("/")
+    panel_names = ["loans_per_state", "loans_per_purpose", "status_share_by_grade", "ownership_share_by_grade", "grade_share_by_term"]
 
     def build():
         prep = prepared if prepared is not None else prepare_loans(raw)
-        return {"clean": prep.clean, "lookup": prep.lookup, "features": prep.features}
-
-    built = materialize_if_absent(
-        spark, {"clean": f"{out}/clean", "lookup": f"{out}/lookup", "features": f"{out}/features"}, build
-    )
-    panels = {
-        "loans_per_state": loans_per_state(raw),
-        "loans_per_purpose": loans_per_purpose(raw),
-        "status_share_by_grade": status_share_by_grade(built["features"]),
-        "ownership_share_by_grade": ownership_share_by_grade(built["features"]),
-        "grade_share_by_term": grade_share_by_term(built["features"]),
-    }
-    for name, df in panels.items():
-        df.write.mode("overwrite").parquet(f"{out}/dashboard/{name}")
+        return {
+            "clean": prep.clean,
+            "lookup": prep.lookup,
+            "features": prep.features,
+            "loans_per_state": loans_per_state(raw),
+            "loans_per_purpose": loans_per_purpose(raw),
+            "status_share_by_grade": status_share_by_grade(prep.features),
+            "ownership_share_by_grade": ownership_share_by_grade(prep.features),
+            "grade_share_by_term": grade_share_by_term(prep.features),
+        }
+
+    paths = {name: f"{out}/{name}" for name in ("clean", "lookup", "features")}
+    paths.update({name: f"{out}/dashboard/{name}" for name in panel_names})
+    built = materialize_if_absent(spark, paths, build)
     if jdbc_url:
         load_table_replace(built["clean"], jdbc_url, "loans_clean", jdbc_properties)
         load_table_replace(built["lookup"], jdbc_url, "loans_lookup", jdbc_properties)
-    return {**built, **{k: spark.read.parquet(f"{out}/dashboard/{k}") for k in panels}}
+    return built
 
 
 # ---- (spark, base_dir) entry points -------------------------------------------------------
@@ -92,7 +94,8 @@ def publish_loans_at(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def loans_csv_roundtrip_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    return csv_roundtrip(read_loans(spark, base_dir), scratch_path(spark, "loans-csv"))
+    """Publishes to a new folder of this run (so overwriting there removes nothing)."""
+    return csv_roundtrip(read_loans(spark, base_dir), scratch_path(spark, "loans-csv"), mode="overwrite")
 
 
 def status_share_by_grade_at(spark: SparkSession, base_dir: str) -> DataFrame:

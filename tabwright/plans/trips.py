@@ -66,9 +66,9 @@ def read_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, TRIPS)
 
 
-def clean_trips_job(spark: SparkSession, base_dir: str, out_path: str) -> DataFrame:
+def clean_trips_job(spark: SparkSession, base_dir: str, out_path: str, mode: str = "errorifexists") -> DataFrame:
     """Reads the raw trips, cleans them and writes them as Parquet; returns the written table."""
-    write_parquet(clean_trips(read_trips(spark, base_dir)), out_path, "overwrite")
+    write_parquet(clean_trips(read_trips(spark, base_dir)), out_path, mode)
     return spark.read.parquet(out_path)
 
 

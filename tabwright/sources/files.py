@@ -61,10 +61,11 @@ def read_csv(
     return df.withColumns(out) if out else df
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Header CSV that reads back losslessly with ``read_csv``: null is an unquoted empty field
     and the empty string a quoted one; quotes are doubled; separators and line breaks are
-    quoted; surrounding white space is kept. Doubles use Spark's shortest round-trip form."""
+    quoted; surrounding white space is kept. Doubles use Spark's shortest round-trip form.
+    An existing path is an error unless the caller passes mode='overwrite'."""
     (
         df.write.mode(mode)
         .option("header", True)
@@ -82,12 +83,13 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None
 
 
 def stage_copy(spark: SparkSession, src: str, dst: str, fmt: str = "parquet") -> DataFrame:
-    """Reads a dataset and republishes it at another path; refuses to overwrite its own input."""
+    """Reads a dataset and republishes it at a new path (an existing destination, the source
+    included, is an error)."""
     if same_path(src, dst):
         raise ValueError("stage_copy needs distinct source and destination paths")
     df = spark.read.parquet(src) if fmt == "parquet" else read_csv(spark, src)
     if fmt == "parquet":
-        write_parquet(df, dst, "overwrite")
+        write_parquet(df, dst)
         return spark.read.parquet(dst)
     write_csv(df, dst)
     return read_csv(spark, dst)
@@ -96,13 +98,18 @@ def stage_copy(spark: SparkSession, src: str, dst: str, fmt: str = "parquet") ->
 def materialize_if_absent(
     spark: SparkSession, outputs: Mapping[str, str], build: Callable[[], Mapping[str, DataFrame]]
 ) -> dict[str, DataFrame]:
-    """Builds and writes named Parquet outputs unless every one is already complete (has its
-    ``_SUCCESS`` marker); then reads them back. A half-written set is rebuilt."""
-    done = all(path_exists(spark, f"{p.rstrip('/')}/_SUCCESS") for p in outputs.values())
-    if not done:
+    """Builds and writes named Parquet outputs unless each is already complete (has its
+    ``_SUCCESS`` marker); then reads them back. Complete outputs are never rewritten, and an
+    output folder without the marker is reported rather than replaced."""
+    complete = {name: path_exists(spark, f"{p.rstrip('/')}/_SUCCESS") for name, p in outputs.items()}
+    broken = [p for name, p in outputs.items() if not complete[name] and path_exists(spark, p)]
+    if broken:
+        raise ValueError(f"incomplete outputs {broken}: remove them or choose another folder")
+    if not all(complete.values()):
         built = build()
         for name, path in outputs.items():
-            built[name].write.mode("overwrite").parquet(path)
+            if not complete[name]:
+                built[name].write.mode("errorifexists").parquet(path)
     return {name: spark.read.parquet(path) for name, path in outputs.items()}
 
 

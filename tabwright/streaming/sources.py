@@ -1,16 +1,22 @@
 """Streaming sources over folders of Parquet files, and idempotent per-batch sinks.
 
-A micro-batch sink here writes each batch to its own ``batch_id=N`` folder with overwrite,
-so a batch that is replayed after a failure or restart replaces its own output instead of
-adding to it; together with the checkpointed offsets and state this makes the output
-exactly-once.
+A micro-batch sink here never rewrites or deletes anything. Each attempt at a batch writes
+its rows to a new folder ``data/<attempt>`` and then a one-row commit record (batch id and
+attempt) to ``commits/<attempt>``. Readers take exactly one committed attempt per batch id,
+so a batch replayed after a failure or restart counts once; together with the checkpointed
+offsets and state this makes the output exactly-once.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.session import path_exists
+
 
 def stream_table(
     spark: SparkSession, folder: str, name: str | None = None, max_files_per_trigger: int | None = None
@@ -27,21 +33,50 @@ def stream_table(
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Writes one micro-batch's rows to ``folder/batch_id=N``, replacing a replayed batch."""
-    df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch_id={batch_id}")
+    """Writes one attempt at a micro-batch, then its commit record."""
+    base = folder.rstrip("/")
+    attempt = uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(f"{base}/data/{attempt}")
+    record = df.sparkSession.createDataFrame([(int(batch_id), attempt)], "batch_id long, attempt string")
+    record.coalesce(1).write.mode("errorifexists").parquet(f"{base}/commits/{attempt}")
+
+
+def committed_attempts(spark: SparkSession, folder: str) -> dict[int, str]:
+    """One committed attempt per batch id (the highest attempt id when a batch was replayed)."""
+    base = folder.rstrip("/")
+    if not path_exists(spark, f"{base}/commits"):
+        return {}
+    rows = spark.read.parquet(f"{base}/commits/*").groupBy("batch_id").agg(F.max("attempt").alias("a")).collect()
+    return {int(r["batch_id"]): f"{base}/data/{r['a']}" for r in rows}
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
-    """All batch folders written by ``write_batch`` (with their ``batch_id`` column)."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(folder)
+    """The rows of one committed attempt per batch, with their ``batch_id`` column."""
+    chosen = committed_attempts(spark, folder)
+    parts = []
+    for batch, path in sorted(chosen.items()):
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        try:
+            part = reader.parquet(path)
+        except AnalysisException:
+            continue
+        parts.append(part.withColumn("batch_id", F.lit(batch)))
+    if not parts:
+        if schema is None:
+            raise ValueError(f"no committed batches with rows under {folder}")
+        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("long"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out
 
 
 def latest_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the highest batch id (the current result of a complete-mode aggregate)."""
-    rows = read_batches(spark, folder)
-    last = rows.agg(F.max("batch_id").alias("m")).first()["m"]
-    return rows.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+    """The rows of the highest committed batch (the current result of a complete-mode aggregate)."""
+    chosen = committed_attempts(spark, folder)
+    if not chosen:
+        raise ValueError(f"no committed batches under {folder}")
+    return spark.read.parquet(chosen[max(chosen)])
 
 
 def run_available(query_builder, checkpoint: str) -> None:

@@ -72,3 +72,31 @@ def test_trip_stream_matches_batch_clean_up(spark, scratch_dir):
     want = trips.clean_trips(raw)
     ok, why = same_rows(got.select(*want.columns).collect(), want.collect())
     assert ok, why
+
+
+def test_replayed_batch_counts_once(spark, scratch_dir):
+    from tabwright.streaming.sources import latest_batch, read_batches, write_batch
+
+    out = os.path.join(scratch_dir, "sink")
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
+    write_batch(first, out, 0)
+    write_batch(first, out, 0)
+    write_batch(spark.createDataFrame([(3, "c")], "id long, v string"), out, 1)
+    rows = sorted((r["batch_id"], r["id"]) for r in read_batches(spark, out).collect())
+    assert rows == [(0, 1), (0, 2), (1, 3)]
+    assert [r["id"] for r in latest_batch(spark, out).collect()] == [3]
+
+
+def test_existing_outputs_are_never_replaced(spark, scratch_dir):
+    import pytest
+
+    from tabwright.sources.files import materialize_if_absent, write_csv
+
+    df = spark.createDataFrame([(1,)], "x int")
+    path = os.path.join(scratch_dir, "kept")
+    write_csv(df, path)
+    with pytest.raises(Exception):
+        write_csv(df, path)
+    os.makedirs(os.path.join(scratch_dir, "half"))
+    with pytest.raises(ValueError):
+        materialize_if_absent(spark, {"t": os.path.join(scratch_dir, "half")}, lambda: {"t": df})
