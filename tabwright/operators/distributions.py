@@ -107,9 +107,9 @@ def compare_distributions(stages: Mapping[str, DataFrame], columns: Sequence[str
         part = long_values(df, list(columns)).withColumn("stage", F.lit(name)).withColumnRenamed("column_name", "_col")
         long = part if long is None else long.unionByName(part)
     keys = ["stage", "_col"]
-    span = long.groupBy(*keys).agg(F.min("value").alias("min"), F.max("value").alias("max"))
-    quart = exact_quantiles(long, {"value": F.col("value")}, {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=keys).drop("column_name")
-    stats = attach(quart, span, keys).withColumns(
+    # Minimum and maximum are the order statistics at 0 and 1, so one quantile pass gives all.
+    probs = {"min": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75, "max": 1.0}
+    stats = exact_quantiles(long, {"value": F.col("value")}, probs, by=keys).drop("column_name").withColumns(
         {"_lo": F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1")), "_hi": F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))}
     )
     outside = attach(long, stats.select(*keys, "_lo", "_hi"), keys).groupBy(*keys).agg(
