@@ -59,3 +59,22 @@ def test_lag_cells_split_a_hot_group(spark):
     assert cells > 100
     firsts = out.where(F.col("prev_amt").isNull()).groupBy("g").count().collect()
     assert sorted(r["count"] for r in firsts) == [1, 1]
+
+
+def _plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
+
+
+def test_scans_read_only_needed_columns_and_push_filters(spark):
+    folder = data_dir("sf0.001")
+    states = _plan(loans.loans_per_state_at(spark, folder))
+    assert "ReadSchema: struct<loan_id:bigint,state:string>" in states
+    rated = _plan(catalog.top_countries_rated_at(spark, folder))
+    assert "EqualTo(type,Movie)" in rated and "description" not in rated.split("ReadSchema:")[1].split("\n")[0]
+    profile_plan = _plan(permits.permit_cost_profile_at(spark, folder))
+    assert "IsNotNull(zipcode)" in profile_plan
+    first_trip = _plan(trips.first_payment_type_at(spark, folder))
+    assert "IsNotNull(payment_type)" in first_trip and "fare_amount" not in first_trip
