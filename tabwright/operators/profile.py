@@ -362,3 +362,24 @@ def repeated_rows(df: DataFrame) -> int:
         return cand.count() - cand.distinct().count()
     finally:
         cand.unpersist()
+
+
+def distinct_count_per_column(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """(column_name, distinct_count) of non-null values for every column. Integer columns are
+    de-duplicated as longs, floating ones as doubles and the rest as text, so no number is
+    turned into text and no large integer is rounded."""
+    cols = list(columns or df.columns)
+    integral = [c for c in cols if isinstance(df.schema[c].dataType, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))]
+    floating = [c for c in cols if isinstance(df.schema[c].dataType, FLOATING_TYPES)]
+    other = [c for c in cols if c not in integral and c not in floating]
+    parts = []
+    for group, kind in ((integral, "long"), (floating, "double")):
+        if group:
+            structs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast(kind).alias("v")) for c in group]
+            parts.append(df.select(_rows(structs)).where(F.col("v").isNotNull()).distinct().groupBy("column_name").count())
+    if other:
+        parts.append(long_text(df, other).where(F.col("value").isNotNull()).distinct().groupBy("column_name").count())
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumnRenamed("count", "distinct_count")

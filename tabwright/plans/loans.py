@@ -176,13 +176,7 @@ def loan_profile_report(loans: DataFrame) -> DataFrame:
         "column_name string, position int, data_type string",
     )
     missing = profile.missing_profile(loans).select("column_name", "missing_count", "missing_percent")
-    distinct = (
-        profile.long_text(loans, loans.columns)
-        .where(F.col("value").isNotNull())
-        .distinct()
-        .groupBy("column_name")
-        .agg(F.count("*").alias("distinct_count"))
-    )
+    distinct = profile.distinct_count_per_column(loans)
     total = loans.count()
     repeated = profile.repeated_rows(loans)
     copied = find_duplicates(loans).count()

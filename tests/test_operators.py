@@ -196,3 +196,10 @@ def test_columns_identical_treats_null_as_equal(spark):
     df = spark.createDataFrame([("CA", "CA", 1.0, 1.0), (None, None, 2.0, 1.5), ("ca", "CA", None, None)], "a string, b string, x double, y double")
     got = {(r["left"], r["right"]): (r["mismatched_rows"], r["identical"]) for r in profile.columns_identical(df, [("a", "b"), ("x", "y")]).collect()}
     assert got == {("a", "b"): (1, False), ("x", "y"): (1, False)}
+
+
+def test_distinct_counts_keep_large_integers_apart(spark):
+    big = 2**60
+    df = spark.createDataFrame([(big, 1.5, "a"), (big + 1, 1.5, "a"), (None, float("nan"), None)], "i long, x double, s string")
+    got = {r["column_name"]: r["distinct_count"] for r in profile.distinct_count_per_column(df).collect()}
+    assert got == {"i": 2, "x": 2, "s": 1}
