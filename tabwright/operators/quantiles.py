@@ -189,10 +189,27 @@ def _narrow(long: DataFrame, state: DataFrame, keys, k: int, max_exact: int) ->
     return _propose(narrowed, k, max_exact)
 
 
+def _representatives(k: int) -> list[Column]:
+    """For each target, the first target with the same bracket (null bounds equal), so values
+    are counted once per distinct bracket rather than once per target."""
+    reps = []
+    for i in range(k):
+        expr = None
+        for j in range(i):
+            same = F.col(f"_lo{j}").eqNullSafe(F.col(f"_lo{i}")) & F.col(f"_hi{j}").eqNullSafe(F.col(f"_hi{i}"))
+            expr = F.when(same, F.lit(j)) if expr is None else expr.when(same, F.lit(j))
+        reps.append(F.lit(i) if expr is None else expr.otherwise(F.lit(i)))
+    return reps
+
+
 def _final(long: DataFrame, state: DataFrame, keys, names, k: int) -> DataFrame:
-    """Value-counts the rows of each bracket and reads the two order statistics exactly."""
+    """Value-counts the rows of each distinct bracket and reads the two order statistics of
+    every target exactly."""
+    reps = _representatives(k)
     joined = attach(long, state.select(*keys, *[c for c in state.columns if c.startswith(("_lo", "_hi"))]), keys)
-    hits = F.filter(F.array(*[F.when(_in_bracket(i), F.lit(i)) for i in range(k)]), lambda x: x.isNotNull())
+    hits = F.filter(
+        F.array(*[F.when(_in_bracket(i) & (reps[i] == i), F.lit(i)) for i in range(k)]), lambda x: x.isNotNull()
+    )
     counted = (
         joined.select(*keys, "value", F.explode(hits).alias("_t"))
         .groupBy(*keys, "_t", "value")
@@ -204,7 +221,8 @@ def _final(long: DataFrame, state: DataFrame, keys, names, k: int) -> DataFrame:
     for i in range(k):
         t = state.select(
             *keys,
-            F.lit(i).alias("_t"),
+            reps[i].alias("_t"),
+            F.lit(i).alias("_i"),
             F.col(f"_h{i}").alias("_h"),
             F.col(f"_klo{i}").alias("_klo"),
             (F.col(f"_klo{i}") - F.col(f"_below{i}")).alias("_rlo"),
@@ -213,14 +231,14 @@ def _final(long: DataFrame, state: DataFrame, keys, names, k: int) -> DataFrame:
         targets = t if targets is None else targets.unionByName(t)
     r = attach(ranked, targets, keys + ["_t"])
     v = F.col("value")
-    picked = r.groupBy(*keys, "_t", "_h", "_klo").agg(
+    picked = r.groupBy(*keys, "_i", "_h", "_klo").agg(
         F.max(F.when((F.col("_start") <= F.col("_rlo")) & (F.col("_rlo") < F.col("_end")), v)).alias("_vlo"),
         F.max(F.when((F.col("_start") <= F.col("_rhi")) & (F.col("_rhi") < F.col("_end")), v)).alias("_vhi"),
     )
     frac = F.col("_h") - F.col("_klo")
     q = F.when(frac == 0, F.col("_vlo")).otherwise(F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * frac)
     wide = picked.withColumn("_q", q).groupBy(*keys).agg(
-        *[F.max(F.when(F.col("_t") == i, F.col("_q"))).alias(names[i]) for i in range(k)]
+        *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(names[i]) for i in range(k)]
     )
     return attach(state.select(*keys, "n"), wide, keys, "left")
 
