@@ -6,9 +6,6 @@ Here the table is range-partitioned on the order, sorted inside each partition,
 bits) and written once to the checkpoint folder so every later pass sees the same
 partitions. Per-partition counts (one row per partition) give each partition's offset,
 which is broadcast back: the bound on its size is the partition count.
-
-Small inputs (up to ``single_task_limit`` rows) take the plain window instead, which is
-exact too and avoids the extra write.
 """
 
 from __future__ import annotations
@@ -20,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tabwright.session import checkpoint_root
 
-SINGLE_TASK_LIMIT = 1_000_000
 _LOW_BITS = 33
 
 
@@ -29,21 +25,13 @@ def _cols(order_by) -> list[Column]:
 
 
 def add_row_index(
-    df: DataFrame,
-    order_by: Sequence,
-    name: str = "index",
-    start: int = 0,
-    single_task_limit: int = SINGLE_TASK_LIMIT,
-    partitions: int | None = None,
+    df: DataFrame, order_by: Sequence, name: str = "index", start: int = 0, partitions: int | None = None
 ) -> DataFrame:
     """Adds ``name`` = start + 0-based position of each row in ``order_by`` order.
 
     The order should be total (or ties should be identical rows); it is the caller's key.
     """
     order = _cols(order_by)
-    if single_task_limit > 0 and df.limit(single_task_limit + 1).count() <= single_task_limit:
-        w = Window.orderBy(*order)
-        return df.withColumn(name, (F.row_number().over(w) - 1 + F.lit(start)).cast("long"))
     spark = df.sparkSession
     checkpoint_root(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
