@@ -7,6 +7,7 @@ columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabwright.llm import line_dedup, mixing, pieces, quality, simhash
 from tabwright.llm.tables import read_documents
@@ -15,12 +16,12 @@ from tabwright.session import scratch_path
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that fail the quality rules, and boilerplate lines from the others."""
-    return quality.keep_good_documents(docs)
+    return quality.keep_good_documents(docs).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Deletes runs of lines that an earlier document has."""
-    return line_dedup.drop_repeated_lines(docs)
+    return line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
