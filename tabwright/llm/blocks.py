@@ -43,10 +43,21 @@ def by_id_range(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return docs.select(block(id_column).alias("block"), F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
 
 
+def pack(counts: np.ndarray) -> bytes:
+    """Counts in one byte each; those of 255 and more follow in full."""
+    return np.minimum(counts, 255).astype(np.uint8).tobytes() + counts[counts >= 255].astype(np.int64).tobytes()
+
+
+def unpack(data: bytes, n: int) -> np.ndarray:
+    counts = np.frombuffer(data, np.uint8, n).astype(np.int64)
+    counts[counts == 255] = np.frombuffer(data[n:], np.int64)
+    return counts
+
+
 def send(block: int, keys: np.ndarray, parts: int, counts: np.ndarray | None = None) -> pa.Table:
     """Sorted 64-bit hashes as rows of ``SENT``, one for each hash range that has any.
 
-    32-bit ``counts`` follow the hashes of a row, padded to whole 64-bit words.
+    ``counts`` follow the hashes of a row, packed.
     """
     bounds = np.array([i * 2**64 // parts for i in range(1, parts)], np.uint64)
     cuts = np.concatenate([[0], np.searchsorted(keys, bounds), [len(keys)]])
@@ -55,7 +66,7 @@ def send(block: int, keys: np.ndarray, parts: int, counts: np.ndarray | None = N
     for i in used:
         part = keys[cuts[i] : cuts[i + 1]].tobytes()
         if counts is not None:
-            part += counts[cuts[i] : cuts[i + 1]].tobytes() + bytes(4 * ((cuts[i + 1] - cuts[i]) % 2))
+            part += pack(counts[cuts[i] : cuts[i + 1]])
         data.append(part)
     return pa.table(
         [

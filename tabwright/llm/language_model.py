@@ -19,14 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.llm.blocks import BLOCKS_PER_PARTITION, SENT, by_id_range, range_count, received, send
+from tabwright.llm.blocks import BLOCKS_PER_PARTITION, SENT, by_id_range, pack, range_count, send, unpack
 from tabwright.llm.hashing import mix, split_words, text_bytes, word_hashes
 from tabwright.llm.tables import read_documents
 
 FOLDS = 10
 EM_STEPS = 60
-#: Held-out probabilities are counted in steps of a sixteenth of an octave.
-STEPS = 16
+#: Held-out probabilities are counted in steps of a quarter of an octave.
+STEPS = 4
+_ZERO = -(2**15)
 _START, _END = np.uint64(0x5354), np.uint64(0x454E)
 
 #: Replies also carry, once for each hash range, its numbers of training tokens and distinct training tokens.
@@ -51,14 +52,10 @@ def _tokens(block: pa.Table, folds: int) -> tuple:
 
 def _add_up(sent: pa.Table) -> pa.Table:
     """For one hash range: the corpus count of every received key."""
-    sent, data = received(sent)
-    keys, counts = [], []
-    start = 0
-    for n in sent["n"].to_pylist():
-        keys.append(data[start : start + n])
-        counts.append(data[start + n : start + n + (n + 1) // 2].view(np.uint32)[:n])
-        start += n + (n + 1) // 2
-    lengths = [len(k) for k in keys]
+    lengths = sent["n"].to_pylist()
+    data = list(zip(sent["data"].to_pylist(), lengths, strict=True))
+    keys = [np.frombuffer(x, np.uint64, n) for x, n in data]
+    counts = [unpack(x[8 * n :], n) for x, n in data]
     distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(places, np.concatenate(counts)).astype(np.int64)
     single = (distinct & np.uint64(1)).astype(bool)
@@ -67,7 +64,7 @@ def _add_up(sent: pa.Table) -> pa.Table:
     return pa.table(
         {
             **{c: sent[c] for c in ("block", "part", "n")},
-            "data": pa.array([r.tobytes() for r in replies], pa.binary()),
+            "data": pa.array([pack(r) for r in replies], pa.binary()),
             "tokens": totals[single].sum() * once,
             "types": (single & (totals > 0)).sum() * once,
         }
@@ -77,7 +74,7 @@ def _add_up(sent: pa.Table) -> pa.Table:
 def _counts(tokens: tuple, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every token of a block its count, the count of the token before it, and that of the pair."""
     _, first, _, _, single, pair = tokens
-    totals = np.concatenate([np.frombuffer(x, np.int64) for x in answers.sort_by("part")["data"].to_pylist()])
+    totals = np.concatenate([unpack(r["data"], r["n"]) for r in answers.sort_by("part").select(["n", "data"]).to_pylist()])
     count = totals[single]
     # A text starts as often as one ends.
     before = np.concatenate([[0], count[:-1]])
@@ -86,16 +83,16 @@ def _counts(tokens: tuple, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, n
 
 
 def _octave(counts: np.ndarray) -> np.ndarray:
-    return np.frexp(counts.astype(float))[1]
+    return np.frexp(counts.astype(float))[1].astype(np.int64)
 
 
 def _steps(x: np.ndarray) -> np.ndarray:
-    """Positive numbers as rounded logarithms; zero as null's stand-in."""
-    return np.where(x > 0, np.round(STEPS * np.log2(np.maximum(x, 1e-300))), -(2**20)).astype(np.int32)
+    """Positive numbers as rounded logarithms, and zero as ``_ZERO``."""
+    return np.where(x > 0, np.round(STEPS * np.log2(np.maximum(x, 1e-300))), _ZERO).astype(np.int64)
 
 
 def _values(steps: np.ndarray) -> np.ndarray:
-    return np.where(steps > -(2**20), np.exp2(steps / STEPS), 0.0)
+    return np.where(steps > _ZERO, np.exp2(steps / STEPS), 0.0)
 
 
 def learn_weights(octave: np.ndarray, pair: np.ndarray, count: np.ndarray, n: np.ndarray, tokens: int, types: int) -> np.ndarray:
@@ -130,15 +127,16 @@ def score_texts(docs: DataFrame, id_column: str, text_column: str, folds: int =
 
     def send_counts(key: tuple, block: pa.Table) -> pa.Table:
         _, _, trains, keys, single, pair = _tokens(block, folds)
-        counts = np.bincount(np.concatenate([single[trains], pair[trains]]), minlength=len(keys)).astype(np.uint32)
+        counts = np.bincount(np.concatenate([single[trains], pair[trains]]), minlength=len(keys))
         return send(key[0].as_py(), keys, parts, counts)
 
     def hold_out(key: tuple, block: pa.Table, answers: pa.Table) -> pa.Table:
         tokens = _tokens(block, folds)
         count, before, pair = (x[tokens[2]] for x in _counts(tokens, answers))
-        cells = np.stack([_octave(before), _steps((pair - 1) / np.maximum(before - 1, 1)), _steps(count - 1)])
-        cells, n = np.unique(cells, axis=1, return_counts=True) if cells.size else (cells, np.zeros(0, np.int64))
-        return pa.table({"octave": cells[0], "pair": cells[1], "single": cells[2], "n": n})
+        cells = _octave(before) << 32 | _steps((pair - 1) / np.maximum(before - 1, 1)) - _ZERO << 16 | _steps(count - 1) - _ZERO
+        cells, n = np.unique(cells.astype(np.int64), return_counts=True)
+        steps = {"octave": cells >> 32, "pair": (cells >> 16 & 0xFFFF) + _ZERO, "single": (cells & 0xFFFF) + _ZERO}
+        return pa.table({**{c: pa.array(x, pa.int32()) for c, x in steps.items()}, "n": n})
 
     def learn(cells: pa.Table) -> pa.Table:
         octave, pair, single, n = (cells[c].to_numpy() for c in ("octave", "pair", "single", "n"))
