@@ -54,20 +54,28 @@ def unpack(data: bytes, n: int) -> np.ndarray:
     return counts
 
 
+def unpack_counted(data: bytes, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes and counts of a row that was sent with counts."""
+    keys = np.zeros((n, 8), np.uint8)
+    keys[:, 1:] = np.frombuffer(data, np.uint8, 7 * n).reshape(n, 7)
+    return keys.view(np.uint64).ravel(), unpack(data[7 * n :], n)
+
+
 def send(block: int, keys: np.ndarray, parts: int, counts: np.ndarray | None = None) -> pa.Table:
     """Sorted 64-bit hashes as rows of ``SENT``, one for each hash range that has any.
 
-    ``counts`` follow the hashes of a row, packed.
+    With ``counts`` the hashes go without their lowest byte, which must be zero, and the packed counts follow.
     """
     bounds = np.array([i * 2**64 // parts for i in range(1, parts)], np.uint64)
     cuts = np.concatenate([[0], np.searchsorted(keys, bounds), [len(keys)]])
     used = np.flatnonzero(np.diff(cuts))
     data = []
     for i in used:
-        part = keys[cuts[i] : cuts[i + 1]].tobytes()
-        if counts is not None:
-            part += pack(counts[cuts[i] : cuts[i + 1]])
-        data.append(part)
+        part = keys[cuts[i] : cuts[i + 1]]
+        if counts is None:
+            data.append(part.tobytes())
+        else:
+            data.append(part.view(np.uint8).reshape(-1, 8)[:, 1:].tobytes() + pack(counts[cuts[i] : cuts[i + 1]]))
     return pa.table(
         [
             pa.array(np.full(len(used), block), pa.int32()),

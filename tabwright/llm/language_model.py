@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.llm.blocks import BLOCKS_PER_PARTITION, SENT, by_id_range, pack, range_count, send, unpack
+from tabwright.llm.blocks import BLOCKS_PER_PARTITION, SENT, by_id_range, pack, range_count, send, unpack, unpack_counted
 from tabwright.llm.hashing import mix, split_words, text_bytes, word_hashes
 from tabwright.llm.tables import read_documents
 
@@ -28,9 +28,12 @@ EM_STEPS = 60
 #: Held-out probabilities are counted in steps of a quarter of an octave.
 STEPS = 4
 _ZERO = -(2**15)
+#: Keys are 55 bits of a hash and one that tells tokens from pairs; the lowest byte is zero.
+_HASH, _SINGLE = np.uint64(2**64 - 2**9), np.uint64(2**8)
 _START, _END = np.uint64(0x5354), np.uint64(0x454E)
 
 #: Replies also carry, once for each hash range, its numbers of training tokens and distinct training tokens.
+HELD_OUT = pa.schema([("octave", pa.int32()), ("pair", pa.int32()), ("single", pa.int32()), ("n", pa.int64())])
 COUNTED = SENT + ", tokens long, types long"
 
 
@@ -44,8 +47,7 @@ def _tokens(block: pa.Table, folds: int) -> tuple:
     before = np.concatenate([[_START], tokens[:-1]])
     before[first[:-1]] = _START
     trains = np.array([i is None or zlib.crc32(str(i).encode()) % folds != 0 for i in rows["doc"].to_pylist()])
-    odd = np.uint64(1)
-    singles, pairs = mix(tokens) | odd, mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens) & ~odd
+    singles, pairs = mix(tokens) & _HASH | _SINGLE, mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens) & _HASH
     keys, places = np.unique(np.concatenate([singles, pairs]), return_inverse=True)
     return rows, first, np.repeat(trains, np.diff(first)), keys, places[: len(tokens)], places[len(tokens) :]
 
@@ -53,12 +55,10 @@ def _tokens(block: pa.Table, folds: int) -> tuple:
 def _add_up(sent: pa.Table) -> pa.Table:
     """For one hash range: the corpus count of every received key."""
     lengths = sent["n"].to_pylist()
-    data = list(zip(sent["data"].to_pylist(), lengths, strict=True))
-    keys = [np.frombuffer(x, np.uint64, n) for x, n in data]
-    counts = [unpack(x[8 * n :], n) for x, n in data]
+    keys, counts = zip(*map(unpack_counted, sent["data"].to_pylist(), lengths))
     distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(places, np.concatenate(counts)).astype(np.int64)
-    single = (distinct & np.uint64(1)).astype(bool)
+    single = (distinct & _SINGLE).astype(bool)
     once = np.arange(len(lengths)) == 0
     replies = np.split(totals[places], np.cumsum(lengths)[:-1])
     return pa.table(
@@ -123,7 +123,8 @@ def score_texts(docs: DataFrame, id_column: str, text_column: str, folds: int =
     ``score`` is the text's log10 probability, ``base_score`` that of single tokens with 0.1 added to each count. Ids are whole
     numbers; a null id is never held out. Repeated rows count as often as they come.
     """
-    parts = range_count(docs.sparkSession)
+    partitions = range_count(docs.sparkSession)
+    parts = -(-partitions // 2)  # pairs come in many blocks, and fewer ranges mean fewer, longer values
 
     def send_counts(key: tuple, block: pa.Table) -> pa.Table:
         _, _, trains, keys, single, pair = _tokens(block, folds)
@@ -136,7 +137,9 @@ def score_texts(docs: DataFrame, id_column: str, text_column: str, folds: int =
         cells = _octave(before) << 32 | _steps((pair - 1) / np.maximum(before - 1, 1)) - _ZERO << 16 | _steps(count - 1) - _ZERO
         cells, n = np.unique(cells.astype(np.int64), return_counts=True)
         steps = {"octave": cells >> 32, "pair": (cells >> 16 & 0xFFFF) + _ZERO, "single": (cells & 0xFFFF) + _ZERO}
-        return pa.table({**{c: pa.array(x, pa.int32()) for c, x in steps.items()}, "n": n})
+        # Octave -1 adds up the corpus totals, of which each hash range has told one block its part.
+        totals = {"octave": [-1, -1], "pair": [0, 0], "single": [0, 1], "n": [pc.sum(answers[c]).as_py() or 0 for c in ("tokens", "types")]}
+        return pa.table({c: np.concatenate([totals[c], x]) for c, x in (steps | {"n": n}).items()}).cast(HELD_OUT)
 
     def learn(cells: pa.Table) -> pa.Table:
         octave, pair, single, n = (cells[c].to_numpy() for c in ("octave", "pair", "single", "n"))
@@ -168,12 +171,9 @@ def score_texts(docs: DataFrame, id_column: str, text_column: str, folds: int =
     blocks = placed.groupBy("block")
     answers = blocks.applyInArrow(send_counts, SENT).groupBy("part").applyInArrow(_add_up, COUNTED)
     cells = blocks.cogroup(answers.groupBy("block")).applyInArrow(hold_out, "octave int, pair int, single int, n long")
-    totals = answers.agg(F.sum("tokens").alias("tokens"), F.sum("types").alias("types")).select(
-        F.inline(F.array(*[F.struct(F.lit(-1).alias("octave"), F.lit(0).alias("pair"), F.lit(i).alias("single"), F.col(c).alias("n")) for i, c in enumerate(("tokens", "types"))]))
-    )
-    summed = cells.groupBy("octave", "pair", "single").agg(F.sum("n").alias("n")).unionByName(totals)
+    summed = cells.groupBy("octave", "pair", "single").agg(F.sum("n").alias("n"))
     model = summed.groupBy().applyInArrow(learn, "data binary, tokens long, types long")
-    last = BLOCKS_PER_PARTITION * parts
+    last = BLOCKS_PER_PARTITION * partitions
     sent = model.select(F.explode(F.sequence(F.lit(0), F.lit(last))).alias("block"), F.lit(-1).alias("part"), F.lit(0).alias("n"), "data", "tokens", "types")
     return blocks.cogroup(answers.unionByName(sent).groupBy("block")).applyInArrow(
         score, f"doc {doc}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
