@@ -1,11 +1,15 @@
 """Near-duplicates by SimHash fingerprints, found through Golay codewords.
 
 Each bit of a fingerprint says whether over half of the document's shingle hashes have it set. Two
-fingerprints link if few bits differ. To find such pairs, the 64 bits are cut into three segments. If at
-most four bits differ, some two segments hold at most two of them. The binary Golay code has exactly
-one codeword within three bits of every 23-bit word, and words at most two bits apart always share one
-within four. So each fingerprint gets the codewords near two of its segments as keys, one to six for each
-segment, and fingerprints that share a key are compared in full.
+fingerprints link if few bits differ. To find such pairs, the 64 bits are cut into three segments. The binary
+Golay code has exactly one codeword within three bits of every 23-bit word, and words at most two bits apart always
+share one within four; there are one or six of those. If at most four bits differ in all, then
+
+* one segment is equal and another differs in at most two bits, or
+* one differs in at most two bits and both others in one, so that each of these has an equal half.
+
+So a fingerprint's keys join a codeword near one segment with another whole segment, or with a half of both
+others. Fingerprints that share a key are compared in full.
 """
 
 from __future__ import annotations
@@ -103,19 +107,20 @@ _HIGH, _FIRST, _ERRORS = _near_errors()
 
 
 def search_keys(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(row, key): every pair of codewords near two segments of a fingerprint; the key also says which segments."""
+    """(row, key): the keys under which a fingerprint meets all those with up to four other bits."""
     parts = [((values >> np.uint64(a)) & np.uint64((1 << n) - 1)).astype(np.int64) for a, n in SEGMENTS]
-    found = [_HIGH[p >> 11] ^ (p & 0x7FF) for p in parts]
-    starts, counts = [_FIRST[r] for r in found], [_FIRST[r + 1] - _FIRST[r] for r in found]
-    rows, keys = [], []
-    for number, (a, b) in enumerate(((0, 1), (0, 2), (1, 2))):
-        n = counts[a] * counts[b]
+    rows, keys, kind = [], [], 0
+    for near in range(3):
+        found = _HIGH[parts[near] >> 11] ^ (parts[near] & 0x7FF)
+        n = _FIRST[found + 1] - _FIRST[found]
         row = np.repeat(np.arange(len(values)), n)
-        place = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-        code_a = parts[a][row] ^ _ERRORS[starts[a][row] + place // counts[b][row]]
-        code_b = parts[b][row] ^ _ERRORS[starts[b][row] + place % counts[b][row]]
-        rows.append(row)
-        keys.append(number << 46 | code_a << 23 | code_b)
+        code = parts[near][row] ^ _ERRORS[_FIRST[found][row] + np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)]
+        a, b = (parts[i][row] for i in range(3) if i != near)
+        halves = [x << 11 | y for x in (a >> 11, a & 0x7FF) for y in (b >> 11, b & 0x7FF)]
+        for equal in (a, b, *halves):
+            rows.append(row)
+            keys.append(kind << 45 | code << 22 | equal)
+            kind += 1
     return np.concatenate(rows), np.concatenate(keys)
 
 
@@ -172,7 +177,9 @@ def similar_fingerprints(distinct: DataFrame, most_bits: int = MOST_BITS) -> Dat
                 units, values = units[whole[0] :], values[whole[0] :]
         yield found(units, values)
 
-    keyed = distinct.select("fingerprint").mapInArrow(keys, "key long, fingerprint long")
+    count = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The table is small, yet each of its rows makes a hundred: so it isn't left to a few tasks.
+    keyed = distinct.select("fingerprint").repartition(count, "fingerprint").mapInArrow(keys, "key long, fingerprint long")
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     pieces = F.ceil(F.col("n") / PIECE)
     own = F.pmod(F.xxhash64("fingerprint"), F.col("pieces"))
@@ -182,7 +189,6 @@ def similar_fingerprints(distinct: DataFrame, most_bits: int = MOST_BITS) -> Dat
         .select("key", "fingerprint", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("other"))
         .select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("unit"), "fingerprint")
     )
-    count = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return dealt.repartition(count, "unit").sortWithinPartitions("unit").mapInArrow(links, "a long, b long")
 
 
