@@ -108,7 +108,7 @@ def window_minima(values: np.ndarray, window: int) -> np.ndarray:
     return at[:n]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """The batches cut into runs of rows with about ``most_bytes`` of text; a longer text comes alone."""
     for batch in batches:
         sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))

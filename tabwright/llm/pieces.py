@@ -27,7 +27,7 @@ from tabwright.llm.tables import read_documents
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 #: Marks, by the first bits of their hashes, the strings that pieces end in: a search to the left goes no further without.
 ENDING_BITS = 22
 #: So many pairs of symbols are remembered with whether merging leaves them apart.

@@ -83,8 +83,8 @@ def _lines(docs: DataFrame, id_column: str, text_column: str, source_column: str
             F.array_sort(
                 F.array_distinct(
                     F.transform(
-                        F.filter(F.split(text_column, "\n"), lambda x: x.rlike("\\S")),
-                        lambda x: F.struct(F.char_length(clean(x)).alias("chars"), F.xxhash64(clean(x)).alias("line")),
+                        F.filter(F.transform(F.split(text_column, "\n"), clean), lambda x: x != ""),
+                        lambda x: F.struct(F.char_length(x).alias("chars"), F.xxhash64(x).alias("line")),
                     )
                 )
             )
