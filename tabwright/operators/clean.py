@@ -8,15 +8,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabwright.functions.scalars import strip_whitespace_expr
-from tabwright.operators.profile import column_modes, columns_of_kind
+from tabwright.operators.profile import column_modes, columns_of_kind, is_missing
 from tabwright.operators.quantiles import attach, exact_quantiles
 
 
+def filled(df: DataFrame, column: str, value) -> Column:
+    """The column with ``value`` where it is missing; NaN counts as missing."""
+    return F.when(is_missing(df, column), value).otherwise(F.col(column))
+
+
 def strip_whitespace(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Removes surrounding white space (tabs and line breaks included) from text columns."""
     return df.withColumns({c: strip_whitespace_expr(c) for c in columns})
@@ -47,7 +52,7 @@ def fill_constant(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
 
 
 def fill_from_column(df: DataFrame, column: str, source: str) -> DataFrame:
-    return df.withColumn(column, F.coalesce(F.col(column), F.col(source)))
+    return df.withColumn(column, filled(df, column, F.col(source)))
 
 
 def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
@@ -60,7 +65,7 @@ def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
 def fill_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Missing values take the column's exact median."""
     meds = medians(df, columns)
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(meds[c]).cast(df.schema[c].dataType)) for c in columns if meds[c] is not None})
+    return df.withColumns({c: filled(df, c, F.lit(meds[c]).cast(df.schema[c].dataType)) for c in columns if meds[c] is not None})
 
 
 def mode_values(df: DataFrame, columns: Sequence[str]) -> dict[str, str | None]:
@@ -100,7 +105,7 @@ def fill_group_median(df: DataFrame, column: str, by: Sequence[str]) -> DataFram
     has no value. Group medians are joined back (one row per group), not windowed."""
     meds = exact_quantiles(df, [column], {"_gm": 0.5}, by=list(by)).select(*by, "_gm")
     joined = attach(df, meds, list(by), "left")
-    return joined.withColumn(column, F.coalesce(F.col(column), F.col("_gm"))).drop("_gm").select(*df.columns)
+    return joined.withColumn(column, filled(joined, column, F.col("_gm"))).drop("_gm").select(*df.columns)
 
 
 def outlier_fences(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> dict[str, dict[str, float]]:
@@ -136,5 +141,5 @@ def replace_outliers(df: DataFrame, columns: Sequence[str], k: float = 1.5, sequ
     for c in cols:
         s = stats[c]
         m2 = s.get("second_median", s["median"]) if sequential else s["median"]
-        out[c] = F.when(lowered[c] > F.lit(s["upper"]), F.lit(m2)).otherwise(lowered[c]).cast(df.schema[c].dataType)
+        out[c] = F.when((lowered[c] > F.lit(s["upper"])) & ~is_missing(df, c), F.lit(m2)).otherwise(lowered[c]).cast(df.schema[c].dataType)
     return df.withColumns(out), stats

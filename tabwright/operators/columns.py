@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -60,7 +61,7 @@ def split_explode(df: DataFrame, column: str, sep: str = ",", strip: bool = True
     """One row per element of a separated list. With ``strip`` elements are trimmed and empty
     elements and null lists dropped; without it elements are kept as split and nulls kept."""
     output = output or column
-    parts = F.split(F.col(column), sep)
+    parts = F.split(F.col(column), re.escape(sep))
     if strip:
         elems = F.filter(F.transform(parts, lambda x: strip_whitespace_expr(x)), lambda x: x != "")
         return df.withColumn(output, F.explode(elems))

@@ -115,8 +115,9 @@ def compare_distributions(stages: Mapping[str, DataFrame], columns: Sequence[str
     outside = attach(long, stats.select(*keys, "_lo", "_hi"), keys).groupBy(*keys).agg(
         F.count_if((F.col("value") < F.col("_lo")) | (F.col("value") > F.col("_hi"))).alias("outside")
     )
-    out = attach(stats, outside, keys, "left")
+    every = stats.sparkSession.createDataFrame([(s, c) for s in stages for c in columns], "stage string, _col string")
+    out = attach(attach(every, stats, keys, "left"), outside, keys, "left")
     return out.select(
-        "stage", F.col("_col").alias("column_name"), F.col("n").alias("rows"), "q1", "median", "q3", "min", "max",
+        "stage", F.col("_col").alias("column_name"), F.coalesce("n", F.lit(0)).cast("long").alias("rows"), "q1", "median", "q3", "min", "max",
         F.coalesce("outside", F.lit(0)).cast("long").alias("outside"),
     )

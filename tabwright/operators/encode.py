@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabwright.operators.indexing import frequency_codes_many, value_codes_many
-
-DEFAULT_MAX_CATEGORIES = 1000
+from tabwright.operators.profile import is_missing
 
 
 def attach_codes(df: DataFrame, codes: DataFrame, column: str, output: str) -> DataFrame:
@@ -51,46 +50,35 @@ def label_encode_frequency_many(df: DataFrame, columns: Sequence[str], outputs:
     return out
 
 
-def categories(df: DataFrame, column: str, max_categories: int = DEFAULT_MAX_CATEGORIES) -> list:
-    """Sorted distinct non-null values; refuses a column with more than ``max_categories``."""
-    vals = df.select(column).where(F.col(column).isNotNull()).distinct().limit(max_categories + 1).collect()
-    if len(vals) > max_categories:
-        raise ValueError(f"{column} has more than {max_categories} categories; pass them explicitly")
-    return sorted(r[0] for r in vals)
+def categories(df: DataFrame, column: str) -> list:
+    """Sorted distinct non-null values. They become columns, so the plan has to list them all anyway."""
+    return categories_of(df, [column])[column]
 
 
-def categories_of(df: DataFrame, columns: Sequence[str], max_categories: int = DEFAULT_MAX_CATEGORIES) -> dict[str, list]:
-    """Sorted distinct non-null values of several text columns. One job counts the distinct
-    values per column (map-side combined); only when every count is within the cap does a
-    second job bring those bounded values to the driver."""
+def categories_of(df: DataFrame, columns: Sequence[str]) -> dict[str, list]:
+    """Sorted distinct non-null values of several columns of one type, found in one job."""
     structs = [F.struct(F.lit(c).alias("c"), F.col(c).alias("v")) for c in columns]
-    pairs = df.select(F.inline(F.array(*structs))).where(F.col("v").isNotNull()).distinct().cache()
-    counts = {r["c"]: r["n"] for r in pairs.groupBy("c").agg(F.count("*").alias("n")).collect()}
-    over = [c for c, n in counts.items() if n > max_categories]
-    if over:
-        pairs.unpersist()
-        raise ValueError(f"{over} have more than {max_categories} categories; pass them explicitly")
+    pairs = df.select(F.inline(F.array(*structs))).where(F.col("v").isNotNull()).distinct()
     out: dict[str, list] = {c: [] for c in columns}
     for r in pairs.collect():
         out[r["c"]].append(r["v"])
-    pairs.unpersist()
     return {c: sorted(v) for c, v in out.items()}
 
 
-def one_hot_many(df: DataFrame, columns: Sequence[str], max_categories: int = DEFAULT_MAX_CATEGORIES) -> DataFrame:
+def one_hot_many(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``one_hot`` for several text columns, with all their categories found in one pass."""
-    cats = categories_of(df, columns, max_categories)
+    cats = categories_of(df, columns)
     for c in columns:
         df = one_hot(df, c, cats[c])
     return df
 
 
 def one_hot(
-    df: DataFrame, column: str, cats: Sequence | None = None, max_categories: int = DEFAULT_MAX_CATEGORIES, keep: bool = False
+    df: DataFrame, column: str, cats: Sequence | None = None, keep: bool = False
 ) -> DataFrame:
     """One 0/1 int column ``<column>_<value>`` per category, in sorted order, none omitted; a
     null row is all zeros. The source column is dropped unless ``keep``."""
-    cats = sorted(cats) if cats is not None else categories(df, column, max_categories)
+    cats = sorted(cats) if cats is not None else categories(df, column)
     names = [f"{column}_{v}" for v in cats]
     if len({n.lower() for n in names} | {c.lower() for c in df.columns}) < len(names) + len(df.columns):
         raise ValueError(f"one-hot columns of {column} collide with each other or with existing columns")
@@ -117,22 +105,24 @@ def bools_to_int(df: DataFrame) -> DataFrame:
 
 def standard_scale(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(x - mean) / population std, from one aggregate; a constant column scales to 0."""
-    agg = df.agg(*[F.avg(c).alias(f"_a{i}") for i, c in enumerate(columns)], *[F.stddev_pop(c).alias(f"_s{i}") for i, c in enumerate(columns)]).first()
+    present = [F.when(~is_missing(df, c), F.col(c)) for c in columns]
+    agg = df.agg(*[F.avg(c).alias(f"_a{i}") for i, c in enumerate(present)], *[F.stddev_pop(c).alias(f"_s{i}") for i, c in enumerate(present)]).first()
     out = {}
     for i, c in enumerate(columns):
         mean, std = agg[f"_a{i}"], agg[f"_s{i}"]
         if mean is None:
             continue
         out[c] = F.lit(0.0) if not std else (F.col(c) - F.lit(mean)) / F.lit(std)
-        out[c] = F.when(F.col(c).isNull(), F.lit(None).cast("double")).otherwise(out[c])
+        out[c] = F.when(is_missing(df, c), F.lit(None).cast("double")).otherwise(out[c])
     return df.withColumns(out)
 
 
 def min_max_scale(df: DataFrame, column: str, hi: float = 5.0, output: str | None = None) -> DataFrame:
     """hi * (x - min) / (max - min); null for a constant column."""
-    r = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    present = F.when(~is_missing(df, column), F.col(column))
+    r = df.agg(F.min(present).alias("lo"), F.max(present).alias("hi")).first()
     span = None if r["lo"] is None else r["hi"] - r["lo"]
-    expr = F.lit(None).cast("double") if not span else F.lit(hi) * (F.col(column) - F.lit(r["lo"])) / F.lit(span)
+    expr = F.lit(None).cast("double") if not span else F.lit(hi) * (present - F.lit(r["lo"])) / F.lit(span)
     return df.withColumn(output or column, expr)
 
 

@@ -305,7 +305,8 @@ def iqr_bounds(df: DataFrame, columns: Sequence[str], k: float = 1.5, approximat
         F.count_if(F.col("value") < F.col("lower")).alias("below"),
         F.count_if(F.col("value") > F.col("upper")).alias("above"),
     )
-    return attach(fences, counted, ["column_name"], "left").select(
+    every = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return attach(attach(every, fences, ["column_name"], "left"), counted, ["column_name"], "left").select(
         "column_name", "q1", "q3", "iqr", "lower", "upper",
         F.coalesce("below", F.lit(0)).cast("long").alias("below"), F.coalesce("above", F.lit(0)).cast("long").alias("above"),
     )
@@ -315,10 +316,10 @@ def skewness(df: DataFrame, column: str) -> DataFrame:
     """(n, skewness): bias-corrected sample skewness sqrt(n(n-1))/(n-2) * m3 / m2^1.5; null
     when n < 3 or the values are constant."""
     v = F.when(~is_missing(df, column), F.col(column).cast("double"))
-    agg = df.agg(F.count(v).alias("n"), F.avg(v).alias("_mean"))
+    agg = df.agg(F.count(v).alias("n"), F.avg(v).alias("_mean"), F.min(v).alias("_lo"), F.max(v).alias("_hi"))
     m = agg.first()
     n, mean = m["n"], m["_mean"]
-    if n is None or n < 3:
+    if n < 3 or m["_lo"] == m["_hi"]:  # equal values can differ from their rounded mean
         return df.sparkSession.createDataFrame([(int(n or 0), None)], "n long, skewness double")
     d = v - F.lit(mean)
     mom = df.agg((F.sum(d * d) / n).alias("m2"), (F.sum(d * d * d) / n).alias("m3"))

@@ -8,9 +8,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.operators.clean import replace_outliers
+from tabwright.operators.clean import medians, replace_outliers
 from tabwright.operators.distributions import box_stats, density_curve, histogram
-from tabwright.operators.profile import skewness
+from tabwright.operators.profile import iqr_bounds, skewness
 from tabwright.sources.files import read_table
 
 FARES = "ride_fares"
@@ -31,6 +31,15 @@ def clean_fares(fares: DataFrame, column: str = "fare_amount", k: float = 1.5) -
     return out, report
 
 
+def fare_outlier_report(fares: DataFrame, column: str = "fare_amount", k: float = 1.5) -> DataFrame:
+    """One row with the skewness, quartiles, fences and outlier count that guide the clean-up."""
+    bounds = iqr_bounds(fares, [column], k)
+    middle = F.lit(medians(fares, [column])[column]).cast("double").alias("median")
+    skew = F.lit(skewness(fares, column).first()["skewness"]).cast("double").alias("skewness")
+    outliers = (F.col("below") + F.col("above")).alias("outliers")
+    return bounds.select(skew, "q1", middle, "q3", "iqr", "lower", "upper", outliers)
+
+
 def fare_box_stats(fares: DataFrame, column: str = "fare_amount") -> DataFrame:
     cleaned, _ = clean_fares(fares, column)
     before = box_stats(fares, column).select(F.lit("before").alias("stage"), "*")
@@ -48,6 +57,10 @@ def clean_fares_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_fares(read_fares(spark, base_dir))[0]
 
 
+def fare_outlier_report_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fare_outlier_report(read_fares(spark, base_dir))
+
+
 def fare_skewness_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return skewness(read_fares(spark, base_dir), "fare_amount")
 

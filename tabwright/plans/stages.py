@@ -1,19 +1,27 @@
-"""Stage reuse within a session: a pipeline's stages for one input folder are built once and
-then shared by every question asked of them, as a warehouse table is loaded once and queried
-many times. Pass ``fresh=True`` to rebuild (for example after the input changed)."""
+"""Stage reuse within a session: a pipeline's stages for one table are built once and shared by every
+question asked of them, as a warehouse table is loaded once and queried many times. They are built
+anew, and the old ones released, as soon as a file of the table has changed."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-_BUILT: dict[tuple[str, str, str], Any] = {}
+_BUILT: dict[tuple[str, str, str], tuple[list, dict[str, DataFrame]]] = {}
 
 
-def session_stage(spark: SparkSession, pipeline: str, base_dir: str, build: Callable[[], Any], fresh: bool = False) -> Any:
-    key = (spark.sparkContext.applicationId, pipeline, base_dir.rstrip("/"))
-    if fresh or key not in _BUILT:
-        _BUILT[key] = build()
-    return _BUILT[key]
+def table_version(spark: SparkSession, path: str) -> list:
+    """The name, time and length of every file of a table, from the folder listing alone."""
+    files = spark.read.format("binaryFile").load(path).select("path", "modificationTime", "length")
+    return sorted(tuple(r) for r in files.collect())
+
+
+def session_stage(spark: SparkSession, pipeline: str, path: str, build: Callable[[], dict[str, DataFrame]]) -> dict[str, DataFrame]:
+    key, version = (spark.sparkContext.applicationId, pipeline, path), table_version(spark, path)
+    before, stages = _BUILT.get(key, (None, {}))
+    if before != version:
+        for stage in stages.values():
+            stage.unpersist()
+        _BUILT[key] = version, build()
+    return _BUILT[key][1]

@@ -45,7 +45,7 @@ from tabwright.operators.indexing import value_codes_many
 from tabwright.operators.profile import is_missing
 from tabwright.operators.distributions import compare_distributions
 from tabwright.operators.windows import ranked_top
-from tabwright.plans.loans import read_loans
+from tabwright.plans.loans import LOANS, read_loans
 from tabwright.plans.stages import session_stage
 from tabwright.session import keep_stage
 
@@ -78,6 +78,7 @@ def basic_clean(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     df = replace_values(df, "type", {"joint app": "joint"})
     df = replace_values(df, "home_ownership", {"ANY": "OTHER"})
     df = df.drop("customer_id", "description", "funded_amount", "addr_state", "zip_code")
+    df = df.distinct()  # rows with equal loan ids are copies: each loan counts once in every fit
 
     joint_missing = df.where(is_missing(df, "annual_inc_joint") & F.col("annual_inc").isNotNull())
     joint_log = _log_rows(
@@ -146,6 +147,7 @@ def encode(features: DataFrame) -> tuple[DataFrame, DataFrame]:
         "purpose", F.col("_o"), F.lit("other"),
     )
     df = one_hot_many(collapsed, ONE_HOT_COLUMNS)
+    df = df.withColumns({c: F.lit(0) for c in UNPAID_FLAGS if c not in df.columns})
     df = bools_to_int(df)
     df, log_state = _apply_codes(df, codes, "state")
     log = log_len.unionByName(log_grade).unionByName(log_term).unionByName(log_purpose).unionByName(log_state)
@@ -244,9 +246,23 @@ def loan_outlier_comparison(prep: PreparedLoans, k: float = 1.5) -> DataFrame:
 
 # ---- (spark, base_dir) entry points -------------------------------------------------------
 
-def prepared_stages(spark: SparkSession, base_dir: str, fresh: bool = False) -> PreparedLoans:
-    """The warehouse stages of one folder, built once per session."""
-    return session_stage(spark, "warehouse", base_dir, lambda: prepare_loans(read_loans(spark, base_dir)), fresh)
+def prepared_stages(spark: SparkSession, base_dir: str) -> PreparedLoans:
+    """The warehouse stages of one folder, shared in a session for as long as the loan table stays the same."""
+    build = lambda: dict(vars(prepare_loans(read_loans(spark, base_dir))))
+    return PreparedLoans(**session_stage(spark, "warehouse", f"{base_dir.rstrip('/')}/{LOANS}.parquet", build))
+
+
+def prepare_loans_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean table of the whole job."""
+    return prepared_stages(spark, base_dir).clean
+
+
+def loans_basic_clean_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prepared_stages(spark, base_dir).basic
+
+
+def loan_features_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prepared_stages(spark, base_dir).features
 
 
 def avg_income_by_state_at(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -315,7 +331,7 @@ _WAREHOUSE_STAGES_SQL = f"""WITH r AS (
                     upper(state) AS state, lower(purpose) AS purpose,
                     CASE WHEN lower(type) = 'joint app' THEN 'joint' ELSE lower(type) END AS type,
                     CASE WHEN home_ownership = 'ANY' THEN 'OTHER' ELSE home_ownership END AS home_ownership)
-  FROM loan_applications),
+  FROM (SELECT DISTINCT * FROM loan_applications)),
 rate AS (SELECT quantile_cont(int_rate, 0.5) AS m FROM r WHERE NOT isnan(int_rate)),
 b AS (SELECT r.* EXCLUDE (customer_id, description, funded_amount, addr_state, zip_code) REPLACE (
         CASE WHEN annual_inc_joint IS NULL OR isnan(annual_inc_joint) THEN annual_inc ELSE annual_inc_joint END AS annual_inc_joint,

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,11 +55,7 @@ def read_batches(spark: SparkSession, folder: str, schema: str | None = None) ->
     parts = []
     for batch, path in sorted(chosen.items()):
         reader = spark.read if schema is None else spark.read.schema(schema)
-        try:
-            part = reader.parquet(path)
-        except AnalysisException:
-            continue
-        parts.append(part.withColumn("batch_id", F.lit(batch)))
+        parts.append(reader.parquet(path).withColumn("batch_id", F.lit(batch)))
     if not parts:
         if schema is None:
             raise ValueError(f"no committed batches with rows under {folder}")

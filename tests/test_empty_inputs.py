@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tabwright.operators import profile
-from tabwright.operators.distributions import box_stats, density_curve, histogram
+from tabwright.operators.distributions import box_stats, compare_distributions, density_curve, histogram
 from tabwright.operators.indexing import add_row_index
 from tabwright.operators.quantiles import exact_quantiles
 
@@ -19,7 +19,10 @@ def test_empty_and_all_missing_columns(spark):
     assert d["count"] == 0 and d["mean"] is None and d["p50"] is None
     nulls = spark.createDataFrame([("a", None), ("b", None)], "k string, x double")
     assert profile.describe_numeric(nulls, ["x"]).first()["count"] == 0
-    assert profile.iqr_bounds(nulls, ["x"]).count() == 0
+    for approximate in (False, True):
+        assert tuple(profile.iqr_bounds(nulls, ["x"], approximate=approximate).first()) == ("x", *[None] * 5, 0, 0)
+    compared = compare_distributions({"before": nulls, "after": nulls}, ["x"]).collect()
+    assert {(r["stage"], r["rows"], r["median"], r["outside"]) for r in compared} == {("before", 0, None, 0), ("after", 0, None, 0)}
     cat = profile.describe_categorical(spark.createDataFrame([(None,)], "s string"), ["s"]).first()
     assert (cat["count"], cat["unique"], cat["top"], cat["freq"]) == (0, 0, None, 0)
 

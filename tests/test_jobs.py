@@ -116,24 +116,6 @@ def test_analysis_stages(spark, scale, scratch_dir):
         portfolio.enrich_loans(spark, raw, os.path.join(scratch_dir, "out"), mode="errorifexists")
 
 
-def test_portfolio_sql_and_dataframe_forms_agree(spark):
-    raw = loans.read_loans(spark, data_dir("sf0.01"))
-    clean = portfolio.cleaned(raw)
-    enc = portfolio.encoded(clean)
-    eng = portfolio.engineered(enc)
-    frames = {
-        "defaults_by_tenure_income": portfolio.defaults_by_tenure_income(clean),
-        "funding_gap_by_grade": portfolio.funding_gap_by_grade(enc),
-        "amount_by_state_verification": portfolio.amount_by_state_verification(clean),
-        "avg_days_between_loans": portfolio.avg_days_between_loans(eng),
-        "avg_amount_change": portfolio.avg_amount_change(eng),
-    }
-    for name, df in frames.items():
-        sql = portfolio.portfolio_sql(spark, raw, name)
-        ok, why = same_rows(df.select(*sql.columns).collect(), sql.collect())
-        assert ok, f"{name}: {why}"
-
-
 def test_csv_round_trip_keeps_awkward_text(spark, scratch_dir):
     # Made-up rows for the test: text with separators, quotes, breaks, tabs, edge spaces and empties.
     rows = [

@@ -108,11 +108,10 @@ def test_numbers_tie_by_numeric_order(spark):
     assert profile.column_modes(df, ["p"], numeric_order=["p"]).first()["mode"] == "9"
 
 
-@pytest.mark.parametrize("limit", [10**6, 0])
-def test_row_index_is_dense_and_ordered_on_both_paths(spark, limit):
+def test_row_index_is_dense_and_ordered(spark):
     rows = [(i * 7 % 101, f"v{i}") for i in range(101)]
     df = spark.createDataFrame(rows, "k int, v string").repartition(5)
-    got = add_row_index(df, ["k"], name="i", start=1, single_task_limit=limit, partitions=4).collect()
+    got = add_row_index(df, ["k"], name="i", start=1, partitions=4).collect()
     assert sorted((r["i"], r["k"]) for r in got) == [(i + 1, i) for i in range(101)]
 
 
