@@ -62,7 +62,7 @@ def test_fare_cleaning_laws(spark, scale):
 def test_warehouse_pipeline_laws(spark, scale):
     prep = warehouse.prepare_loans(loans.read_loans(spark, data_dir(scale)))
     clean = prep.clean
-    assert clean.count() == loans.read_loans(spark, data_dir(scale)).count()
+    assert clean.count() == loans.read_loans(spark, data_dir(scale)).select("loan_id").distinct().count()
     stats = clean.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(warehouse.SCALED_COLUMNS)],
                       *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(warehouse.SCALED_COLUMNS)]).first()
     for i in range(len(warehouse.SCALED_COLUMNS)):
@@ -188,7 +188,7 @@ def test_publish_builds_once_and_writes_panels(spark, scratch_dir):
     raw = loans.read_loans(spark, data_dir("sf0.001"))
     out = os.path.join(scratch_dir, "published")
     first = publish.publish_loans(spark, raw, out)
-    assert first["clean"].count() == raw.count()
+    assert first["clean"].count() == raw.select("loan_id").distinct().count()
     assert first["loans_per_state"].count() == loans.loans_per_state(raw).count()
     panel = {r["group_value"]: r["group_total"] for r in first["status_share_by_grade"].collect()}
     assert sum(panel.values()) == raw.count() - first["features"].where(F.col("Letter Grade").isNull()).count()
@@ -199,7 +199,7 @@ def test_publish_builds_once_and_writes_panels(spark, scratch_dir):
     again = materialize_if_absent(
         spark, {k: os.path.join(out, k) for k in ("clean", "lookup", "features")}, must_not_build
     )
-    assert again["clean"].count() == raw.count()
+    assert again["clean"].count() == raw.select("loan_id").distinct().count()
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
