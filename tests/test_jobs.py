@@ -191,7 +191,7 @@ def test_publish_builds_once_and_writes_panels(spark, scratch_dir):
     assert first["clean"].count() == raw.select("loan_id").distinct().count()
     assert first["loans_per_state"].count() == loans.loans_per_state(raw).count()
     panel = {r["group_value"]: r["group_total"] for r in first["status_share_by_grade"].collect()}
-    assert sum(panel.values()) == raw.count() - first["features"].where(F.col("Letter Grade").isNull()).count()
+    assert sum(panel.values()) == raw.select("loan_id").distinct().count() - first["features"].where(F.col("Letter Grade").isNull()).count()
 
     def must_not_build():
         raise AssertionError("a complete output set must not be rebuilt")
