@@ -108,16 +108,23 @@ def window_minima(values: np.ndarray, window: int) -> np.ndarray:
     return at[:n]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
-    """The batches cut into runs of rows with about ``most_bytes`` of text; a longer text comes alone."""
+def row_runs(sizes: pa.Array, most: int) -> Iterator[tuple[int, int]]:
+    """(start, length) of runs of rows whose ``sizes`` add up to ``most`` or less; a larger row comes alone."""
+    sums = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(sums):
+        done = sums[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(sums, done + most, side="right")))
+        yield start, end - start
+        start = end
+
+
+def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 500_000) -> Iterator[pa.RecordBatch]:
+    """The batches cut into runs of rows with up to ``most_bytes`` of text, as work on them takes about a hundred times
+    their size in memory; a longer text comes alone."""
     for batch in batches:
-        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
-        start = 0
-        while start < batch.num_rows:
-            done = sizes[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(sizes, done + most_bytes, side="right")))
-            yield batch.slice(start, end - start)
-            start = end
+        for start, length in row_runs(pc.binary_length(batch.column(column)), most_bytes):
+            yield batch.slice(start, length)
 
 
 def join_words(words: Words, keep: np.ndarray) -> pa.Array:
