@@ -22,12 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from tabwright.llm.hashing import byte_codes, mix, slices, span_hashes, text_bytes
+from tabwright.llm.hashing import byte_codes, mix, row_runs, slices, span_hashes, text_bytes
 from tabwright.llm.tables import read_documents
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 CACHED_WORDS = 500_000
+#: So many ids are decoded at a time.
+DECODED_IDS = 200_000
 #: Marks, by the first bits of their hashes, the strings that pieces end in: a search to the left goes no further without.
 ENDING_BITS = 22
 #: So many pairs of symbols are remembered with whether merging leaves them apart.
@@ -229,7 +231,7 @@ def _learn(m: PieceModel, keys: list[int], words: list[str]) -> None:
         by_length.setdefault(len(w), []).append(i)
     ids, lengths = [], []
     for n, same in by_length.items():
-        piece = max(1, 2_000_000 // (n + 1))
+        piece = max(1, 500_000 // (n + 1))
         for i in range(0, len(same), piece):
             part = same[i : i + piece]
             word, symbol = _search(m, [words[j] for j in part])
@@ -320,7 +322,8 @@ def decode(ids: str | Column, model: Broadcast) -> Column:
 
     @F.arrow_udf("string")
     def run(lists: pa.Array) -> pa.Array:
-        return decode_ids(model.value, lists)
+        parts = [decode_ids(model.value, lists.slice(*r)) for r in row_runs(pc.list_value_length(lists), DECODED_IDS)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return run(ids)
 
