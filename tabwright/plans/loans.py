@@ -139,10 +139,11 @@ def columns_identical(loans: DataFrame) -> DataFrame:
 
 
 def missing_when(loans: DataFrame) -> DataFrame:
-    """Missing profile of every column within each normalised loan type."""
-    u = unique_loans(loans)
-    cols = list(u.columns)
-    return profile.missing_when(u.withColumn("type", normalized_type("type")), "type", cols)
+    """Missing profile of every column within each normalised loan type. Copies of a loan are removed after each value
+    has become a flag, so no long text is shuffled."""
+    flags = [F.when(~profile.is_missing(loans, c), True).alias(c) for c in loans.columns if c not in (KEY, "type")]
+    u = loans.select(KEY, normalized_type("type").alias("type"), *flags).distinct()
+    return profile.missing_when(u, "type", loans.columns)
 
 
 def describe_numeric(loans: DataFrame) -> DataFrame:
