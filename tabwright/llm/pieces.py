@@ -28,6 +28,8 @@ from tabwright.llm.tables import read_documents
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 CACHED_WORDS = 500_000
+#: Texts of so many bytes are encoded at a time: the more words of one length advance together, the less each costs.
+ENCODED_BYTES = 4_000_000
 #: So many ids are decoded at a time.
 DECODED_IDS = 200_000
 #: Marks, by the first bits of their hashes, the strings that pieces end in: a search to the left goes no further without.
@@ -310,7 +312,8 @@ def encode(text: str | Column, model: Broadcast) -> Column:
 
     @F.arrow_udf("array<int>")
     def run(texts: pa.Array) -> pa.Array:
-        parts = [encode_texts(model.value, b.column("text")) for b in slices([pa.record_batch([texts], ["text"])], "text")]
+        batch = pa.record_batch([texts], ["text"])
+        parts = [encode_texts(model.value, b.column("text")) for b in slices([batch], "text", ENCODED_BYTES)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return run(text)
