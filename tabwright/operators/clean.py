@@ -100,11 +100,17 @@ def fill_by_type(df: DataFrame) -> DataFrame:
     return filled.withColumns(out)
 
 
+def with_group_median(df: DataFrame, column: str, by: Sequence[str], name: str) -> DataFrame:
+    """Every row beside the exact median of its group, null when the group has no value. Group
+    medians are joined back (one row per group), not windowed."""
+    meds = exact_quantiles(df, [column], {name: 0.5}, by=list(by)).select(*by, name)
+    return attach(df, meds, list(by), "left")
+
+
 def fill_group_median(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """Missing values take the exact median of their group; they stay missing when the group
-    has no value. Group medians are joined back (one row per group), not windowed."""
-    meds = exact_quantiles(df, [column], {"_gm": 0.5}, by=list(by)).select(*by, "_gm")
-    joined = attach(df, meds, list(by), "left")
+    has no value."""
+    joined = with_group_median(df, column, by, "_gm")
     return joined.withColumn(column, filled(joined, column, F.col("_gm"))).drop("_gm").select(*df.columns)
 
 

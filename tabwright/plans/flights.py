@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabwright.operators.encode import label_encode_sorted, one_hot
 from tabwright.sources.files import read_table
@@ -60,3 +61,20 @@ FLIGHT_DESCRIBE_CATEGORICAL_SQL = "\nUNION ALL\n".join(
     f"FROM departures"
     for c in FLIGHT_TEXT_COLUMNS
 )
+
+
+def carrier_delay_by_month(flights: DataFrame) -> DataFrame:
+    """Flights, arrivals and mean arrival delay of each carrier in each month, for a delay heat
+    map. Cancelled and diverted flights have no arrival delay."""
+    return flights.groupBy("month", "carrier").agg(
+        F.count("*").alias("flights"), F.count("arr_delay").alias("arrived"), F.avg("arr_delay").alias("mean_arr_delay")
+    )
+
+
+def carrier_delay_by_month_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    return carrier_delay_by_month(read_table(spark, base_dir, FLIGHTS))
+
+
+CARRIER_DELAY_BY_MONTH_SQL = """
+SELECT month, carrier, count(*) AS flights, count(arr_delay) AS arrived, avg(arr_delay) AS mean_arr_delay
+FROM departures GROUP BY month, carrier"""

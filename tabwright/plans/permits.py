@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.operators.clean import fill_group_median
+from tabwright.operators.clean import fill_group_median, with_group_median
 from tabwright.operators.columns import drop_missing_rows, set_key
 from tabwright.operators.indexing import add_row_index
 from tabwright.operators.profile import missing_diff
@@ -171,3 +171,20 @@ PERMIT_VALUE_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS count FROM building_permits WHERE {c} IS NOT NULL GROUP BY {c}"
     for c in PERMIT_CATEGORY_COLUMNS
 )
+
+
+def permit_type_cost_median(permits: DataFrame) -> DataFrame:
+    """Each permit with a zip code beside the median cost of its type: the value that fills a
+    missing cost, and the yardstick for an unusual one."""
+    kept = drop_missing_rows(permits, ["zipcode"]).select("record_id", "permit_type_definition", "estimated_cost")
+    return with_group_median(kept, "estimated_cost", ["permit_type_definition"], "type_median_cost")
+
+
+def permit_type_cost_median_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    return permit_type_cost_median(read_permits(spark, base_dir))
+
+
+PERMIT_TYPE_COST_MEDIAN_SQL = """
+WITH k AS (SELECT record_id, permit_type_definition, estimated_cost FROM building_permits WHERE zipcode IS NOT NULL),
+m AS (SELECT permit_type_definition AS t, quantile_cont(estimated_cost, 0.5) AS type_median_cost FROM k GROUP BY 1)
+SELECT k.*, type_median_cost FROM k LEFT JOIN m ON permit_type_definition IS NOT DISTINCT FROM t"""

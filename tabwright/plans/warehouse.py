@@ -409,3 +409,29 @@ def salary_can_cover_share(prep: PreparedLoans) -> DataFrame:
 
 def salary_can_cover_share_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return salary_can_cover_share(prepared_stages(spark, base_dir))
+
+
+def unpaid_share_by_vintage(raw: DataFrame) -> DataFrame:
+    """Percent of loans gone bad per issue year and letter grade. Reads four columns only; copies
+    of a loan count once."""
+    loans = strip_whitespace(raw.select("loan_id", "issue_date", "grade", "loan_status"), ["loan_status"]).distinct()
+    unpaid = F.col("loan_status").isin([c.removeprefix("loan_status_") for c in UNPAID_FLAGS])
+    year = F.year(F.try_to_date("issue_date", "d MMMM yyyy"))
+    counts = loans.groupBy(year.alias("issue_year"), bin_right_closed("grade").alias("letter_grade")).agg(
+        F.count("*").alias("loans"), F.count_if(unpaid).alias("unpaid_loans")
+    )
+    return counts.withColumn("unpaid_percent", 100 * F.col("unpaid_loans") / F.col("loans"))
+
+
+def unpaid_share_by_vintage_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    return unpaid_share_by_vintage(read_loans(spark, base_dir))
+
+
+UNPAID_SHARE_BY_VINTAGE_SQL = f"""
+WITH l AS (SELECT DISTINCT loan_id, issue_date, grade, regexp_replace(loan_status, {_WS}, '', 'g') AS status FROM loan_applications)
+SELECT year(try_strptime(issue_date, '%d %B %Y')) AS issue_year,
+       CASE WHEN grade BETWEEN 1 AND 35 THEN chr(64 + CAST(ceil(grade / 5.0) AS INTEGER)) END AS letter_grade,
+       count(*) AS loans,
+       count(*) FILTER (WHERE status IN ('Charged Off', 'Late (16-30 days)', 'Late (31-120 days)', 'Default')) AS unpaid_loans,
+       100.0 * unpaid_loans / loans AS unpaid_percent
+FROM l GROUP BY 1, 2"""
