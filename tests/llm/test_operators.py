@@ -75,11 +75,14 @@ def test_repeated_lines_go(docs, corpus, empty):
         lines = (text or "").split("\n")
         full = [k for k, x in enumerate(lines) if x.strip()]
         gone = set()
-        for a in range(len(full) - 2):
-            run = tuple(lines[k].strip(" ") for k in full[a : a + 3])
-            if run in seen:
-                gone |= set(full[a : a + 3])
-            seen.add(run)
+        for a, b in ((a, b) for a in range(len(full)) for b in range(a + 1, min(a + 3, len(full)) + 1)):
+            run = tuple(lines[k].strip(" ") for k in full[a:b])
+            short = len(run) < 3 and sum(map(len, run)) < 100
+            if short and len(run) < len(full):
+                continue
+            if (short, run) in seen:
+                gone |= set(full[a:b])
+            seen.add((short, run))
         want[i] = None if text is None else "\n".join(x for k, x in enumerate(lines) if k not in gone)
     found = line_dedup.drop_repeated_lines(docs)
     assert found.columns == docs.columns
@@ -88,6 +91,14 @@ def test_repeated_lines_go(docs, corpus, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_long_lines_and_short_documents_are_runs(spark):
+    long, other = "a b c d e f " * 9, "g h i j k l " * 9
+    texts = [f"menu\n{long}\nend", f"menu\nnew\n{long}", "menu\nhello", "menu\nhello", "menu", f"{other}\nby me", f"x\n{other}\nby me\ny"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(table).collect()}
+    assert found == dict(enumerate(texts)) | {1: "menu\nnew", 3: "", 6: "x\ny"}
+
+
 def test_repeated_passages_go(docs, corpus, empty):
     seen, want = set(), {}
     for i, text, *_ in corpus:
