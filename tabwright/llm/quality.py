@@ -1,8 +1,9 @@
 """Quality rules: per-document measures, and boilerplate lines found across a source's documents.
 
 A line is boilerplate if many different documents of one source carry it. Copies of one document
-share most of their lines too, and those are no boilerplate: so each line also counts the distinct
-companions it has, a companion being the longest other line of its document. Copies share theirs.
+share most of their lines too, and those are no boilerplate. So documents are told apart by what is left of them
+without all frequent lines: each line counts the distinct companions it has, a companion being the longest line left.
+Documents with next to nothing left differ as little as copies do, and don't count.
 """
 
 from __future__ import annotations
@@ -11,11 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.llm.tables import attach, read_documents, text_hash
+from tabwright.session import checkpoint_root
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 LINE_LIMIT = 100
 LEAST_LEFT = 0.5
+LEAST_OWN = 0.1
 
 
 def _without(text: Column, characters: str) -> Column:
@@ -72,28 +75,32 @@ def measures(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     )
 
 
+def _chars(lines: str) -> Column:
+    return F.aggregate(lines, F.lit(0), lambda total, x: total + x["chars"])
+
+
 def _lines(docs: DataFrame, id_column: str, text_column: str, source_column: str) -> DataFrame:
-    """A row for each distinct non-blank line of a document, lower-cased and with single spaces."""
+    """A row for each distinct non-blank line of a document, lower-cased and with single spaces;
+    ``all_chars`` has the characters of all these lines together."""
     clean = lambda x: F.trim(F.regexp_replace(F.lower(x), "\\s+", " "))
     listed = docs.select(
         F.col(id_column).alias("doc"),
         text_hash(text_column).alias("text_key"),
         F.col(source_column).alias("source"),
-        F.reverse(
-            F.array_sort(
-                F.array_distinct(
-                    F.transform(
-                        F.filter(F.transform(F.split(text_column, "\n"), clean), lambda x: x != ""),
-                        lambda x: F.struct(F.char_length(x).alias("chars"), F.xxhash64(x).alias("line")),
-                    )
-                )
+        F.array_distinct(
+            F.transform(
+                F.filter(F.transform(F.split(text_column, "\n"), clean), lambda x: x != ""),
+                lambda x: F.struct(F.char_length(x).alias("chars"), F.xxhash64(x).alias("line")),
             )
         ).alias("lines"),
     )
-    other = F.when(F.col("at") == 0, F.get("lines", F.lit(1))["line"]).otherwise(F.get("lines", F.lit(0))["line"])
-    return listed.select("doc", "text_key", "source", "lines", F.posexplode("lines").alias("at", "entry")).select(
-        "doc", "text_key", "source", "entry.line", "entry.chars", F.coalesce(other, F.lit(0)).alias("companion")
-    )
+    return listed.select("doc", "text_key", "source", _chars("lines").alias("all_chars"), F.inline("lines"))
+
+
+def _named(lines: DataFrame) -> tuple[DataFrame, Column]:
+    """(source, line) under other names, and the condition that joins them to the lines of documents."""
+    named = lines.select(F.col("source").alias("common_source"), F.col("line").alias("common_line"))
+    return named, F.col("source").eqNullSafe(F.col("common_source")) & (F.col("line") == F.col("common_line"))
 
 
 def boilerplate_lines(
@@ -101,26 +108,37 @@ def boilerplate_lines(
 ) -> DataFrame:
     """(doc, text_key, boilerplate, left): hashes of each document's boilerplate lines, and the share of
     its distinct lines' characters that stays without them. Documents with none are absent."""
+    checkpoint_root(docs.sparkSession)
     lines = _lines(docs, id_column, text_column, source_column)
-    per_companion = lines.groupBy("source", "line", "companion").agg(F.count("*").alias("n"))
-    common = (
-        per_companion.groupBy("source", "line")
-        .agg(F.sum("n").alias("documents"), F.count("*").alias("companions"))
-        .where((F.col("companions") > line_limit) & (2 * F.col("companions") > F.col("documents")))
-        .select(F.col("source").alias("common_source"), F.col("line").alias("common_line"))
-    )
-    same = F.col("source").eqNullSafe(F.col("common_source")) & (F.col("line") == F.col("common_line"))
-    per_document = (
-        lines.join(common, same, "left")
-        .groupBy("doc", "text_key")
+    frequent, same = _named(lines.groupBy("source", "line").agg(F.count("*").alias("n")).where(F.col("n") > line_limit))
+    is_frequent = F.col("common_line").isNotNull()
+    carriers = (
+        lines.join(frequent, same, "left")
+        .groupBy("source", "doc", "text_key", "all_chars")
         .agg(
-            F.collect_set("common_line").alias("boilerplate"),
-            F.sum(F.when(F.col("common_line").isNull(), F.col("chars")).otherwise(0)).alias("chars_left"),
-            F.sum("chars").alias("chars"),
+            F.collect_set(F.when(is_frequent, F.struct("line", "chars"))).alias("frequent"),
+            F.max(F.when(~is_frequent, F.struct("chars", "line"))).alias("longest"),
         )
+        .where(F.size("frequent") > 0)
+        .checkpoint()
     )
-    return per_document.where(F.size("boilerplate") > 0).select(
-        "doc", "text_key", "boilerplate", (F.col("chars_left") / F.col("chars")).alias("left")
+    own = F.col("all_chars") - _chars("frequent")
+    companions = (
+        carriers.withColumn("companion", F.when(own >= LEAST_OWN * F.col("all_chars"), F.col("longest.line")))
+        .select("source", "companion", F.inline("frequent"))
+        .groupBy("source", "line", "companion")
+        .agg(F.count("*").alias("n"))
+        .groupBy("source", "line")
+        .agg(F.sum("n").alias("documents"), F.count("companion").alias("companions"))
+        .where((F.col("companions") > line_limit) & (2 * F.col("companions") > F.col("documents")))
+    )
+    common, same = _named(companions)
+    return (
+        carriers.select("source", "doc", "text_key", "all_chars", F.inline("frequent"))
+        .join(common, same)
+        .groupBy("doc", "text_key", "all_chars")
+        .agg(F.collect_set(F.struct("line", "chars")).alias("gone"))
+        .select("doc", "text_key", F.col("gone.line").alias("boilerplate"), (1 - _chars("gone") / F.col("all_chars")).alias("left"))
     )
 
 

@@ -176,6 +176,17 @@ def test_boilerplate_goes_but_copies_stay(spark):
     assert all("terms" not in kept.get(i, "") for i in range(12))
 
 
+def test_templates_of_several_lines_are_boilerplate(spark):
+    rng = random.Random(6)
+    template = "\n".join(sentence(rng, 40) for _ in range(3))
+    pages = [(i, f"{template}\n{sentence(rng, 30)}", "a") for i in range(12)]
+    full = [(i, f"{template}\n" + "\n".join(sentence(rng, 35) for _ in range(6)), "a") for i in range(12, 20)]
+    table = spark.createDataFrame(pages + full, "doc_id long, text string, source string")
+    rows = {r["doc"]: r for r in quality.judge_documents(table, line_limit=5).collect()}
+    assert all(len(r["boilerplate"]) == 3 for r in rows.values())
+    assert {i for i, r in rows.items() if r["kept"]} == set(range(12, 20))
+
+
 def brute_groups(prints: dict[int, int], most: int) -> dict[int, int]:
     group = {i: i for i in prints}
     changed = True
