@@ -3,7 +3,8 @@
 A line is boilerplate if many different documents of one source carry it. Copies of one document
 share most of their lines too, and those are no boilerplate. So documents are told apart by what is left of them
 without all frequent lines: each line counts the distinct companions it has, a companion being the longest line left.
-Documents with next to nothing left differ as little as copies do, and don't count.
+Companions that begin or end alike count once, since an edited copy changes a line in one place. Documents with next
+to nothing left differ as little as copies do, and don't count.
 """
 
 from __future__ import annotations
@@ -81,8 +82,10 @@ def _chars(lines: str) -> Column:
 
 def _lines(docs: DataFrame, id_column: str, text_column: str, source_column: str) -> DataFrame:
     """A row for each distinct non-blank line of a document, lower-cased and with single spaces;
-    ``all_chars`` has the characters of all these lines together."""
+    ``all_chars`` has the characters of all these lines together, ``head`` and ``tail`` stand for the line's two ends."""
     clean = lambda x: F.trim(F.regexp_replace(F.lower(x), "\\s+", " "))
+    # A power of two of up to half the line: an edit in one place leaves one end as it was, also if it changes the length.
+    end = lambda x: F.pow(F.lit(2.0), F.floor(F.log2(F.char_length(x) / 2))).cast("int")
     listed = docs.select(
         F.col(id_column).alias("doc"),
         text_hash(text_column).alias("text_key"),
@@ -90,7 +93,12 @@ def _lines(docs: DataFrame, id_column: str, text_column: str, source_column: str
         F.array_distinct(
             F.transform(
                 F.filter(F.transform(F.split(text_column, "\n"), clean), lambda x: x != ""),
-                lambda x: F.struct(F.char_length(x).alias("chars"), F.xxhash64(x).alias("line")),
+                lambda x: F.struct(
+                    F.char_length(x).alias("chars"),
+                    F.xxhash64(x).alias("line"),
+                    F.xxhash64(F.left(x, end(x))).alias("head"),
+                    F.xxhash64(F.right(x, end(x))).alias("tail"),
+                ),
             )
         ).alias("lines"),
     )
@@ -110,29 +118,31 @@ def boilerplate_lines(
     its distinct lines' characters that stays without them. Documents with none are absent."""
     checkpoint_root(docs.sparkSession)
     lines = _lines(docs, id_column, text_column, source_column)
-    frequent, same = _named(lines.groupBy("source", "line").agg(F.count("*").alias("n")).where(F.col("n") > line_limit))
+    texts = lines.groupBy("source", "line").agg(F.countDistinct("text_key").alias("texts"))
+    frequent, same = _named(texts.where(F.col("texts") > line_limit))
     is_frequent = F.col("common_line").isNotNull()
     carriers = (
         lines.join(frequent, same, "left")
         .groupBy("source", "doc", "text_key", "all_chars")
         .agg(
             F.collect_set(F.when(is_frequent, F.struct("line", "chars"))).alias("frequent"),
-            F.max(F.when(~is_frequent, F.struct("chars", "line"))).alias("longest"),
+            F.max(F.when(~is_frequent, F.struct("chars", "line", "head", "tail"))).alias("longest"),
         )
         .where(F.size("frequent") > 0)
         .checkpoint()
     )
     own = F.col("all_chars") - _chars("frequent")
-    companions = (
-        carriers.withColumn("companion", F.when(own >= LEAST_OWN * F.col("all_chars"), F.col("longest.line")))
-        .select("source", "companion", F.inline("frequent"))
-        .groupBy("source", "line", "companion")
-        .agg(F.count("*").alias("n"))
+    documents = (
+        carriers.where(own >= LEAST_OWN * F.col("all_chars"))
+        .select("source", "longest.head", "longest.tail", F.inline("frequent"))
+        .groupBy("source", "line", "head")
+        .agg(F.min("tail").alias("tail"))
+        .select("source", "line", "tail")
+        .distinct()
         .groupBy("source", "line")
-        .agg(F.sum("n").alias("documents"), F.count("companion").alias("companions"))
-        .where((F.col("companions") > line_limit) & (2 * F.col("companions") > F.col("documents")))
+        .agg(F.count("*").alias("documents"))
     )
-    common, same = _named(companions)
+    common, same = _named(documents.where(F.col("documents") > line_limit))
     return (
         carriers.select("source", "doc", "text_key", "all_chars", F.inline("frequent"))
         .join(common, same)

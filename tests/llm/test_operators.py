@@ -187,6 +187,22 @@ def test_templates_of_several_lines_are_boilerplate(spark):
     assert {i for i, r in rows.items() if r["kept"]} == set(range(12, 20))
 
 
+def test_groups_of_copies_count_once(spark):
+    rng = random.Random(7)
+    line = sentence(rng, 20)
+    pages = [f"{line}\n{sentence(rng, 60)}" for _ in range(10)]
+    copied = [sentence(rng, 30) for _ in range(3)]
+    edited = []
+    for i in range(40):
+        changed = [x.split() for x in copied]
+        changed[i % 3][rng.randrange(30)] = f"edit{i}"
+        edited.append("\n".join(" ".join(x) for x in changed))
+    rows = [(i, t, "a") for i, t in enumerate(pages + pages[:1] * 50)] + [(100 + i, t, "b") for i, t in enumerate(edited)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r["doc"]: r["boilerplate"] for r in quality.judge_documents(table, line_limit=8).collect()}
+    assert all(len(found[i]) == 1 for i in range(60)) and not any(found[100 + i] for i in range(40))
+
+
 def brute_groups(prints: dict[int, int], most: int) -> dict[int, int]:
     group = {i: i for i in prints}
     changed = True
