@@ -1,6 +1,7 @@
 """Quality rules: per-document measures, and boilerplate lines found across a source's documents.
 
-A line is boilerplate if many different documents of one source carry it. Copies of one document
+A line is boilerplate if many different documents of one source carry it: a share of the source, so that the rule
+acts alike on small and large ones, but never just a few. Copies of one document
 share most of their lines too, and those are no boilerplate. So documents are told apart by what is left of them
 without all frequent lines: each line counts the distinct companions it has, a companion being the longest line left.
 Companions that begin or end alike count once, since an edited copy changes a line in one place. Documents with next
@@ -17,7 +18,8 @@ from tabwright.session import checkpoint_root
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
-LINE_LIMIT = 100
+LINE_LIMIT = 10
+LINE_SHARE = 0.01
 LEAST_LEFT = 0.5
 LEAST_OWN = 0.1
 
@@ -112,14 +114,25 @@ def _named(lines: DataFrame) -> tuple[DataFrame, Column]:
 
 
 def boilerplate_lines(
-    docs: DataFrame, id_column: str, text_column: str, source_column: str, line_limit: int = LINE_LIMIT
+    docs: DataFrame,
+    id_column: str,
+    text_column: str,
+    source_column: str,
+    line_limit: int = LINE_LIMIT,
+    line_share: float = LINE_SHARE,
 ) -> DataFrame:
     """(doc, text_key, boilerplate, left): hashes of each document's boilerplate lines, and the share of
     its distinct lines' characters that stays without them. Documents with none are absent."""
     checkpoint_root(docs.sparkSession)
     lines = _lines(docs, id_column, text_column, source_column)
-    texts = lines.groupBy("source", "line").agg(F.countDistinct("text_key").alias("texts"))
-    frequent, same = _named(texts.where(F.col("texts") > line_limit))
+    n_texts = F.countDistinct(text_hash(text_column))
+    limits = docs.groupBy(F.col(source_column).alias("limit_source")).agg(
+        F.greatest(F.lit(float(line_limit)), line_share * n_texts).alias("limit")
+    )
+    over_limit = lambda counted: counted.where(F.col("n") > line_limit).join(
+        limits, F.col("source").eqNullSafe(F.col("limit_source")) & (F.col("n") > F.col("limit"))
+    )
+    frequent, same = _named(over_limit(lines.groupBy("source", "line").agg(F.countDistinct("text_key").alias("n"))))
     is_frequent = F.col("common_line").isNotNull()
     carriers = (
         lines.join(frequent, same, "left")
@@ -140,9 +153,9 @@ def boilerplate_lines(
         .select("source", "line", "tail")
         .distinct()
         .groupBy("source", "line")
-        .agg(F.count("*").alias("documents"))
+        .agg(F.count("*").alias("n"))
     )
-    common, same = _named(documents.where(F.col("documents") > line_limit))
+    common, same = _named(over_limit(documents))
     return (
         carriers.select("source", "doc", "text_key", "all_chars", F.inline("frequent"))
         .join(common, same)
@@ -158,16 +171,17 @@ def judge_documents(
     text_column: str = "text",
     source_column: str = "source",
     line_limit: int = LINE_LIMIT,
+    line_share: float = LINE_SHARE,
     least_left: float = LEAST_LEFT,
 ) -> DataFrame:
     """One verdict for each distinct (id, text): its measures, ``base_failed``, ``boilerplate`` (null if none) and ``kept``.
 
     A document fails the base rules with under 50 words or with over half of its words in repeated
     three-word windows, which null and empty texts do. It is depleted, and not kept either, if less than
-    ``least_left`` of its lines' characters is left once lines are removed that more than ``line_limit``
-    different documents of its source carry. Documents without a source form one source.
+    ``least_left`` of its lines' characters is left once lines are removed that more than ``line_share``
+    of its source's distinct texts, and more than ``line_limit`` of them, carry. Documents without a source form one source.
     """
-    found = boilerplate_lines(docs, id_column, text_column, source_column, line_limit)
+    found = boilerplate_lines(docs, id_column, text_column, source_column, line_limit, line_share)
     own = measures(docs, id_column, text_column).dropDuplicates(["doc", "text_key"])
     named = found.select(F.col("doc").alias("d"), F.col("text_key").alias("k"), "boilerplate", "left")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))

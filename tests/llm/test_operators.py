@@ -203,6 +203,16 @@ def test_groups_of_copies_count_once(spark):
     assert all(len(found[i]) == 1 for i in range(60)) and not any(found[100 + i] for i in range(40))
 
 
+def test_boilerplate_is_a_share_of_the_source(spark):
+    rng = random.Random(8)
+    menu, rare = sentence(rng, 10), sentence(rng, 12)
+    small = [(i, f"{menu}\n{sentence(rng, 60)}", "small") for i in range(20)]
+    large = [(i, f"{rare if i < 120 else menu}\n{sentence(rng, 60)}", "large") for i in range(100, 1300)]
+    table = spark.createDataFrame(small + large, "doc_id long, text string, source string")
+    found = {r["doc"]: r["boilerplate"] for r in quality.judge_documents(table, line_share=0.05).collect()}
+    assert {i for i, lines in found.items() if lines} == {*range(20), *range(120, 1300)}
+
+
 def brute_groups(prints: dict[int, int], most: int) -> dict[int, int]:
     group = {i: i for i in prints}
     changed = True
