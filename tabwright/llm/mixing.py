@@ -4,8 +4,9 @@ Among all document rates that meet every source's target, entropy balancing take
 to keeping each document once. Its solution is an exponential tilt: a document of ``x`` mean sizes
 gets the rate exp(tilt * x), up to the limit of copies. The tilts solve a convex dual problem by
 Newton steps, each one aggregate over the (source, size) counts. Rates become whole copies by
-comparing their fractions with a fixed random number per document; a shift of that comparison per source,
-found by narrowing bins, and a few single documents bring the taken tokens to the target.
+comparing their fractions with a fixed random number per document. Very long documents are decided first, one by one;
+then a shift of that comparison per source, found by narrowing bins, and a few single documents bring the taken tokens
+to the target.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ PRECISION = 1e-5
 BINS = 1024
 BIN_ROUNDS = 3
 FILL_ROUNDS = 4
+LONG_SHARE = 0.01
 
 
 def n_words(text: str):
@@ -77,6 +79,34 @@ def solve_tilts(sizes: DataFrame, targets: Mapping[str | None, float], most_copi
     return {s: round(t, 9) for s, t in tilts.items()}
 
 
+def _decide_long(scored: DataFrame, tokens: Mapping[str | None, int], missing: Mapping[str | None, float]) -> tuple[DataFrame, dict]:
+    """(of, long_doc, long_size, decided) for documents with over ``LONG_SHARE`` of their source's tokens, and the tokens
+    still missing then. ``decided`` is a score below every shift for an extra copy, and one above all for none.
+
+    From the longest on, a document that fits gets its extra copy if its own score says so, or if the
+    shorter ones can't bring all that is missing. There are at most 1 / ``LONG_SHARE`` of them in a source.
+    """
+    spark, left = scored.sparkSession, dict(missing)
+    least = _table(spark, {s: (LONG_SHARE * tokens[s],) for s in missing}, "least double")
+    sized = scored.join(least, F.col("source").eqNullSafe(F.col("of")))
+    short = sized.where("size <= least").groupBy("source").agg(F.sum("size").alias("tokens")).collect()
+    others = {r["source"]: r["tokens"] for r in short}
+    rows = sized.where("size > least").groupBy("source", "doc", "size", "score").agg(F.sum("size").alias("tokens")).collect()
+    for r in rows:
+        others[r["source"]] = others.get(r["source"], 0) + r["tokens"]
+    decided = []
+    for r in sorted(rows, key=lambda r: (-r["tokens"], r["score"])):
+        s = r["source"]
+        others[s] -= r["tokens"]
+        taken = r["tokens"] <= left[s] and (r["score"] < 0 or left[s] > others[s])
+        left[s] -= r["tokens"] if taken else 0
+        decided.append((s, r["doc"], r["size"], -2.0 if taken else 2.0))
+    schema = scored.select(
+        F.col("source").alias("of"), F.col("doc").alias("long_doc"), F.col("size").alias("long_size"), F.col("score").alias("decided")
+    ).schema
+    return F.broadcast(spark.createDataFrame(decided, schema)), left
+
+
 def _shifts(rated: DataFrame, missing: Mapping[str | None, float]) -> tuple[dict, dict]:
     """For each source, the score below which documents get an extra copy, and the tokens still missing then.
 
@@ -178,6 +208,11 @@ def mix(
     )
     sure = rated.groupBy("source").agg(F.sum(F.col("size") * F.col("sure")).alias("tokens")).collect()
     missing = {r["source"]: goals[r["source"]] - r["tokens"] for r in sure if r["source"] in inner}
+    long, missing = _decide_long(rated.where("score is not null"), {s: r["tokens"] for s, r in whole.items()}, missing)
+    same = F.col("source").eqNullSafe(F.col("of")) & F.col("doc").eqNullSafe(F.col("long_doc")) & (F.col("size") == F.col("long_size"))
+    rated = rated.join(long, same, "left").select(
+        "doc", "source", "size", "sure", F.coalesce("decided", "score").alias("score")
+    )
     scored = rated.where("score is not null")
     shifts, missing = _shifts(scored, missing)
     extra = (F.col("score") < F.col("shift")) | F.col("filler").isNotNull()

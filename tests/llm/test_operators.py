@@ -131,6 +131,16 @@ def test_mixture_meets_targets(docs, corpus, empty):
     assert set(mixing.repeat_documents(docs).columns) == set(docs.columns)
 
 
+def test_mixture_with_a_very_long_document_meets_targets(spark):
+    texts = [(s, "a b c d e " * (200 if i == 0 else 2)) for s in range(12) for i in range(301)]
+    table = spark.createDataFrame([(i, t, f"s{s}") for i, (s, t) in enumerate(texts)], "doc_id long, text string, source string")
+    targets = {f"s{s}": 4000 * (0.9 if s % 2 else 1.1) for s in range(12)}
+    taken = Counter()
+    for r in mixing.mix(table, targets).collect():
+        taken[r["source"]] += r["size"] * r["copies"]
+    assert all(abs(taken[s] - target) <= 10 for s, target in targets.items())
+
+
 def test_targets_share_the_excess():
     targets = mixing.weighted_targets({"a": 10, "b": 100, None: 100}, (5, 2, 1), 1.5, 2)
     assert targets["a"] == 20 and math.isclose(sum(targets.values()), 315) and max(targets.values()) <= 200
