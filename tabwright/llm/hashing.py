@@ -83,6 +83,13 @@ def word_hashes(words: Words) -> np.ndarray:
     return span_hashes(_BYTE_CODES[words.data], words.starts, words.ends)
 
 
+def word_array(words: Words) -> pa.Array:
+    """All words, in order, as one Arrow array of texts."""
+    begins = np.concatenate([[0], np.cumsum(words.ends - words.starts)]).astype(np.int64)
+    letters = words.data[~_SPACE[words.data]]
+    return pa.Array.from_buffers(pa.large_string(), len(words.starts), [None, pa.py_buffer(begins), pa.py_buffer(letters)])
+
+
 def gram_hashes(values: np.ndarray, n: int) -> np.ndarray:
     """The hash of every run of ``n`` values."""
     starts = np.arange(max(0, len(values) - n + 1))
