@@ -156,7 +156,8 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     shares = (axes.values / fitted.covariance.trace()).tolist()
     gaps = F.zip_with("x", F.lit(fitted.sums or [0]), lambda x, s: fitted.n * x - s)
     deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, g: F.try_add(total, F.try_multiply(g, g)))
-    return done.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("i", "whitened")).select(
+    measured = done.select("vec_id", "whitened", deviation.alias("deviation"))
+    return measured.select("vec_id", "deviation", F.posexplode("whitened").alias("i", "whitened")).select(
         "vec_id",
         (F.col("i") + 1).alias("component"),
         F.lit(fitted.n).cast("long").alias("n"),
