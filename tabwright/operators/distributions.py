@@ -6,8 +6,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.operators.quantiles import attach, exact_quantiles, long_values
@@ -35,43 +36,69 @@ def box_stats(df: DataFrame, column: str, k: float = 1.5) -> DataFrame:
     )
 
 
-def histogram(df: DataFrame, column: str) -> DataFrame:
-    """Equal-width bins over [min, max]; the bin count is the smaller-width rule of Sturges and
-    Freedman-Diaconis (Sturges when the IQR is 0). Bin i is [min + i*r/b, min + (i+1)*r/b), the
-    last one closed; empty bins are kept. Rows are counted by one grouped aggregate."""
-    v = F.col(column)
-    vals = df.where(v.isNotNull() & ~F.isnan(v))
-    s = vals.agg(F.count("*").alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi")).first()
-    n, lo, hi = s["n"], s["lo"], s["hi"]
-    spark = df.sparkSession
-    schema = "bin int, lower double, upper double, count long, density double"
-    if not n:
-        return spark.createDataFrame([], schema)
-    r = hi - lo
-    q = exact_quantiles(vals, [column], {"q1": 0.25, "q3": 0.75}).first()
-    iqr = q["q3"] - q["q1"]
-    sturges = r / (math.log2(n) + 1)
-    width = sturges if iqr == 0 else min(sturges, 2 * iqr * n ** (-1 / 3))
-    bins = max(1, math.ceil(r / width)) if width > 0 else 1
-    step = r / bins
-
-    def edge(i):
-        return F.lit(lo) + i.cast("double") * F.lit(r) / F.lit(float(bins))
-
-    guess = F.least(F.greatest(F.floor((v - F.lit(lo)) / F.lit(step)).cast("long"), F.lit(0)), F.lit(bins - 1)) if step > 0 else F.lit(0).cast("long")
+def bin_count(n: int, lo: float, hi: float, q1: float, q3: float) -> int:
+    """The number of equal-width bins over [lo, hi]: those of the smaller width of Sturges and Freedman-Diaconis (Sturges
+    when the quartiles are equal)."""
+    sturges = (hi - lo) / (math.log2(n) + 1)
+    width = sturges if q1 == q3 else min(sturges, 2 * (q3 - q1) * n ** (-1 / 3))
+    return max(1, math.ceil((hi - lo) / width)) if width > 0 else 1
+
+
+def _edge(i: Column) -> Column:
+    return F.col("lo") + i.cast("double") * (F.col("hi") - F.col("lo")) / F.col("bins").cast("double")
+
+
+def _bin_of(v: Column) -> Column:
+    """The bin that holds a value between ``lo`` and ``hi``; an inner edge belongs to the upper bin, ``hi`` to the last."""
+    last = F.col("bins") - 1
+    step = (F.col("hi") - F.col("lo")) / F.col("bins")
+    guess = F.coalesce(F.least(F.greatest(F.floor(F.try_divide(v - F.col("lo"), step)), F.lit(0)), last), F.lit(0)).cast("long")
     # A value exactly on an edge can land one bin off through rounding: compare with the edges.
-    fixed = F.when((guess > 0) & (v < edge(guess)), guess - 1).when((guess < bins - 1) & (v >= edge(guess + 1)), guess + 1).otherwise(guess)
-    counts = vals.select(fixed.alias("bin")).groupBy("bin").agg(F.count("*").alias("count"))
-    grid = spark.range(bins).select(F.col("id").alias("bin"))
-    out = grid.join(counts, "bin", "left").select(
-        F.col("bin").cast("int"),
-        edge(F.col("bin")).alias("lower"),
-        F.when(F.col("bin") == bins - 1, F.lit(hi)).otherwise(edge(F.col("bin") + 1)).alias("upper"),
+    return F.when((guess > 0) & (v < _edge(guess)), guess - 1).when((guess < last) & (v >= _edge(guess + 1)), guess + 1).otherwise(guess)
+
+
+def count_bins(values: DataFrame, plan: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Histograms of many columns in one pass: (keys..., bin, lower, upper, count, density), empty bins included.
+
+    ``values`` holds (keys..., value). ``plan`` has a row for each histogram: (keys..., n, lo, hi, bins), and is small, as it
+    comes from fitted figures."""
+    counts = attach(values, F.broadcast(plan), keys).select(*keys, _bin_of(F.col("value")).alias("bin")).groupBy(*keys, "bin").agg(F.count("*").alias("count"))
+    grid = plan.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("bins") - 1)).alias("bin"))
+    i = F.col("bin")
+    out = attach(grid, counts, [*keys, "bin"], "left").select(
+        *keys,
+        i.cast("int").alias("bin"),
+        _edge(i).alias("lower"),
+        F.when(i == F.col("bins") - 1, F.col("hi")).otherwise(_edge(i + 1)).alias("upper"),
         F.coalesce("count", F.lit(0)).cast("long").alias("count"),
+        "n",
     )
-    return out.withColumn(
-        "density", F.try_divide(F.col("count").cast("double"), F.lit(float(n)) * (F.col("upper") - F.col("lower")))
-    )
+    return out.withColumn("density", F.try_divide(F.col("count").cast("double"), F.col("n") * (F.col("upper") - F.col("lower")))).drop("n")
+
+
+def histogram(df: DataFrame, column: str) -> DataFrame:
+    """(bin, lower, upper, count, density): equal-width bins over [min, max], their number from ``bin_count``."""
+    values = long_values(df, [column])
+    s = exact_quantiles(df, [column], {"lo": 0.0, "q1": 0.25, "q3": 0.75, "hi": 1.0}).first()
+    plan = [(column, s["n"], s["lo"], s["hi"], bin_count(s["n"], s["lo"], s["hi"], s["q1"], s["q3"]))] if s else []
+    planned = df.sparkSession.createDataFrame(plan, "column_name string, n long, lo double, hi double, bins long")
+    return count_bins(values, planned, ["column_name"]).drop("column_name")
+
+
+def compare_histograms(stages: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:
+    """(stage, column_name, bin, lower, upper, count, density): a histogram of every column in every stage, for before/after
+    charts of a cleaning step. Each has its own edges, from that stage's non-null values. If these all equal v, there is one bin
+    from v - 0.5 to v + 0.5; a column without values gives no row. One pass fits all edges and one counts all values."""
+    keys = ["stage", "column_name"]
+    values = reduce(DataFrame.unionByName, [long_values(df, columns).withColumn("stage", F.lit(name)) for name, df in stages.items()])
+    renamed = values.withColumnRenamed("column_name", "of")
+    fitted = exact_quantiles(renamed, ["value"], {"lo": 0.0, "q1": 0.25, "q3": 0.75, "hi": 1.0}, by=["stage", "of"]).collect()
+    plan = []
+    for s in fitted:
+        half = 0.0 if s["lo"] < s["hi"] else 0.5
+        plan.append((s["stage"], s["of"], s["n"], s["lo"] - half, s["hi"] + half, 1 if half else bin_count(s["n"], s["lo"], s["hi"], s["q1"], s["q3"])))
+    planned = values.sparkSession.createDataFrame(plan, "stage string, column_name string, n long, lo double, hi double, bins long")
+    return count_bins(values, planned, keys)
 
 
 def density_curve(df: DataFrame, column: str, points: int = 200) -> DataFrame:

@@ -7,6 +7,7 @@ back; Spark's adaptive execution broadcasts them at run time when they are small
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,11 +78,14 @@ def one_hot(
     df: DataFrame, column: str, cats: Sequence | None = None, keep: bool = False
 ) -> DataFrame:
     """One 0/1 int column ``<column>_<value>`` per category, in sorted order, none omitted; a
-    null row is all zeros. The source column is dropped unless ``keep``."""
+    null row is all zeros. The source column is dropped unless ``keep``. Column names ignore case, so of
+    names that differ in nothing else the first stays and the others end in _2, _3 and so on."""
     cats = sorted(cats) if cats is not None else categories(df, column)
-    names = [f"{column}_{v}" for v in cats]
-    if len({n.lower() for n in names} | {c.lower() for c in df.columns}) < len(names) + len(df.columns):
-        raise ValueError(f"one-hot columns of {column} collide with each other or with existing columns")
+    taken, names = {c.lower() for c in df.columns}, []
+    for v in cats:
+        name = next(n for n in chain([f"{column}_{v}"], (f"{column}_{v}_{k}" for k in count(2))) if n.lower() not in taken)
+        taken.add(name.lower())
+        names.append(name)
     new = [F.when(F.col(column) == F.lit(v), 1).otherwise(0).alias(n) for v, n in zip(cats, names)]
     base = [F.col(c) for c in df.columns if keep or c != column]
     return df.select(*base, *new)

@@ -17,7 +17,7 @@ from tabwright.functions.scalars import round_percent, share_label, strip_whites
 from tabwright.operators import profile
 from tabwright.operators.quantiles import attach
 from tabwright.operators.windows import ranked_top
-from tabwright.sources.files import read_table
+from tabwright.sources.files import read_csv, read_table
 
 LOANS = "loan_applications"
 KEY = "loan_id"
@@ -25,11 +25,25 @@ KEY = "loan_id"
 # The loan book's low-cardinality columns, inspected for values that need normalising.
 LOW_CARDINALITY = ["emp_length", "home_ownership", "verification_status", "loan_status", "state", "term", "type", "purpose", "pymnt_plan"]
 
+LOAN_SCHEMA = """customer_id string, emp_title string, emp_length string, home_ownership string, annual_inc double,
+annual_inc_joint double, verification_status string, zip_code string, addr_state string, avg_cur_bal double, tot_cur_bal double,
+loan_id bigint, loan_status string, loan_amount double, state string, funded_amount double, term string, int_rate double,
+grade bigint, issue_date string, pymnt_plan boolean, type string, purpose string, description string"""
+
+# How exports of the loan book write a missing value, in columns of any type.
+NULL_WORDS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan"]
+
 
 def read_loans(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, LOANS)
 
 
+def import_loans(spark: SparkSession, path: str) -> DataFrame:
+    """The loan book from a header CSV export, with its declared types. A field that is one of the null words is missing; any
+    other that doesn't fit its column's type fails the read."""
+    return read_csv(spark, path, schema=LOAN_SCHEMA, na_values=NULL_WORDS, multiline=True)
+
+
 def unique_loans(raw: DataFrame, columns=None) -> DataFrame:
     """One row per loan_id, keeping ``columns`` (all by default). Re-delivered copies of a
     loan are identical rows, so the distinct (loan_id, columns) rows are one per loan."""

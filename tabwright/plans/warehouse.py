@@ -43,11 +43,12 @@ from tabwright.operators.encode import (
 )
 from tabwright.operators.indexing import value_codes_many
 from tabwright.operators.profile import is_missing
-from tabwright.operators.distributions import compare_distributions
+from tabwright.operators.distributions import compare_distributions, compare_histograms
 from tabwright.operators.windows import ranked_top
 from tabwright.plans.loans import LOANS, read_loans
 from tabwright.plans.stages import session_stage
-from tabwright.session import keep_stage
+from tabwright.session import keep_stage, scratch_path
+from tabwright.sources.files import write_parquet
 
 JOINT = "Individual/Joint Annual Inc"
 LOOKUP_COLUMNS = ("Column", "Original", "Imputed/Encoded")
@@ -71,22 +72,37 @@ def _log_rows(df: DataFrame, column: str, original, new) -> DataFrame:
     return df.select(F.lit(column).alias(c), F.col(original).cast("string").alias(o) if isinstance(original, str) else original.cast("string").alias(o), new.cast("string").alias(n))
 
 
-def basic_clean(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Steps 1-4; returns (table, imputation log)."""
+def normalised(raw: DataFrame) -> DataFrame:
+    """Steps 1 and 2, with one row per loan."""
     df = strip_whitespace(raw, ["loan_status"])
     df = normalize_case(df, upper=["addr_state", "state"], lower=["purpose", "type"])
     df = replace_values(df, "type", {"joint app": "joint"})
     df = replace_values(df, "home_ownership", {"ANY": "OTHER"})
     df = df.drop("customer_id", "description", "funded_amount", "addr_state", "zip_code")
-    df = df.distinct()  # rows with equal loan ids are copies: each loan counts once in every fit
+    return df.distinct()  # rows with equal loan ids are copies: each loan counts once in every fit
+
+
+def with_joint_income(df: DataFrame) -> DataFrame:
+    """Step 3: the individual income where the joint one is missing, under the column's new name."""
+    joint = F.when(is_missing(df, "annual_inc_joint"), F.col("annual_inc")).otherwise(F.col("annual_inc_joint"))
+    return df.withColumn("annual_inc_joint", joint).withColumnRenamed("annual_inc_joint", JOINT)
+
 
+def text_and_rate_fills(rate_median: float | None) -> dict:
+    """Step 4's value for each column that it fills; a rate without a median stays missing."""
+    fills = {"emp_title": "Not Specified", "emp_length": "Not Specified"}
+    return fills if rate_median is None else fills | {"int_rate": rate_median}
+
+
+def basic_clean(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Steps 1-4; returns (table, imputation log)."""
+    df = normalised(raw)
     joint_missing = df.where(is_missing(df, "annual_inc_joint") & F.col("annual_inc").isNotNull())
     joint_log = _log_rows(
         joint_missing, "annual_inc_joint", F.col("annual_inc_joint"),
         F.concat(plain_number_text(F.col("annual_inc"), df.schema["annual_inc"].dataType), F.lit(" (From Annual Inc)")),
     )
-    df = df.withColumn("annual_inc_joint", F.when(is_missing(df, "annual_inc_joint"), F.col("annual_inc")).otherwise(F.col("annual_inc_joint")))
-    df = df.withColumnRenamed("annual_inc_joint", JOINT)
+    df = with_joint_income(df)
 
     rate_median = medians(df, ["int_rate"])["int_rate"]
     logs = []
@@ -97,10 +113,7 @@ def basic_clean(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
             _log_rows(df.where(is_missing(df, "int_rate")), "int_rate", F.col("int_rate"),
                       F.concat(plain_number_text(F.lit(rate_median), df.schema["int_rate"].dataType), F.lit(" (median)")))
         )
-    fills = {"emp_title": "Not Specified", "emp_length": "Not Specified"}
-    if rate_median is not None:
-        fills["int_rate"] = rate_median
-    df = fill_constant(df, fills)
+    df = fill_constant(df, text_and_rate_fills(rate_median))
     log = joint_log
     for part in logs:
         log = log.unionByName(part)
@@ -244,6 +257,11 @@ def loan_outlier_comparison(prep: PreparedLoans, k: float = 1.5) -> DataFrame:
     return compare_distributions({"before": prep.basic, "after": prep.outliers_replaced}, OUTLIER_COLUMNS, k)
 
 
+def loan_outlier_histograms(prep: PreparedLoans) -> DataFrame:
+    """Histograms of the treated columns before ('before' = basic clean) and after outlier replacement."""
+    return compare_histograms({"before": prep.basic, "after": prep.outliers_replaced}, OUTLIER_COLUMNS)
+
+
 # ---- (spark, base_dir) entry points -------------------------------------------------------
 
 def prepared_stages(spark: SparkSession, base_dir: str) -> PreparedLoans:
@@ -252,9 +270,18 @@ def prepared_stages(spark: SparkSession, base_dir: str) -> PreparedLoans:
     return PreparedLoans(**session_stage(spark, "warehouse", f"{base_dir.rstrip('/')}/{LOANS}.parquet", build))
 
 
+def _written(spark: SparkSession, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Writes the tables side by side into a new folder and reads them back."""
+    folder = scratch_path(spark, "loan-warehouse")
+    for name, table in tables.items():
+        write_parquet(table, f"{folder}/{name}")
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in tables}
+
+
 def prepare_loans_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The clean table of the whole job."""
-    return prepared_stages(spark, base_dir).clean
+    """Writes the clean table of the whole job and its lookup; returns the clean table."""
+    prep = prepared_stages(spark, base_dir)
+    return _written(spark, clean=prep.clean, lookup=prep.lookup)["clean"]
 
 
 def loans_basic_clean_at(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -262,7 +289,8 @@ def loans_basic_clean_at(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def loan_features_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    return prepared_stages(spark, base_dir).features
+    """Writes the feature table that the dashboard reads, and returns it."""
+    return _written(spark, features=prepared_stages(spark, base_dir).features)["features"]
 
 
 def avg_income_by_state_at(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -297,6 +325,10 @@ def loan_lookup_table_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return prepared_stages(spark, base_dir).lookup
 
 
+def loan_outlier_histograms_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    return loan_outlier_histograms(prepared_stages(spark, base_dir))
+
+
 def loan_outlier_comparison_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return loan_outlier_comparison(prepared_stages(spark, base_dir))
 

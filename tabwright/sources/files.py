@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabwright.session import path_exists, same_path
 
@@ -37,8 +38,10 @@ def read_csv(
 ) -> DataFrame:
     """Header CSV. Without a schema the types are inferred (one extra pass); with one, the
     declared types are used. Quoted fields may hold commas, quotes and, with ``multiline``,
-    line breaks. An unquoted empty field is null and a quoted one ("") the empty string;
-    ``na_values`` adds more null tokens."""
+    line breaks. An unquoted empty field is null and a quoted one ("") the empty string.
+
+    ``na_values`` are words that stand for a missing value in a column of any type; case and spaces
+    matter. A field that is none of them and doesn't fit the column's declared type fails the read."""
     reader = (
         spark.read.option("header", True)
         .option("escape", '"')
@@ -46,19 +49,54 @@ def read_csv(
         .option("mode", "FAILFAST")
         .option("emptyValue", _EMPTY_MARK)
     )
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    df = reader.csv(path)
-    tokens = list(na_values)
-    out = {}
+    declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if na_values and declared is not None:
+        as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in declared])
+        df = reader.schema(as_text).csv(path)
+    elif declared is not None:
+        df = reader.schema(declared).csv(path)
+    else:
+        df = reader.option("inferSchema", not na_values).csv(path)
+    text = {}
     for f in df.schema.fields:
-        if f.dataType.simpleString() != "string":
-            continue
-        c = F.col(f.name)
-        expr = F.when(c == F.lit(_EMPTY_MARK), F.lit(""))
-        if tokens:
-            expr = expr.when(c.isin(tokens), F.lit(None))
-        out[f.name] = expr.otherwise(c)
-    return df.withColumns(out) if out else df
+        if f.dataType.simpleString() == "string":
+            c = F.when(F.col(f"`{f.name}`") == _EMPTY_MARK, "").otherwise(F.col(f"`{f.name}`"))
+            text[f.name] = F.when(~c.isin(list(na_values)), c) if na_values else c
+    df = df.withColumns(text) if text else df
+    if not na_values:
+        return df
+    declared = declared or _narrowest_types(df)
+    return df.select(*[_converted(f) for f in declared.fields])
+
+
+_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$|^[+-]?Infinity$|^NaN$"
+
+
+def _fits(field: T.StructField) -> Column:
+    """Whether a text field can be read as the type; true for null."""
+    c = F.col(f"`{field.name}`")
+    fits = c.try_cast(field.dataType).isNotNull()
+    if isinstance(field.dataType, T.NumericType):
+        fits = fits & c.rlike(_NUMBER)
+    return c.isNull() | fits
+
+
+def _converted(field: T.StructField) -> Column:
+    c = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, T.StringType):
+        return c
+    wrong = F.raise_error(F.concat(F.lit(f"{field.name} is declared {field.dataType.simpleString()} but holds: "), c))
+    return F.when(_fits(field), c.try_cast(field.dataType)).otherwise(wrong).alias(field.name)
+
+
+def _narrowest_types(df: DataFrame) -> T.StructType:
+    """For each text column the first of bigint, double and boolean that all its values fit, else text."""
+    kinds = [T.LongType(), T.DoubleType(), T.BooleanType()]
+    tries = [[T.StructField(c, kind) for kind in kinds] for c in df.columns]
+    checks = [F.bool_and(_fits(f)).alias(f"{i}_{j}") for i, fields in enumerate(tries) for j, f in enumerate(fields)]
+    fit = df.agg(*checks, *[F.count(f"`{c}`").alias(f"{i}_n") for i, c in enumerate(df.columns)]).first()
+    first = lambda i: next((f for j, f in enumerate(tries[i]) if fit[f"{i}_n"] and fit[f"{i}_{j}"]), None)
+    return T.StructType([first(i) or T.StructField(c, T.StringType()) for i, c in enumerate(df.columns)])
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

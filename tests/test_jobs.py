@@ -230,6 +230,6 @@ def test_stages_can_be_checkpointed(spark):
 def test_salary_coverage_shares_cover_every_loan(spark):
     raw = loans.read_loans(spark, data_dir("odd"))
     rows = warehouse.salary_can_cover_share(warehouse.prepare_loans(raw)).collect()
-    assert sum(r["loan_count"] for r in rows) == raw.count()
+    assert sum(r["loan_count"] for r in rows) == raw.select("loan_id").distinct().count()
     assert sum(r["percent"] for r in rows) == pytest.approx(100, abs=0.02)
     assert {r["salary_can_cover"] for r in rows} <= {True, False}
