@@ -30,6 +30,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 CACHED_WORDS = 500_000
 #: Texts of so many bytes are encoded at a time: the more words of one length advance together, the less each costs.
 ENCODED_BYTES = 4_000_000
+#: Texts of so many bytes are cut into words at a time.
+SPLIT_BYTES = 500_000
 #: So many ids are decoded at a time.
 DECODED_IDS = 200_000
 #: Marks, by the first bits of their hashes, the strings that pieces end in: a search to the left goes no further without.
@@ -256,8 +258,8 @@ def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tupl
     return values[np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)], bounds
 
 
-def encode_texts(m: PieceModel, column: pa.Array) -> pa.Array:
-    """A list of ids for every text; null for a null text."""
+def _split_words(m: PieceModel, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts, where each word starts and ends, and the first word of each text and one past the last."""
     data, offsets = text_bytes(pc.replace_substring(column, SPACE, " "))
     if m.prefix:
         filled = np.diff(offsets) > 0
@@ -268,21 +270,35 @@ def encode_texts(m: PieceModel, column: pa.Array) -> pa.Array:
     begins = line | (space & ~np.append(False, space[:-1])) | np.append(False, line[:-1])
     begins[offsets[:-1][np.diff(offsets) > 0]] = True
     starts = np.flatnonzero(begins)
-    ends = np.append(starts[1:], len(data))[: len(starts)]
-    keys, seen, places = np.unique(span_hashes(byte_codes(data), starts, ends), return_index=True, return_inverse=True)
+    return data, starts, np.append(starts[1:], len(data))[: len(starts)], np.searchsorted(starts, offsets)
+
+
+def encode_texts(m: PieceModel, column: pa.Array) -> pa.Array:
+    """A list of ids for every text; null for a null text.
+
+    The texts are cut into words a few at a time, as that takes much memory, but their new words are searched together."""
     if len(m.cache) > CACHED_WORDS:
         m.cache.clear()
         m.encoded[:] = [np.zeros(0, np.int32), np.zeros(1, np.int64)]
-    keys = keys.tolist()
-    new = [i for i, k in enumerate(keys) if k not in m.cache]
+    new: dict[int, str] = {}
+    parts = []
+    for start, length in row_runs(pc.binary_length(column), SPLIT_BYTES):
+        data, starts, ends, first = _split_words(m, column.slice(start, length))
+        keys, seen, places = np.unique(span_hashes(byte_codes(data), starts, ends), return_index=True, return_inverse=True)
+        keys = keys.tolist()
+        for i in [i for i, k in enumerate(keys) if k not in m.cache and k not in new]:
+            new[keys[i]] = data[starts[seen[i]] : ends[seen[i]]].tobytes().decode().replace(" ", SPACE)
+        parts.append((keys, places.astype(np.int32), first))
     if new:
-        raw, a, b = data.tobytes(), starts[seen].tolist(), ends[seen].tolist()
-        _learn(m, [keys[i] for i in new], [raw[a[i] : b[i]].decode().replace(" ", SPACE) for i in new])
-    code = np.fromiter(map(m.cache.__getitem__, keys), np.int64, len(keys))[places]
-    ids, first = m.encoded
-    found, bounds = _gather(ids, first[code], first[code + 1] - first[code])
-    nulls = column.is_null() if column.null_count else None
-    return pa.ListArray.from_arrays(pa.array(bounds[np.searchsorted(starts, offsets)], pa.int32()), pa.array(found), mask=nulls)
+        _learn(m, list(new), list(new.values()))
+    ids, begin = m.encoded
+    lists = []
+    for keys, places, first in parts:
+        code = np.fromiter(map(m.cache.__getitem__, keys), np.int64, len(keys))[places]
+        found, bounds = _gather(ids, begin[code], begin[code + 1] - begin[code])
+        lists.append(pa.ListArray.from_arrays(pa.array(bounds[first], pa.int32()), pa.array(found)))
+    out = pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int32()))
+    return pc.if_else(column.is_valid(), out, None) if column.null_count else out
 
 
 def decode_ids(m: PieceModel, column: pa.ListArray) -> pa.Array:
