@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tabwright.llm.components import connect
 from tabwright.llm.hashing import join_words, slices, split_words, text_bytes
-from tabwright.llm.tables import read_documents
+from tabwright.llm.tables import read_documents, text_hash
 from tabwright.session import checkpoint_root
 
 SHINGLE_WORDS = 4
@@ -72,16 +72,16 @@ def majority_bits(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def fingerprints(docs: DataFrame, id_column: str, text_column: str, shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc, fingerprint as a signed long) for every row of ``docs``."""
+    """(doc, text_key, fingerprint as a signed long) for every row of ``docs``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            found = fingerprint_texts(part.column("text"), shingle)
-            yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(found.view(np.int64))], ["doc", "fingerprint"])
+            found = pa.array(fingerprint_texts(part.column("text"), shingle).view(np.int64))
+            yield pa.RecordBatch.from_arrays([part.column("doc"), part.column("text_key"), found], ["doc", "text_key", "fingerprint"])
 
     doc = docs.schema[id_column].dataType.simpleString()
-    narrow = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
-    return narrow.mapInArrow(run, f"doc {doc}, fingerprint long")
+    narrow = docs.select(F.col(id_column).alias("doc"), text_hash(text_column).alias("text_key"), F.col(text_column).alias("text"))
+    return narrow.mapInArrow(run, f"doc {doc}, text_key long, fingerprint long")
 
 
 def _remainders(words: np.ndarray) -> np.ndarray:
@@ -178,8 +178,9 @@ def similar_fingerprints(distinct: DataFrame, most_bits: int = MOST_BITS) -> Dat
         yield found(units, values)
 
     count = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The table is small, yet each of its rows makes a hundred: so it isn't left to a few tasks.
-    keyed = distinct.select("fingerprint").repartition(count, "fingerprint").mapInArrow(keys, "key long, fingerprint long")
+    # The table is small, yet each of its rows makes a hundred: so it isn't left to a few tasks. Dealt by the fingerprint
+    # itself it would stay where it is.
+    keyed = distinct.select("fingerprint").repartition(count, F.xxhash64("fingerprint")).mapInArrow(keys, "key long, fingerprint long")
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     pieces = F.ceil(F.col("n") / PIECE)
     own = F.pmod(F.xxhash64("fingerprint"), F.col("pieces"))
@@ -192,6 +193,17 @@ def similar_fingerprints(distinct: DataFrame, most_bits: int = MOST_BITS) -> Dat
     return dealt.repartition(count, "unit").sortWithinPartitions("unit").mapInArrow(links, "a long, b long")
 
 
+def _grouped(docs: DataFrame, id_column: str, text_column: str, shingle: int, most_bits: int) -> tuple[DataFrame, DataFrame]:
+    """(doc, text_key, fingerprint) of every row of ``docs``, and (fingerprint, doc, root): the smallest id and the group of each."""
+    checkpoint_root(docs.sparkSession)
+    printed = fingerprints(docs, id_column, text_column, shingle).checkpoint()
+    distinct = printed.groupBy("fingerprint").agg(F.min("doc").alias("doc"))
+    roots = connect(similar_fingerprints(distinct, most_bits))
+    return printed, distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "doc", F.coalesce("root", "fingerprint").alias("root")
+    )
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = SHINGLE_WORDS, most_bits: int = MOST_BITS
 ) -> DataFrame:
@@ -201,24 +213,26 @@ def near_duplicate_groups(
     bits; null only if all ids of the group are null. Texts without words, null ones included, have the fingerprint zero and link
     like any other. A text shorter than a shingle counts as one shingle. Repeated rows share a group.
     """
-    checkpoint_root(docs.sparkSession)
-    printed = fingerprints(docs, id_column, text_column, shingle).checkpoint()
-    distinct = printed.groupBy("fingerprint").agg(F.min("doc").alias("doc"))
-    roots = connect(similar_fingerprints(distinct, most_bits))
-    grouped = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "doc", F.coalesce("root", "fingerprint").alias("root")
-    )
+    printed, grouped = _grouped(docs, id_column, text_column, shingle, most_bits)
     smallest = grouped.groupBy("root").agg(F.min("doc").alias("component"))
     named = grouped.join(smallest, "root").select("fingerprint", "component")
     return printed.join(named, "fingerprint").select("doc", "fingerprint", "component")
 
 
-def keep_one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **limits) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of their group of near-duplicates; rows with equal ids stay together."""
-    groups = near_duplicate_groups(docs, id_column, text_column, **limits)
-    kept = groups.where(F.col("doc").eqNullSafe(F.col("component"))).select(F.col("doc").alias("kept_doc")).distinct()
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_column).alias("row_doc"))
-    return rows.join(kept, F.col("row_doc").eqNullSafe(F.col("kept_doc")), "left_semi").select("row.*")
+def keep_one_of_each_group(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = SHINGLE_WORDS, most_bits: int = MOST_BITS
+) -> DataFrame:
+    """One row of each group of near-duplicates: that with the smallest id, null coming last, and of equal ids the one with the
+    smallest text hash. Of rows equal in both, one stays."""
+    printed, grouped = _grouped(docs, id_column, text_column, shingle, most_bits)
+    # None of the columns that name a row is null, so that the join and the grouping below share one exchange.
+    named = lambda column: [F.col(column).isNull().alias("no_id"), F.coalesce(F.col(column).cast("string"), F.lit("")).alias("id")]
+    first = printed.groupBy("fingerprint").agg(F.min(F.struct(F.col("doc").isNull().alias("no_id"), "doc", "text_key")).alias("first"))
+    best = grouped.select("fingerprint", "root").join(first, "fingerprint").groupBy("root").agg(F.min("first").alias("first"))
+    kept = best.select("first.doc", "first.text_key").select(*named("doc"), "text_key")
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *named(f"`{id_column}`"), text_hash(text_column).alias("text_key"))
+    single = whole.groupBy("no_id", "id", "text_key").agg(F.first("row").alias("row"))
+    return single.join(kept, ["no_id", "id", "text_key"], "left_semi").select("row.*")
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
