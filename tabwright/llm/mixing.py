@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.llm.tables import read_documents
@@ -138,23 +138,28 @@ def _shifts(rated: DataFrame, missing: Mapping[str | None, float]) -> tuple[dict
     return low, left
 
 
+def _is_filler() -> Column:
+    return F.col("source").eqNullSafe(F.col("of")) & F.col("doc").eqNullSafe(F.col("filler")) & (F.col("size") == F.col("filler_size"))
+
+
 def _fill(rated: DataFrame, shifts: Mapping[str | None, float], missing: Mapping[str | None, float]) -> DataFrame:
-    """(filler): ids of single documents that close the last gap of each source, the nearest in size first."""
+    """(of, filler, filler_size): single documents that close the last gap of each source, the nearest in size first."""
     spark, left, chosen = rated.sparkSession, dict(missing), []
-    ids = rated.select(F.col("doc").alias("filler")).schema
+    ids = rated.select(F.col("source").alias("of"), F.col("doc").alias("filler"), F.col("size").alias("filler_size")).schema
     for _ in range(FILL_ROUNDS):
         now = _table(spark, {s: (shifts[s], left[s]) for s in left}, "shift double, gap double")
         rows = (
             rated.join(now, F.col("source").eqNullSafe(F.col("of")))
             .where((F.col("score") >= F.col("shift")) & (F.col("size") < 2 * F.col("gap")))
-            .join(F.broadcast(spark.createDataFrame(chosen, ids)), F.col("doc").eqNullSafe(F.col("filler")), "left_anti")
+            .drop("of")
+            .join(F.broadcast(spark.createDataFrame(chosen, ids)), _is_filler(), "left_anti")
             .groupBy("source")
             .agg(F.min(F.struct(F.abs(F.col("gap") - F.col("size")).alias("off"), "size", "doc")).alias("best"))
             .collect()
         )
         for r in rows:
             left[r["source"]] -= r["best"]["size"]
-            chosen.append((r["best"]["doc"],))
+            chosen.append((r["source"], r["best"]["doc"], r["best"]["size"]))
         if not rows:
             break
     return F.broadcast(spark.createDataFrame(chosen, ids))
@@ -215,10 +220,11 @@ def mix(
     )
     scored = rated.where("score is not null")
     shifts, missing = _shifts(scored, missing)
-    extra = (F.col("score") < F.col("shift")) | F.col("filler").isNotNull()
+    extra = (F.col("score") < F.col("shift")) | F.col("filler_size").isNotNull()
     return (
         rated.join(_table(spark, {s: (v,) for s, v in shifts.items()}, "shift double"), F.col("source").eqNullSafe(F.col("of")), "left")
-        .join(_fill(scored, shifts, missing), F.col("doc").eqNullSafe(F.col("filler")), "left")
+        .drop("of")
+        .join(_fill(scored, shifts, missing), _is_filler() & F.col("score").isNotNull(), "left")
         .select("doc", "source", "size", (F.col("sure") + F.coalesce(extra, F.lit(False)).cast("int")).cast("int").alias("copies"))
     )
 
@@ -251,12 +257,18 @@ def corpus_targets(docs: DataFrame, text_column: str = "text", source_column: st
 
 
 def repeat_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
-    """The mixed corpus: every row of ``docs`` as often as the mixture takes it."""
+    """The mixed corpus: every row of ``docs`` as often as the mixture takes it, rows without an id or with a repeated one included."""
     _, targets = corpus_targets(docs, text_column, source_column)
-    copies = mix(docs, targets, id_column, text_column, source_column).where("copies > 0").select("doc", "copies").distinct()
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_column).alias("row_doc"))
-    taken = rows.join(copies, F.col("row_doc").eqNullSafe(F.col("doc")))
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).select("row.*")
+    # Rows equal in id, source and size get equal copies, so these three find each row's number once.
+    copies = mix(docs, targets, id_column, text_column, source_column).where("copies > 0").distinct()
+    rows = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+        F.col(id_column).alias("row_doc"),
+        F.col(source_column).alias("row_source"),
+        n_words(text_column).alias("row_size"),
+    )
+    same = F.col("row_doc").eqNullSafe(F.col("doc")) & F.col("row_source").eqNullSafe(F.col("source")) & (F.col("row_size") == F.col("size"))
+    return rows.join(copies, same).select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
