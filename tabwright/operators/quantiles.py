@@ -1,40 +1,21 @@
 """Exact and approximate quantiles that scale to very large groups.
 
-Spark's exact ``percentile`` keeps every distinct value of a group in one aggregation
-buffer, which breaks when one group holds a large share of a huge table. The exact
-operator here never does that. It works per (group, column) target:
-
-1. One pass counts the non-null values n; the target ranks are floor and ceil of
-   (n - 1) * p (linear interpolation between order statistics, as pandas and DuckDB do).
-2. While a target's bracket holds more than ``max_exact`` values, passes over the rows of the
-   bracket narrow it. The first builds a mergeable sketch (``percentile_approx`` on a
-   1000-step grid); each later one counts exactly how many values lie below and inside the
-   sub-bracket proposed from the last sketch (the grid cells around the target rank) and
-   sketches the values inside it. A proposal that holds the target ranks becomes the bracket; one that does not is
-   re-proposed from the same sketch with a wider margin. Each round cuts the bracket by
-   roughly 300x, so even 10^12 values need three or four passes.
-3. A final pass value-counts the rows inside each (now small) bracket and a window over
-   those distinct values finds the two order statistics exactly.
-
-Every pass is a partial (map-side) aggregation or a filter, so no task ever holds more than
-``max_exact`` distinct values of one target, whatever the skew. Only small per-target state
-(one row per group and column) is kept, cached.
+Spark's exact ``percentile`` keeps every distinct value of a group in one aggregation buffer, which breaks when one group
+holds a large share of a huge table. The exact operator here counts equal values first, before anything is shuffled, and deals
+the counts out by value range. The sums of the ranges tell in which one each wanted rank lies, and only these ranges are
+searched. So no task holds more than its range, whatever the skew, and the route is the same at every size.
 """
 
 from __future__ import annotations
 
-
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabwright.session import checkpoint_root
+from tabwright.operators.ranges import RANGE, in_ranges
 
-GRID = 1000
 SKETCH_ACCURACY = 10000
-DEFAULT_MAX_EXACT = 200_000
-MAX_ROUNDS = 12
 
 
 def _as_columns(columns) -> dict[str, Column]:
@@ -67,18 +48,8 @@ def attach(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "i
     return left.join(r, cond, how).drop(*[f"_rk_{k}" for k in keys])
 
 
-def _in_bracket(i: int) -> Column:
-    lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-    v = F.col("value")
-    return (lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi))
-
-
 def exact_quantiles(
-    df: DataFrame,
-    columns,
-    probs: Mapping[str, float],
-    by: Sequence[str] = (),
-    max_exact: int = DEFAULT_MAX_EXACT,
+    df: DataFrame, columns, probs: Mapping[str, float], by: Sequence[str] = (), partitions: int | None = None
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles of each column, optionally per group.
 
@@ -86,161 +57,36 @@ def exact_quantiles(
     ``probs`` maps an output column name to a probability in [0, 1].
     Returns one row per (group, column) with at least one value:
     by..., column_name, n (non-null count) and one double column per probability.
+    ``partitions`` is the number of value ranges, by default that of a shuffle's partitions.
     """
-    by = list(by)
-    keys = by + ["column_name"]
-    names = list(probs)
-    ps = [float(probs[k]) for k in names]
-    k = len(ps)
-    long = long_values(df, columns, by)
-
-    # One pass counts every (group, column); each target starts with the whole column as its
-    # bracket and no sketch. Small columns go straight to the final pass.
-    first = long.groupBy(*keys).agg(F.count("*").alias("n"))
-    init = {}
-    for i, p in enumerate(ps):
-        h = (F.col("n") - 1) * F.lit(p)
-        init.update(
-            {
-                f"_h{i}": h,
-                f"_klo{i}": F.floor(h).cast("long"),
-                f"_khi{i}": F.ceil(h).cast("long"),
-                f"_lo{i}": F.lit(None).cast("double"),
-                f"_hi{i}": F.lit(None).cast("double"),
-                f"_below{i}": F.lit(0).cast("long"),
-                f"_inb{i}": F.col("n"),
-                f"_g{i}": F.lit(None).cast("array<double>"),
-                f"_m{i}": F.lit(1),
-            }
-        )
-    state = _propose(first.withColumns(init), k, max_exact).cache()
-    for round_no in range(MAX_ROUNDS):
-        maxima = [F.max(f"_inb{i}") for i in range(k)]
-        largest = state.agg((F.greatest(*maxima) if k > 1 else maxima[0]).alias("m")).first()
-        if largest is None or largest["m"] is None or largest["m"] <= max_exact:
-            break
-        if round_no == 0:
-            checkpoint_root(df.sparkSession)
-        new_state = _narrow(long, state, keys, k, max_exact).checkpoint()
-        moved = new_state.agg(F.sum(sum(F.col(f"_moved{i}").cast("int") for i in range(k))).alias("m")).first()["m"]
-        retry = new_state.agg(F.sum(sum(F.col(f"_again{i}").cast("int") for i in range(k))).alias("r")).first()["r"]
-        state = new_state.drop(*[f"_moved{i}" for i in range(k)], *[f"_again{i}" for i in range(k)])
-        if not moved and not retry:
-            break
-    return _final(long, state, keys, names, k).cache()
-
-
-def _propose(state: DataFrame, k: int, max_exact: int) -> DataFrame:
-    """Proposed sub-brackets (_plo, _phi) from each target's sketch of its valid bracket: the
-    grid cells around the target rank, widened by the target's margin. Null means no proposal
-    on that side (the valid bound stays)."""
-    out = {}
-    for i in range(k):
-        inb = F.col(f"_inb{i}")
-        active = inb > max_exact
-        rel = (F.col(f"_klo{i}") - F.col(f"_below{i}")).cast("double") / F.greatest(inb - 1, F.lit(1))
-        j = F.floor(rel * GRID).cast("int")
-        lo_idx = j - F.col(f"_m{i}")
-        hi_idx = j + 1 + F.col(f"_m{i}")
-        g = F.col(f"_g{i}")
-        out[f"_plo{i}"] = F.when(active & (lo_idx > 0) & g.isNotNull(), F.element_at(g, lo_idx + 1))
-        out[f"_phi{i}"] = F.when(active & (hi_idx < GRID) & g.isNotNull(), F.element_at(g, hi_idx + 1))
-    return state.withColumns(out)
-
-
-def _narrow(long: DataFrame, state: DataFrame, keys, k: int, max_exact: int) -> DataFrame:
-    """One pass over the rows of each valid bracket: exact counts of the proposed sub-bracket
-    (below it and inside it) and a sketch inside it. A proposal that holds the target ranks
-    becomes the valid bracket; one that does not is dropped and re-proposed from the stored
-    sketch with a four times wider margin."""
-    grid = [j / GRID for j in range(GRID + 1)]
-    cols = [c for c in state.columns if c.startswith(("_lo", "_hi", "_plo", "_phi"))]
-    joined = attach(long, state.select(*keys, *cols), keys)
-    v = F.col("value")
-    aggs = []
-    for i in range(k):
-        plo = F.coalesce(F.col(f"_plo{i}"), F.col(f"_lo{i}"))
-        phi = F.coalesce(F.col(f"_phi{i}"), F.col(f"_hi{i}"))
-        in_p = _in_bracket(i) & (plo.isNull() | (v >= plo)) & (phi.isNull() | (v <= phi))
-        aggs += [
-            F.count_if(_in_bracket(i) & plo.isNotNull() & (v < plo)).alias(f"_add{i}"),
-            F.count_if(in_p).alias(f"_inp{i}"),
-            F.percentile_approx(F.when(in_p, v), grid, SKETCH_ACCURACY).alias(f"_gp{i}"),
-        ]
-    counted = attach(state, joined.groupBy(*keys).agg(*aggs), keys, "left")
-    out = {}
-    for i in range(k):
-        proposed = F.col(f"_plo{i}").isNotNull() | F.col(f"_phi{i}").isNotNull()
-        active = F.col(f"_inb{i}") > max_exact
-        below = F.col(f"_below{i}") + F.coalesce(F.col(f"_add{i}"), F.lit(0))
-        inp = F.coalesce(F.col(f"_inp{i}"), F.lit(0))
-        ok = proposed & (below <= F.col(f"_klo{i}")) & (F.col(f"_khi{i}") < below + inp)
-        out[f"_moved{i}"] = ok & (inp < F.col(f"_inb{i}"))
-        # Go again after a failed proposal, or after the first sketch of a large bracket.
-        out[f"_again{i}"] = active & ((proposed & ~ok) | (~proposed & F.col(f"_g{i}").isNull()))
-        out[f"_lo{i}"] = F.when(ok, F.coalesce(F.col(f"_plo{i}"), F.col(f"_lo{i}"))).otherwise(F.col(f"_lo{i}"))
-        out[f"_hi{i}"] = F.when(ok, F.coalesce(F.col(f"_phi{i}"), F.col(f"_hi{i}"))).otherwise(F.col(f"_hi{i}"))
-        out[f"_below{i}"] = F.when(ok, below).otherwise(F.col(f"_below{i}"))
-        out[f"_inb{i}"] = F.when(ok, inp).otherwise(F.col(f"_inb{i}"))
-        # Without a proposal the pass sketched the valid bracket itself.
-        out[f"_g{i}"] = F.when(ok | ~proposed, F.col(f"_gp{i}")).otherwise(F.col(f"_g{i}"))
-        out[f"_m{i}"] = F.when(ok | ~proposed, F.col(f"_m{i}")).otherwise(F.col(f"_m{i}") * 4)
-    narrowed = counted.withColumns(out).drop(*[f"_{x}{i}" for i in range(k) for x in ("add", "inp", "gp", "plo", "phi")])
-    return _propose(narrowed, k, max_exact)
-
-
-def _representatives(k: int) -> list[Column]:
-    """For each target, the first target with the same bracket (null bounds equal), so values
-    are counted once per distinct bracket rather than once per target."""
-    reps = []
-    for i in range(k):
-        expr = None
-        for j in range(i):
-            same = F.col(f"_lo{j}").eqNullSafe(F.col(f"_lo{i}")) & F.col(f"_hi{j}").eqNullSafe(F.col(f"_hi{i}"))
-            expr = F.when(same, F.lit(j)) if expr is None else expr.when(same, F.lit(j))
-        reps.append(F.lit(i) if expr is None else expr.otherwise(F.lit(i)))
-    return reps
-
-
-def _final(long: DataFrame, state: DataFrame, keys, names, k: int) -> DataFrame:
-    """Value-counts the rows of each distinct bracket and reads the two order statistics of
-    every target exactly."""
-    reps = _representatives(k)
-    joined = attach(long, state.select(*keys, *[c for c in state.columns if c.startswith(("_lo", "_hi"))]), keys)
-    hits = F.filter(
-        F.array(*[F.when(_in_bracket(i) & (reps[i] == i), F.lit(i)) for i in range(k)]), lambda x: x.isNotNull()
-    )
-    counted = (
-        joined.select(*keys, "value", F.explode(hits).alias("_t"))
-        .groupBy(*keys, "_t", "value")
-        .agg(F.count("*").alias("_c"))
+    keys = [*by, "column_name"]
+    counts = long_values(df, columns, by).groupBy(*keys, "value").agg(F.count("*").alias("_c"))
+    ranged = in_ranges(counts, [*keys, "value"], partitions)
+
+    # One row for each group and range: how many values lie in earlier ranges, and how many there are in all.
+    held = ranged.groupBy(*keys, RANGE).agg(F.sum("_c").alias("_held"))
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    held = held.select(
+        "*", F.sum("_held").over(group).alias("n"), F.coalesce(F.sum("_held").over(earlier), F.lit(0)).alias("_before")
     )
-    w = Window.partitionBy(*keys, "_t").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.withColumn("_end", F.sum("_c").over(w)).withColumn("_start", F.col("_end") - F.col("_c"))
-    targets = None
-    for i in range(k):
-        t = state.select(
-            *keys,
-            reps[i].alias("_t"),
-            F.lit(i).alias("_i"),
-            F.col(f"_h{i}").alias("_h"),
-            F.col(f"_klo{i}").alias("_klo"),
-            (F.col(f"_klo{i}") - F.col(f"_below{i}")).alias("_rlo"),
-            (F.col(f"_khi{i}") - F.col(f"_below{i}")).alias("_rhi"),
-        )
-        targets = t if targets is None else targets.unionByName(t)
-    r = attach(ranked, targets, keys + ["_t"])
-    v = F.col("value")
-    picked = r.groupBy(*keys, "_i", "_h", "_klo").agg(
-        F.max(F.when((F.col("_start") <= F.col("_rlo")) & (F.col("_rlo") < F.col("_end")), v)).alias("_vlo"),
-        F.max(F.when((F.col("_start") <= F.col("_rhi")) & (F.col("_rhi") < F.col("_end")), v)).alias("_vhi"),
+    place = {name: (F.col("n") - 1) * F.lit(float(p)) for name, p in probs.items()}
+    ranks = F.array(*[f(h).cast("long") for h in place.values() for f in (F.floor, F.ceil)])
+    within = lambda start, count: lambda rank: (rank >= start) & (rank < start + count)
+    wanted = held.withColumn("_ranks", F.array_distinct(F.filter(ranks, within(F.col("_before"), F.col("_held"))))).where(F.size("_ranks") > 0)
+
+    running = Window.partitionBy(*keys, RANGE).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    searched = attach(ranged, wanted.drop("_held"), [*keys, RANGE]).withColumn("_start", F.col("_before") + F.sum("_c").over(running) - F.col("_c"))
+    found = (
+        searched.select(*keys, "n", "value", F.explode(F.filter("_ranks", within(F.col("_start"), F.col("_c")))).alias("_rank"))
+        .groupBy(*keys, "n")
+        .agg(F.map_from_entries(F.collect_list(F.struct("_rank", "value"))).alias("_at"))
     )
-    frac = F.col("_h") - F.col("_klo")
-    q = F.when(frac == 0, F.col("_vlo")).otherwise(F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * frac)
-    wide = picked.withColumn("_q", q).groupBy(*keys).agg(
-        *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(names[i]) for i in range(k)]
-    )
-    return attach(state.select(*keys, "n"), wide, keys, "left")
+    out = {}
+    for name, h in place.items():
+        low, high = F.col("_at")[F.floor(h).cast("long")], F.col("_at")[F.ceil(h).cast("long")]
+        out[name] = F.when(low == high, low).otherwise(low + (high - low) * (h - F.floor(h)))
+    return found.select(*keys, "n", *[v.alias(name) for name, v in out.items()])
 
 
 def approx_quantiles(df: DataFrame, columns, probs: Mapping[str, float], by: Sequence[str] = (), accuracy: int = SKETCH_ACCURACY) -> DataFrame:

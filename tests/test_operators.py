@@ -33,8 +33,8 @@ def values_df(spark, values, name="x"):
     return spark.createDataFrame([(None if v is None else float(v),) for v in values], f"{name} double")
 
 
-@pytest.mark.parametrize("max_exact", [10**9, 60, 7])
-def test_exact_quantiles_match_numpy_on_every_path(spark, max_exact):
+@pytest.mark.parametrize("partitions", [1, 7, 60])
+def test_exact_quantiles_match_numpy_over_any_ranges(spark, partitions):
     rng = random.Random(3)
     rows = []
     for g in range(3):
@@ -44,7 +44,7 @@ def test_exact_quantiles_match_numpy_on_every_path(spark, max_exact):
     rows += [(1, float("nan"), None), (2, None, float("nan"))]
     df = spark.createDataFrame(rows, "g int, a double, b double")
     probs = {"p0": 0.0, "q1": 0.25, "med": 0.5, "q3": 0.75, "p1": 1.0}
-    got = exact_quantiles(df, ["a", "b"], probs, by=["g"], max_exact=max_exact).collect()
+    got = exact_quantiles(df, ["a", "b"], probs, by=["g"], partitions=partitions).collect()
     assert len(got) == 6
     for r in got:
         col = 1 if r["column_name"] == "a" else 2
@@ -115,7 +115,7 @@ def test_row_index_is_dense_and_ordered(spark):
     assert sorted((r["i"], r["k"]) for r in got) == [(i + 1, i) for i in range(101)]
 
 
-@pytest.mark.parametrize("width", [1 << 20, 3, 1])
+@pytest.mark.parametrize("width", [1, 5, 40])
 def test_previous_in_group_equals_plain_window(spark, width):
     rng = random.Random(5)
     rows = []
@@ -123,7 +123,7 @@ def test_previous_in_group_equals_plain_window(spark, width):
         day = None if rng.random() < 0.05 else rng.randint(1, 40)
         rows.append((i * 3 + 1, rng.choice("ABC"), rng.choice(["x", "y"]), day, float(rng.randint(1, 100))))
     df = spark.createDataFrame(rows, "id long, g string, s string, d int, amt double")
-    got = previous_in_group(df, ["d", "amt"], ["g", "s"], "d", "id", bucket_width=width)
+    got = previous_in_group(df, ["d", "amt"], ["g", "s"], "d", "id", partitions=width)
     w = Window.partitionBy("g", "s").orderBy(F.col("d").asc_nulls_last(), F.col("id"))
     want = df.withColumns({"prev_d": F.lag("d").over(w), "prev_amt": F.lag("amt").over(w)})
     cols = ["id", "prev_d", "prev_amt"]

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabwright.operators.quantiles import exact_quantiles
+from tabwright.operators.ranges import in_ranges
 from tabwright.operators.windows import previous_in_group
 from tabwright.plans import catalog, fares, flights, loans, permits, portfolio, trips, warehouse
 
@@ -42,7 +43,7 @@ def test_exact_quantiles_with_a_group_holding_a_third_of_rows(spark):
     rows = [("hot", rng.gauss(50, 20)) for _ in range(3000)]
     rows += [(f"g{i % 40}", rng.gauss(10, 3)) for i in range(6000)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: r for r in exact_quantiles(df, ["v"], {"med": 0.5, "q3": 0.75}, by=["g"], max_exact=100).collect()}
+    got = {r["g"]: r for r in exact_quantiles(df, ["v"], {"med": 0.5, "q3": 0.75}, by=["g"], partitions=50).collect()}
     hot = np.array([v for g, v in rows if g == "hot"])
     assert got["hot"]["n"] == 3000
     assert got["hot"]["med"] == pytest.approx(float(np.quantile(hot, 0.5)), abs=1e-12)
@@ -51,14 +52,29 @@ def test_exact_quantiles_with_a_group_holding_a_third_of_rows(spark):
     assert got["g7"]["med"] == pytest.approx(float(np.quantile(g7, 0.5)), abs=1e-12)
 
 
-def test_lag_cells_split_a_hot_group(spark):
-    rows = [(i, "A" if i % 3 else "B", i % 50, float(i)) for i in range(3000)]
+def test_a_hot_group_spreads_over_ranges(spark):
+    rows = [(i, "A" if i % 3 else None, i % 50 or None, float(i)) for i in range(3000)]
     df = spark.createDataFrame(rows, "id long, g string, d int, amt double")
-    out = previous_in_group(df, ["amt"], ["g"], "d", "id", bucket_width=64)
-    cells = df.where(F.col("g") == "A").select("d", F.floor(F.col("id") / 64)).distinct().count()
-    assert cells > 100
+    out = previous_in_group(df, ["amt"], ["g"], "d", "id", partitions=40)
     firsts = out.where(F.col("prev_amt").isNull()).groupBy("g").count().collect()
     assert sorted(r["count"] for r in firsts) == [1, 1]
+    windows = [line for line in _plan(out).splitlines() if "windowspecdefinition" in line]
+    assert windows and all("_range" in line for line in windows)
+    ranged = in_ranges(df, ["g", "d", "id"], 40)
+    assert ranged.where("g = 'A'").select("_range").distinct().count() > 20
+
+
+def test_quantiles_never_shuffle_rows_by_column_name(spark):
+    df = spark.range(20_000).select(F.col("id").cast("double").alias("a"), (F.col("id") % 7).cast("double").alias("b"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20480")
+    try:
+        found = exact_quantiles(df, ["a", "b"], {"m": 0.5}, partitions=8)
+        assert {r["column_name"]: r["m"] for r in found.collect()} == {"a": 9999.5, "b": 3.0}
+        moved = [part for part in _plan(found).split("\n\n") if "Exchange" in part.split("\n")[0] and "value#" in part.split("Arguments")[0]]
+        assert moved and all("_range#" in part.split("Arguments")[1] for part in moved)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
 def _plan(df) -> str:
