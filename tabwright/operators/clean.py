@@ -92,7 +92,7 @@ def fill_by_type(df: DataFrame) -> DataFrame:
     numeric = columns_of_kind(df, "not_text_or_bool")
     cat = columns_of_kind(df, "text_or_bool")
     filled = df.fillna(0, subset=numeric) if numeric else df
-    modes = mode_values(df, cat)
+    modes = mode_values(df, cat) if cat else {}
     out = {}
     for c in cat:
         if modes.get(c) is not None:

@@ -57,12 +57,16 @@ def drop_sparse_columns(df: DataFrame, max_missing_pct: float) -> DataFrame:
     return df.drop(*sparse)
 
 
-def split_explode(df: DataFrame, column: str, sep: str = ",", strip: bool = True, output: str | None = None) -> DataFrame:
+def split_explode(df: DataFrame, column: str, sep: str = ",", strip: bool = True, output: str | None = None, distinct: bool = False) -> DataFrame:
     """One row per element of a separated list. With ``strip`` elements are trimmed and empty
-    elements and null lists dropped; without it elements are kept as split and nulls kept."""
+    elements and null lists dropped; without it elements are kept as split and nulls kept.
+    With ``distinct`` an element that a list repeats gives one row."""
     output = output or column
     parts = F.split(F.col(column), re.escape(sep))
     if strip:
-        elems = F.filter(F.transform(parts, lambda x: strip_whitespace_expr(x)), lambda x: x != "")
-        return df.withColumn(output, F.explode(elems))
+        parts = F.filter(F.transform(parts, lambda x: strip_whitespace_expr(x)), lambda x: x != "")
+    if distinct:
+        parts = F.array_distinct(parts)
+    if strip:
+        return df.withColumn(output, F.explode(parts))
     return df.withColumn(output, F.explode_outer(parts))

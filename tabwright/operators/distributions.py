@@ -103,8 +103,7 @@ def compare_histograms(stages: Mapping[str, DataFrame], columns: Sequence[str])
 
 def density_curve(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density on ``points`` evenly spaced values from min to max, bandwidth
-    s * n^(-1/5). The data is scanned once; the grid has a fixed size, so the work is linear
-    in the rows."""
+    s * n^(-1/5). Equal values are counted first, and each distinct one meets the grid once."""
     v = F.col(column)
     vals = df.where(v.isNotNull() & ~F.isnan(v))
     s = vals.agg(F.count("*").alias("n"), F.stddev_samp(v).alias("s"), F.min(v).alias("lo"), F.max(v).alias("hi")).first()
@@ -117,11 +116,10 @@ def density_curve(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     lo, hi = s["lo"], s["hi"]
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
     grid = F.array(*[F.lit(lo + (hi - lo) * i / (points - 1)) for i in range(points)])
-    # Each value meets the fixed grid of ``points`` positions; the sums are combined inside the
-    # scanning stage, so only one partial row per grid point and task is shuffled.
-    pairs = vals.select(F.posexplode(grid).alias("point", "x"), v.alias("_v"))
+    distinct = vals.groupBy(v.alias("_v")).agg(F.count("*").alias("_n"))
+    pairs = distinct.select(F.posexplode(grid).alias("point", "x"), "_v", "_n")
     kernel = F.exp(-0.5 * F.pow((F.col("x") - F.col("_v")) / F.lit(h), 2))
-    sums = pairs.groupBy("point", "x").agg(F.sum(kernel).alias("_s"))
+    sums = pairs.groupBy("point", "x").agg(F.sum(kernel * F.col("_n")).alias("_s"))
     return sums.select(F.col("point").cast("int"), "x", (F.col("_s") * F.lit(norm)).alias("density"))
 
 

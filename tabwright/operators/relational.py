@@ -4,6 +4,7 @@ decoding joins, key alignment, unions, ordered limits, range labels and SQL over
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,12 +42,12 @@ def value_counts(df: DataFrame, column: str, name: str = "count") -> DataFrame:
 
 def value_shares(df: DataFrame, column: str, base: str = "all", places: int | None = 2) -> DataFrame:
     """(value, count, percent) where percent is of all rows (``base='all'``) or of rows with a
-    value (``base='non_null'``), rounded half to even unless ``places`` is None. The total is
-    a window over the grouped table, which holds one row per value."""
+    value (``base='non_null'``), rounded half to even unless ``places`` is None. The total is an
+    aggregate of its own, so the values stay spread over all tasks."""
     counts = df.groupBy(column).agg(F.count("*").alias("count"))
     if base == "non_null":
         counts = counts.where(F.col(column).isNotNull())
-    total = F.sum("count").over(Window.partitionBy())
+    total = counts.agg(F.sum("count")).scalar()
     pct = round_percent(F.col("count"), total, places) if places is not None else F.col("count") * 100.0 / total
     shares = counts.select(column, "count", pct.alias("percent"))
     return shares.where(F.col(column).isNotNull())
@@ -55,9 +56,8 @@ def value_shares(df: DataFrame, column: str, base: str = "all", places: int | No
 def top_k_share(df: DataFrame, column: str, k: int) -> float | None:
     """Percent of rows (with a value) held by the k most frequent values."""
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("n"))
-    ranked = counts.withColumn("_r", F.row_number().over(Window.orderBy(F.col("n").desc(), F.col(column))))
-    r = ranked.agg(F.sum(F.when(F.col("_r") <= k, F.col("n"))).alias("top"), F.sum("n").alias("all")).first()
-    return None if not r["all"] else 100.0 * (r["top"] or 0) / r["all"]
+    top = counts.orderBy(F.col("n").desc()).limit(k).agg(F.sum("n")).first()[0]
+    return None if top is None else 100.0 * top / counts.agg(F.sum("n")).first()[0]
 
 
 def decode_join(df: DataFrame, lookup: DataFrame, column: str, lookup_column: str | None = None,
@@ -78,11 +78,8 @@ def align_on_key(left: DataFrame, right: DataFrame, key: str | Sequence[str], ho
 
 
 def union_all(*dfs: DataFrame) -> DataFrame:
-    """Appends tables by column name, keeping duplicates; missing columns become null."""
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d, allowMissingColumns=True)
-    return out
+    """Appends tables by column position, keeping duplicates and the first table's names. All must have as many columns."""
+    return reduce(DataFrame.union, dfs)
 
 
 def union_distinct(*dfs: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def movie_countries(titles: DataFrame) -> DataFrame:
     """(show_id, country, rating) for movies: the country list split on ',', trimmed, empty
     elements and null lists dropped, each country once per title."""
     movies = titles.where(F.col("type") == "Movie").select("show_id", "country", "rating")
-    return split_explode(movies, "country", ",", strip=True).dropDuplicates(["show_id", "country"])
+    return split_explode(movies, "country", ",", strip=True, distinct=True)
 
 
 def top_countries(titles: DataFrame, k: int = 10, min_rating: float | None = None) -> DataFrame:

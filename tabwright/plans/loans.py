@@ -60,9 +60,9 @@ def normalized_type(c: Column | str = "type") -> Column:
 
 def value_shares(df: DataFrame, column: str, value: Column, count_name: str = "loan_count") -> DataFrame:
     """(column, count, percent of all rows rounded half to even). The grouped table holds one
-    row per category, so its total is a window over that small table."""
+    row per category; its total is an aggregate of its own, so the categories stay spread over all tasks."""
     counts = df.groupBy(value.alias(column)).agg(F.count("*").alias(count_name))
-    total = F.sum(count_name).over(Window.partitionBy())
+    total = counts.agg(F.sum(count_name)).scalar()
     return counts.select(column, F.col(count_name).cast("long"), round_percent(F.col(count_name), total).alias("percent"))
 
 

@@ -9,11 +9,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.functions.scalars import share_label
 from tabwright.plans.loans import loans_per_purpose, loans_per_state, read_loans
 from tabwright.plans.warehouse import prepared_stages as warehouse_stages
 from tabwright.plans.warehouse import prepare_loans
 from tabwright.session import scratch_path
-from tabwright.sources.files import materialize_if_absent, read_csv, write_csv
+from tabwright.sources.files import publish_tables, published_tables, read_csv, write_csv
 from tabwright.sources.jdbc import load_table_replace
 
 
@@ -30,7 +31,9 @@ def status_share_by_grade(features: DataFrame) -> DataFrame:
 
 
 def ownership_share_by_grade(features: DataFrame) -> DataFrame:
-    return _shares_within(features, "Letter Grade", "home_ownership")
+    """Percent of each home-ownership value within each letter grade, with the chart's label such as 'RENT (12.34%)'."""
+    shares = _shares_within(features, "Letter Grade", "home_ownership")
+    return shares.withColumn("label", share_label(F.col("value"), F.col("percent")))
 
 
 def grade_share_by_term(features: DataFrame) -> DataFrame:
@@ -55,16 +58,16 @@ def publish_loans(
     jdbc_url: str | None = None,
     jdbc_properties: Mapping[str, str] | None = None,
     prepared=None,
+    refresh: bool = False,
 ) -> dict[str, DataFrame]:
-    """Builds the clean table and lookup once (skipped when both are already complete), then
-    writes the dashboard tables and, given a JDBC URL, replaces the database tables.
-    ``prepared`` passes warehouse stages already built from ``raw``."""
-    out = out_dir.rstrip("/")
-    panel_names = ["loans_per_state", "loans_per_purpose", "status_share_by_grade", "ownership_share_by_grade", "grade_share_by_term"]
+    """The clean table, its lookup, the features and the dashboard tables, published together as one version of ``out_dir``.
 
-    def build():
+    Builds them if nothing is published there yet, or with ``refresh``; otherwise returns what is. Given a JDBC URL, the
+    database tables are replaced too. ``prepared`` passes warehouse stages already built from ``raw``."""
+    tables = None if refresh else published_tables(spark, out_dir)
+    if tables is None:
         prep = prepared if prepared is not None else prepare_loans(raw)
-        return {
+        built = {
             "clean": prep.clean,
             "lookup": prep.lookup,
             "features": prep.features,
@@ -74,14 +77,11 @@ def publish_loans(
             "ownership_share_by_grade": ownership_share_by_grade(prep.features),
             "grade_share_by_term": grade_share_by_term(prep.features),
         }
-
-    paths = {name: f"{out}/{name}" for name in ("clean", "lookup", "features")}
-    paths.update({name: f"{out}/dashboard/{name}" for name in panel_names})
-    built = materialize_if_absent(spark, paths, build)
+        tables = publish_tables(spark, out_dir, built)
     if jdbc_url:
-        load_table_replace(built["clean"], jdbc_url, "loans_clean", jdbc_properties)
-        load_table_replace(built["lookup"], jdbc_url, "loans_lookup", jdbc_properties)
-    return built
+        load_table_replace(tables["clean"], jdbc_url, "loans_clean", jdbc_properties)
+        load_table_replace(tables["lookup"], jdbc_url, "loans_lookup", jdbc_properties)
+    return tables
 
 
 # ---- (spark, base_dir) entry points -------------------------------------------------------

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -151,6 +152,34 @@ def materialize_if_absent(
     return {name: spark.read.parquet(path) for name, path in outputs.items()}
 
 
+_VERSIONS = "number long, version string, tables array<string>"
+
+
+def published_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame] | None:
+    """The tables of the version published last in ``folder``; None if there is none."""
+    manifest = f"{folder.rstrip('/')}/manifest"
+    if not path_exists(spark, manifest):
+        return None
+    newest = spark.read.schema(_VERSIONS).parquet(manifest).orderBy(F.desc("number"), F.desc("version")).first()
+    return newest and {name: spark.read.parquet(f"{folder.rstrip('/')}/{newest['version']}/{name}") for name in newest["tables"]}
+
+
+def publish_tables(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Writes all tables into a new version folder and then, as one row of the manifest, makes them current together.
+
+    Readers of ``published_tables`` see the old version until that row is there. What a broken run leaves behind is in no
+    manifest, so the next run just writes another version. Old versions stay for readers that still use them."""
+    root = folder.rstrip("/")
+    version = f"version-{uuid.uuid4().hex[:12]}"
+    for name, table in tables.items():
+        write_parquet(table, f"{root}/{version}/{name}")
+    manifest = f"{root}/manifest"
+    last = spark.read.schema(_VERSIONS).parquet(manifest).agg(F.max("number")).first()[0] if path_exists(spark, manifest) else None
+    row = spark.createDataFrame([((last or 0) + 1, version, list(tables))], _VERSIONS)
+    row.coalesce(1).write.mode("append").parquet(manifest)
+    return published_tables(spark, root)
+
+
 def rebalance(df: DataFrame, n: int | None = None) -> DataFrame:
     """Round-robin repartition to n partitions (default: the session's parallelism)."""
     return df.repartition(n or df.sparkSession.sparkContext.defaultParallelism)

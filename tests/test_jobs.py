@@ -182,7 +182,7 @@ def test_trips_first_payment_and_modes(spark):
     assert trips.payment_mode(df) == 1
 
 
-def test_publish_builds_once_and_writes_panels(spark, scratch_dir):
+def test_publish_builds_once_and_writes_panels(spark, scratch_dir, monkeypatch):
     from tabwright.sources.files import materialize_if_absent
 
     raw = loans.read_loans(spark, data_dir("sf0.001"))
@@ -193,12 +193,14 @@ def test_publish_builds_once_and_writes_panels(spark, scratch_dir):
     panel = {r["group_value"]: r["group_total"] for r in first["status_share_by_grade"].collect()}
     assert sum(panel.values()) == raw.select("loan_id").distinct().count() - first["features"].where(F.col("Letter Grade").isNull()).count()
 
-    def must_not_build():
+    def must_not_build(*_):
         raise AssertionError("a complete output set must not be rebuilt")
 
-    again = materialize_if_absent(
-        spark, {k: os.path.join(out, k) for k in ("clean", "lookup", "features")}, must_not_build
-    )
+    monkeypatch.setattr(publish, "prepare_loans", must_not_build)
+    assert publish.publish_loans(spark, raw, out)["clean"].inputFiles() == first["clean"].inputFiles()
+    parts = {name: os.path.join(scratch_dir, "parts", name) for name in ("clean", "lookup")}
+    materialize_if_absent(spark, parts, lambda: first)
+    again = materialize_if_absent(spark, parts, must_not_build)
     assert again["clean"].count() == raw.select("loan_id").distinct().count()
 
 
@@ -233,3 +235,16 @@ def test_salary_coverage_shares_cover_every_loan(spark):
     assert sum(r["loan_count"] for r in rows) == raw.select("loan_id").distinct().count()
     assert sum(r["percent"] for r in rows) == pytest.approx(100, abs=0.02)
     assert {r["salary_can_cover"] for r in rows} <= {True, False}
+
+
+def test_dashboard_shares_of_each_grade(spark):
+    features = spark.createDataFrame(
+        [("A", "RENT", "36")] * 3 + [("A", "OWN", "60"), ("B", "OWN", "36"), (None, None, "36")],
+        "`Letter Grade` string, home_ownership string, term string",
+    )
+    owned = {(r["group_value"], r["value"]): (r["loan_count"], r["group_total"], r["percent"]) for r in publish.ownership_share_by_grade(features).collect()}
+    assert owned == {("A", "RENT"): (3, 4, 75.0), ("A", "OWN"): (1, 4, 25.0), ("B", "OWN"): (1, 1, 100.0), (None, None): (1, 1, 100.0)}
+    labels = {r["label"] for r in publish.ownership_share_by_grade(features).where("group_value = 'A'").collect()}
+    assert labels == {"RENT (75.00%)", "OWN (25.00%)"}
+    terms = {(r["group_value"], r["value"]): r["percent"] for r in publish.grade_share_by_term(features).collect()}
+    assert terms == {("36", "A"): 60.0, ("36", "B"): 20.0, ("36", None): 20.0, ("60", "A"): 100.0}

@@ -46,6 +46,8 @@ def test_decode_and_align(spark, people):
 
 
 def test_unions_ranges_dates_and_sql(spark, people):
+    swapped = people.select(*reversed(people.columns)).limit(1)
+    assert R.union_all(swapped, swapped.toDF(*people.columns)).columns == swapped.columns
     assert R.union_all(people, people).count() == 10 and R.union_distinct(people, people).count() == 5
     bands = people.select(R.label_ranges("v", [(0, 20, "low"), (21, 45, "mid")], "high").alias("b")).collect()
     assert [r["b"] for r in bands] == ["low", "high", "mid", "mid", "high"]
