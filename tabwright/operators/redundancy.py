@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 REDUNDANT_PAIRS = "left_column string, right_column string, value_count long, identical boolean"
 
 
-def _hashes(*columns: Column) -> list[Column]:
-    """Two independent 64-bit hashes, in which a null differs from a value left out."""
+def two_hashes(*columns: Column) -> list[Column]:
+    """Two independent 64-bit hashes of the values together, in which a null differs from a value left out."""
     marked = [part for c in columns for part in (c.isNull(), c)]
     return [F.xxhash64(F.lit(seed), *marked) for seed in (1, 2)]
 
@@ -28,9 +28,9 @@ def column_signatures(df: DataFrame) -> DataFrame:
 
     Only hashes are shuffled, counted up in each task before. Columns must be of types that Spark can hash, so no maps."""
     rows = df.toDF(*[str(i) for i in range(len(df.columns))])
-    values = {i: _hashes(F.col(str(i))) for i in range(len(df.columns))}
+    values = {i: two_hashes(F.col(str(i))) for i in range(len(df.columns))}
     cells = [F.struct(F.lit(i).alias("position"), v.alias("v"), w.alias("w")) for i, (v, w) in values.items()]
-    r, s = _hashes(*[F.col(c) for c in rows.columns])
+    r, s = two_hashes(*[F.col(c) for c in rows.columns])
     groups = (
         rows.select(r.alias("r"), s.alias("s"), F.array(*cells).alias("cells"))
         .select("r", "s", F.inline("cells"))

@@ -3,7 +3,7 @@ the permit type's median, and the profiles used to choose that statistic."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwright.operators.clean import fill_group_median, with_group_median
@@ -188,3 +188,52 @@ PERMIT_TYPE_COST_MEDIAN_SQL = """
 WITH k AS (SELECT record_id, permit_type_definition, estimated_cost FROM building_permits WHERE zipcode IS NOT NULL),
 m AS (SELECT permit_type_definition AS t, quantile_cont(estimated_cost, 0.5) AS type_median_cost FROM k GROUP BY 1)
 SELECT k.*, type_median_cost FROM k LEFT JOIN m ON permit_type_definition IS NOT DISTINCT FROM t"""
+
+
+ENDING = ["withdrawn", "cancelled", "expired"]
+
+
+def permit_backlog_by_month(permits: DataFrame) -> DataFrame:
+    """(permit_type_definition, month, filed, closed, pending, median_wait_days) for each type and month in which permits of that
+    type were filed or closed; ``pending`` is what was filed by the month's end and not yet closed.
+
+    A permit closes when it is issued, or else when its status became a final one; a closing date before the filing date counts
+    as the filing date. The wait is the exact median until issue. Permits without a readable filing date are left out."""
+    day = lambda c: F.try_to_date(c, "MM/dd/yyyy")
+    ended = F.when(F.col("current_status").isin(ENDING), day("current_status_date"))
+    kind = "permit_type_definition"
+    dated = permits.select(
+        kind, day("filed_date").alias("filed"), day("issued_date").isNotNull().alias("issued"), F.coalesce(day("issued_date"), ended).alias("closed")
+    ).where(F.col("filed").isNotNull())
+    dated = dated.withColumn("closed", F.when(F.col("closed").isNotNull(), F.greatest("filed", "closed")))
+
+    month = lambda c: F.trunc(c, "month").alias("month")
+    steps = F.array(F.struct(month("filed"), F.lit(1).alias("filed"), F.lit(0).alias("closed")),
+                    F.struct(month("closed"), F.lit(0).alias("filed"), F.lit(1).alias("closed")))
+    months = dated.select(kind, F.inline(steps)).where(F.col("month").isNotNull()).groupBy(kind, "month").agg(
+        F.sum("filed").alias("filed"), F.sum("closed").alias("closed")
+    )
+    so_far = Window.partitionBy(kind).orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    months = months.withColumn("pending", F.sum(F.col("filed") - F.col("closed")).over(so_far))
+    waits = dated.where("issued").select(kind, month("closed"), F.datediff("closed", "filed").alias("wait"))
+    median = exact_quantiles(waits, ["wait"], {"median_wait_days": 0.5}, by=[kind, "month"]).drop("column_name", "n")
+    return attach(months, median, [kind, "month"], "left")
+
+
+def permit_backlog_by_month_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    return permit_backlog_by_month(read_permits(spark, base_dir))
+
+
+PERMIT_BACKLOG_BY_MONTH_SQL = """
+WITH read AS (
+  SELECT permit_type_definition AS kind, CAST(try_strptime(filed_date, '%m/%d/%Y') AS DATE) AS filed,
+    CAST(try_strptime(issued_date, '%m/%d/%Y') AS DATE) AS issued,
+    CASE WHEN current_status IN ('withdrawn', 'cancelled', 'expired') THEN CAST(try_strptime(current_status_date, '%m/%d/%Y') AS DATE) END AS ended
+  FROM building_permits),
+p AS (SELECT *, CASE WHEN coalesce(issued, ended) IS NOT NULL THEN greatest(filed, coalesce(issued, ended)) END AS closed FROM read WHERE filed IS NOT NULL),
+months AS (SELECT DISTINCT kind, date_trunc('month', unnest([filed, closed])) AS month FROM p)
+SELECT m.kind AS permit_type_definition, CAST(month AS DATE) AS month, count(*) FILTER (date_trunc('month', filed) = month) AS filed,
+  count(*) FILTER (date_trunc('month', closed) = month) AS closed,
+  count(*) FILTER (date_trunc('month', filed) <= month AND (closed IS NULL OR date_trunc('month', closed) > month)) AS pending,
+  median(closed - filed) FILTER (issued IS NOT NULL AND date_trunc('month', closed) = month) AS median_wait_days
+FROM months m JOIN p ON p.kind IS NOT DISTINCT FROM m.kind WHERE month IS NOT NULL GROUP BY 1, 2"""

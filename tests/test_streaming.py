@@ -11,7 +11,7 @@ from tabwright.operators.profile import missing_profile
 from tabwright.plans import loans, trips
 from tabwright.streaming import loans as stream_loans
 from tabwright.streaming import trips as stream_trips
-from tabwright.streaming.sources import stream_table
+from tabwright.streaming.sources import latest_batch, stream_table
 
 from .compare import same_rows
 from .conftest import data_dir
@@ -100,3 +100,19 @@ def test_existing_outputs_are_never_replaced(spark, scratch_dir):
     os.makedirs(os.path.join(scratch_dir, "half"))
     with pytest.raises(ValueError):
         materialize_if_absent(spark, {"t": os.path.join(scratch_dir, "half")}, lambda: {"t": df})
+
+
+def test_zone_demand_counts_trips_sent_again_once(spark, scratch_dir):
+    raw = trips.read_trips(spark, data_dir("odd"))
+    parts = split_into_arrivals(raw.union(raw), os.path.join(scratch_dir, "parts"), 3, "PULocationID")
+    inbox = os.path.join(scratch_dir, "inbox")
+    os.makedirs(inbox)
+    output, checkpoint = os.path.join(scratch_dir, "demand"), os.path.join(scratch_dir, "checkpoint")
+    for i, part in enumerate([*parts, parts[0]]):  # the first files come in once more
+        arrive(part, inbox, i)
+        stream_trips.update_zone_demand(stream_table(spark, inbox, max_files_per_trigger=1), output, checkpoint)
+    hour = F.date_format("lpep_pickup_datetime", "yyyy-MM-dd HH")
+    expected = raw.distinct().groupBy("PULocationID", hour.alias("hour")).agg(F.count("*"), F.sum("total_amount"))
+    found = latest_batch(spark, output).withColumn("pickup_hour", F.date_format("pickup_hour", "yyyy-MM-dd HH"))
+    ok, why = same_rows(found.collect(), expected.collect())
+    assert ok, why
