@@ -73,7 +73,7 @@ def read_csv(
 _NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$|^[+-]?Infinity$|^NaN$"
 
 
-def _fits(field: T.StructField) -> Column:
+def fits_type(field: T.StructField) -> Column:
     """Whether a text field can be read as the type; true for null."""
     c = F.col(f"`{field.name}`")
     fits = c.try_cast(field.dataType).isNotNull()
@@ -87,14 +87,14 @@ def _converted(field: T.StructField) -> Column:
     if isinstance(field.dataType, T.StringType):
         return c
     wrong = F.raise_error(F.concat(F.lit(f"{field.name} is declared {field.dataType.simpleString()} but holds: "), c))
-    return F.when(_fits(field), c.try_cast(field.dataType)).otherwise(wrong).alias(field.name)
+    return F.when(fits_type(field), c.try_cast(field.dataType)).otherwise(wrong).alias(field.name)
 
 
 def _narrowest_types(df: DataFrame) -> T.StructType:
     """For each text column the first of bigint, double and boolean that all its values fit, else text."""
     kinds = [T.LongType(), T.DoubleType(), T.BooleanType()]
     tries = [[T.StructField(c, kind) for kind in kinds] for c in df.columns]
-    checks = [F.bool_and(_fits(f)).alias(f"{i}_{j}") for i, fields in enumerate(tries) for j, f in enumerate(fields)]
+    checks = [F.bool_and(fits_type(f)).alias(f"{i}_{j}") for i, fields in enumerate(tries) for j, f in enumerate(fields)]
     fit = df.agg(*checks, *[F.count(f"`{c}`").alias(f"{i}_n") for i, c in enumerate(df.columns)]).first()
     first = lambda i: next((f for j, f in enumerate(tries[i]) if fit[f"{i}_n"] and fit[f"{i}_{j}"]), None)
     return T.StructType([first(i) or T.StructField(c, T.StringType()) for i, c in enumerate(df.columns)])
@@ -117,7 +117,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Parquet; ``mode`` is 'overwrite' or 'errorifexists' (fail when present)."""
+    """Parquet; ``mode`` is 'overwrite', 'append' or 'errorifexists' (fail when present)."""
     df.write.mode(mode).parquet(path)
 
 
