@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.scalars import round_percent, share_label, strip_whitespace_expr
 from tabwright.operators import profile
-from tabwright.operators.quantiles import attach
+from tabwright.operators.redundancy import two_hashes
 from tabwright.operators.windows import ranked_top
 from tabwright.sources.files import read_csv, read_table
 
@@ -137,15 +137,14 @@ def top_states_share(loans: DataFrame, k: int = 5) -> DataFrame:
 
 def find_duplicates(loans: DataFrame, key: str = KEY) -> DataFrame:
     """(loan_id, first_loan_id) for every loan that repeats another loan in all columns but the
-    key; the lowest key of each group of copies is kept and not reported. Group minima come
-    from a map-side combined aggregate, so a huge group of copies is never one task's buffer;
-    a hash pre-pass limits the wide comparison to rows that can repeat at all."""
-    u = unique_loans(loans).persist()
-    others = [c for c in u.columns if c != key]
-    cand = profile.repeat_candidates(u, others)
-    firsts = cand.groupBy(*others).agg(F.min(key).alias("first_loan_id"), F.count("*").alias("_n")).where(F.col("_n") > 1)
-    joined = attach(cand.select(key, *others), firsts.drop("_n"), others)
-    return joined.where(F.col(key) != F.col("first_loan_id")).select(key, "first_loan_id")
+    key; the lowest key of each group of copies is kept and not reported.
+
+    Rows are compared by 128 bits of hashes, so the wide table itself is never shuffled, and groups
+    are counted up in each task before, so a huge group of copies is never one task's buffer."""
+    first, second = two_hashes(*[F.col(c) for c in loans.columns if c != key])
+    rows = loans.select(key, first.alias("first"), second.alias("second")).distinct()
+    groups = rows.groupBy("first", "second").agg(F.min(key).alias("first_loan_id"), F.count("*").alias("copies")).where("copies > 1")
+    return rows.join(groups, ["first", "second"]).where(F.col(key) != F.col("first_loan_id")).select(key, "first_loan_id")
 
 
 def columns_identical(loans: DataFrame) -> DataFrame:

@@ -30,11 +30,13 @@ def payment_mode(trips: DataFrame):
     return None if row is None else row["m"]
 
 
+def fill_payment_type(trips: DataFrame, mode) -> DataFrame:
+    return trips if mode is None else trips.withColumn("payment_type", F.coalesce(F.col("payment_type"), F.lit(mode).cast("long")))
+
+
 def clean_trips_with(trips: DataFrame, mode) -> DataFrame:
-    """The clean-up given the payment-type mode (so a stream can use the table's mode)."""
-    out = trips.fillna(0, subset=ZERO_FILLED)
-    if mode is not None:
-        out = out.withColumn("payment_type", F.coalesce(F.col("payment_type"), F.lit(mode).cast("long")))
+    """The clean-up given the payment-type mode; None leaves missing payment types, for a stream that doesn't know it yet."""
+    out = fill_payment_type(trips.fillna(0, subset=ZERO_FILLED), mode)
     return out.withColumn("distance_km", convert_unit("trip_distance", MILES_TO_KM))
 
 

@@ -1,10 +1,9 @@
-"""Streaming sources over folders of Parquet files, and idempotent per-batch sinks.
+"""Streaming sources over folders of Parquet files, and a sink for results that each micro-batch replaces as a whole.
 
-A micro-batch sink here never rewrites or deletes anything. Each attempt at a batch writes
-its rows to a new folder ``data/<attempt>`` and then a one-row commit record (batch id and
-attempt) to ``commits/<attempt>``. Readers take exactly one committed attempt per batch id,
-so a batch replayed after a failure or restart counts once; together with the checkpointed
-offsets and state this makes the output exactly-once.
+Spark's own file sink only appends; this one is for running totals. It never rewrites or deletes anything: each attempt at a
+batch writes its rows to a new folder ``data/<attempt>`` and then a one-row commit record (batch id and attempt) to
+``commits/<attempt>``. Readers take exactly one committed attempt per batch id, so a batch replayed after a failure or restart
+counts once; together with the checkpointed offsets and state this makes the output exactly-once.
 """
 
 from __future__ import annotations
@@ -49,23 +48,6 @@ def committed_attempts(spark: SparkSession, folder: str) -> dict[int, str]:
     return {int(r["batch_id"]): f"{base}/data/{r['a']}" for r in rows}
 
 
-def read_batches(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
-    """The rows of one committed attempt per batch, with their ``batch_id`` column."""
-    chosen = committed_attempts(spark, folder)
-    parts = []
-    for batch, path in sorted(chosen.items()):
-        reader = spark.read if schema is None else spark.read.schema(schema)
-        parts.append(reader.parquet(path).withColumn("batch_id", F.lit(batch)))
-    if not parts:
-        if schema is None:
-            raise ValueError(f"no committed batches with rows under {folder}")
-        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("long"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
-
-
 def latest_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the highest committed batch (the current result of a complete-mode aggregate)."""
     chosen = committed_attempts(spark, folder)

@@ -1,9 +1,8 @@
 """Taxi trips as they arrive: their clean-up, and the demand in each zone and hour.
 
-In the clean-up, fees are zero-filled and the distance converted per batch. A missing payment type must take
-the mode of the whole table, which is only known once every trip has arrived, so the job
-keeps payment-type counts as a second per-batch output and applies the fill when the table
-is read: rows cleaned early always agree with the final mode.
+In the clean-up, fees are zero-filled and the distance converted as trips come in. A missing payment type must take the mode of
+the whole table, which is only known once every trip has arrived. So it stays missing in the stored table and is filled when
+that is read: trips cleaned early always agree with the final mode.
 """
 
 from __future__ import annotations
@@ -12,35 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.operators.redundancy import two_hashes
-from tabwright.plans.trips import clean_trips_with
+from tabwright.plans.trips import clean_trips_with, fill_payment_type, payment_mode
 from tabwright.session import scratch_path
-from tabwright.streaming.sources import latest_batch, read_batches, run_available, stream_table, write_batch
+from tabwright.streaming.sources import latest_batch, run_available, stream_table, write_batch
 
 TRIPS = "green_trips"
 
 
-def update_clean_trips(trips_stream: DataFrame, output: str, checkpoint: str) -> None:
-    rows_dir, counts_dir = f"{output}/rows", f"{output}/payment_counts"
+def update_clean_trips(trips_stream: DataFrame, table: str, checkpoint: str) -> None:
+    """Appends the trips that have arrived, cleaned but for their payment type, to a Parquet table, each exactly once."""
+    cleaned = clean_trips_with(trips_stream, None)
+    run_available(cleaned.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_batch(clean_trips_with(batch, None), rows_dir, batch_id)
-        counts = batch.where(F.col("payment_type").isNotNull()).groupBy("payment_type").agg(F.count("*").alias("n"))
-        write_batch(counts, counts_dir, batch_id)
-        batch.unpersist()
 
-    run_available(trips_stream.writeStream.foreachBatch(handle), checkpoint)
-
-
-def cleaned_trips_view(spark: SparkSession, output: str) -> DataFrame:
+def cleaned_trips_view(spark: SparkSession, table: str) -> DataFrame:
     """The cleaned trips so far, missing payment types filled with the mode of all trips seen."""
-    rows = read_batches(spark, f"{output}/rows").drop("batch_id")
-    counts = read_batches(spark, f"{output}/payment_counts").groupBy("payment_type").agg(F.sum("n").alias("n"))
-    best = counts.agg(F.min_by("payment_type", F.struct((-F.col("n")).alias("k"), F.col("payment_type").alias("v"))).alias("m")).first()
-    mode = None if best is None else best["m"]
-    if mode is not None:
-        rows = rows.withColumn("payment_type", F.coalesce(F.col("payment_type"), F.lit(mode).cast("long")))
-    return rows
+    trips = spark.read.parquet(table)
+    return fill_payment_type(trips, payment_mode(trips))
 
 
 def stream_clean_trips_at(spark: SparkSession, base_dir: str) -> DataFrame:

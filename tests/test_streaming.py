@@ -67,7 +67,8 @@ def test_trip_stream_matches_batch_clean_up(spark, scratch_dir):
     out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
     for i, part in enumerate(parts):
         arrive(part, inbox, i)
-        stream_trips.update_clean_trips(stream_table(spark, inbox, max_files_per_trigger=1), out, ck)
+        for _ in range(2):  # the second run finds nothing new
+            stream_trips.update_clean_trips(stream_table(spark, inbox, max_files_per_trigger=1), out, ck)
     got = stream_trips.cleaned_trips_view(spark, out)
     want = trips.clean_trips(raw)
     ok, why = same_rows(got.select(*want.columns).collect(), want.collect())
@@ -75,15 +76,14 @@ def test_trip_stream_matches_batch_clean_up(spark, scratch_dir):
 
 
 def test_replayed_batch_counts_once(spark, scratch_dir):
-    from tabwright.streaming.sources import latest_batch, read_batches, write_batch
+    from tabwright.streaming.sources import write_batch
 
     out = os.path.join(scratch_dir, "sink")
     first = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
     write_batch(first, out, 0)
     write_batch(first, out, 0)
+    assert sorted(r["id"] for r in latest_batch(spark, out).collect()) == [1, 2]
     write_batch(spark.createDataFrame([(3, "c")], "id long, v string"), out, 1)
-    rows = sorted((r["batch_id"], r["id"]) for r in read_batches(spark, out).collect())
-    assert rows == [(0, 1), (0, 2), (1, 3)]
     assert [r["id"] for r in latest_batch(spark, out).collect()] == [3]
 
 
