@@ -25,7 +25,7 @@ from tabwright.llm.tables import read_documents
 
 FOLDS = 10
 EM_STEPS = 60
-#: Held-out probabilities are counted in steps of a quarter of an octave.
+#: Held-out probabilities are averaged over steps of a quarter of an octave.
 STEPS = 4
 _ZERO = -(2**15)
 #: Keys are 55 bits of a hash and one that tells tokens from pairs; the lowest byte is zero.
@@ -33,7 +33,7 @@ _HASH, _SINGLE = np.uint64(2**64 - 2**9), np.uint64(2**8)
 _START, _END = np.uint64(0x5354), np.uint64(0x454E)
 
 #: Replies also carry, once for each hash range, its numbers of training tokens and distinct training tokens.
-HELD_OUT = pa.schema([("octave", pa.int32()), ("pair", pa.int32()), ("single", pa.int32()), ("n", pa.int64())])
+HELD_OUT = pa.schema([*[(c, pa.int32()) for c in ("octave", "pair", "single")], ("n", pa.int64()), ("pair_sum", pa.float64()), ("single_sum", pa.int64())])
 COUNTED = SENT + ", tokens long, types long"
 
 
@@ -91,10 +91,6 @@ def _steps(x: np.ndarray) -> np.ndarray:
     return np.where(x > 0, np.round(STEPS * np.log2(np.maximum(x, 1e-300))), _ZERO).astype(np.int64)
 
 
-def _values(steps: np.ndarray) -> np.ndarray:
-    return np.where(steps > _ZERO, np.exp2(steps / STEPS), 0.0)
-
-
 def learn_weights(octave: np.ndarray, pair: np.ndarray, count: np.ndarray, n: np.ndarray, tokens: int, types: int) -> np.ndarray:
     """The weights (pair, single, uniform) for every octave of the frequency of the token before, by expectation-maximisation.
 
@@ -134,19 +130,21 @@ def score_texts(docs: DataFrame, id_column: str, text_column: str, folds: int =
     def hold_out(key: tuple, block: pa.Table, answers: pa.Table) -> pa.Table:
         tokens = _tokens(block, folds)
         count, before, pair = (x[tokens[2]] for x in _counts(tokens, answers))
-        cells = _octave(before) << 32 | _steps((pair - 1) / np.maximum(before - 1, 1)) - _ZERO << 16 | _steps(count - 1) - _ZERO
-        cells, n = np.unique(cells.astype(np.int64), return_counts=True)
+        follows = (pair - 1) / np.maximum(before - 1, 1)
+        cells = _octave(before) << 32 | _steps(follows) - _ZERO << 16 | _steps(count - 1) - _ZERO
+        cells, places, n = np.unique(cells.astype(np.int64), return_inverse=True, return_counts=True)
+        sums = {"pair_sum": np.bincount(places, follows, len(cells)), "single_sum": np.bincount(places, count - 1, len(cells)).astype(np.int64)}
         steps = {"octave": cells >> 32, "pair": (cells >> 16 & 0xFFFF) + _ZERO, "single": (cells & 0xFFFF) + _ZERO}
         # Octave -1 adds up the corpus totals, of which each hash range has told one block its part.
-        totals = {"octave": [-1, -1], "pair": [0, 0], "single": [0, 1], "n": [pc.sum(answers[c]).as_py() or 0 for c in ("tokens", "types")]}
-        return pa.table({c: np.concatenate([totals[c], x]) for c, x in (steps | {"n": n}).items()}).cast(HELD_OUT)
+        totals = {"octave": [-1, -1], "pair": [0, 0], "single": [0, 1], "pair_sum": [0, 0], "single_sum": [0, 0], "n": [pc.sum(answers[c]).as_py() or 0 for c in ("tokens", "types")]}
+        return pa.table({c: np.concatenate([totals[c], x]) for c, x in (steps | sums | {"n": n}).items()}).select(HELD_OUT.names).cast(HELD_OUT)
 
     def learn(cells: pa.Table) -> pa.Table:
-        octave, pair, single, n = (cells[c].to_numpy() for c in ("octave", "pair", "single", "n"))
+        octave, single, n, pair_sum, single_sum = (cells[c].to_numpy() for c in ("octave", "single", "n", "pair_sum", "single_sum"))
         total = octave < 0
         tokens, types = int(n[total & (single == 0)].sum()), int(n[total & (single == 1)].sum())
         held = ~total
-        weights = learn_weights(octave[held], _values(pair[held]), _values(single[held]), n[held], tokens, types)
+        weights = learn_weights(octave[held], pair_sum[held] / n[held], single_sum[held] / n[held], n[held], tokens, types)
         return pa.table({"data": pa.array([weights.tobytes()], pa.binary()), "tokens": [tokens], "types": [types]})
 
     def score(key: tuple, block: pa.Table, answers: pa.Table) -> pa.Table:
@@ -170,8 +168,8 @@ def score_texts(docs: DataFrame, id_column: str, text_column: str, folds: int =
     placed = by_id_range(docs, id_column, text_column)
     blocks = placed.groupBy("block")
     answers = blocks.applyInArrow(send_counts, SENT).groupBy("part").applyInArrow(_add_up, COUNTED)
-    cells = blocks.cogroup(answers.groupBy("block")).applyInArrow(hold_out, "octave int, pair int, single int, n long")
-    summed = cells.groupBy("octave", "pair", "single").agg(F.sum("n").alias("n"))
+    cells = blocks.cogroup(answers.groupBy("block")).applyInArrow(hold_out, "octave int, pair int, single int, n long, pair_sum double, single_sum long")
+    summed = cells.groupBy("octave", "pair", "single").agg(*[F.sum(c).alias(c) for c in HELD_OUT.names[3:]])
     model = summed.groupBy().applyInArrow(learn, "data binary, tokens long, types long")
     last = BLOCKS_PER_PARTITION * partitions
     sent = model.select(F.explode(F.sequence(F.lit(0), F.lit(last))).alias("block"), F.lit(-1).alias("part"), F.lit(0).alias("n"), "data", "tokens", "types")
