@@ -19,15 +19,16 @@ from tabwright.session import path_exists
 def stream_table(
     spark: SparkSession, folder: str, name: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Streams the Parquet files of a folder as they arrive. With ``name``, only the file
-    ``<name>.parquet`` of a folder of tables is read. The schema is taken from the files
-    present now and then fixed, as a streaming source needs."""
-    glob = f"{name}.parquet" if name else "*.parquet"
-    schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    """Streams the Parquet files of a folder as they arrive. With ``name``, only the table
+    ``<name>.parquet`` of a folder of tables is read, be it one file or a folder of files. The schema
+    is taken from the files present now and then fixed, as a streaming source needs."""
+    # A stream reads a path that is a single file only if a pattern stands for it.
+    path = f"{folder.rstrip('/')}/{name}.parque[t]" if name else folder
+    only = {} if name else {"pathGlobFilter": "*.parquet"}
+    reader = spark.readStream.schema(spark.read.options(**only).parquet(path).schema).options(**only)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:

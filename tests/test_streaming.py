@@ -4,7 +4,9 @@ on the whole table, with no row lost or counted twice."""
 from __future__ import annotations
 
 import os
+import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tabwright.operators.profile import missing_profile
@@ -59,6 +61,22 @@ def test_loan_streams_survive_restarts(spark, scratch_dir):
     assert ok, why
 
 
+@pytest.fixture(scope="module")
+def tables_of_many_files(spark):
+    """A folder of tables, each itself a folder of several files."""
+    folder = tempfile.mkdtemp(prefix="tabwright-tables-")
+    for name in ("loan_applications", "green_trips"):
+        spark.read.parquet(f"{data_dir('odd')}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_ingest_reads_a_table_of_many_files(spark, tables_of_many_files):
+    raw = loans.read_loans(spark, tables_of_many_files)
+    got = stream_loans.incremental_loan_ingest_at(spark, tables_of_many_files)
+    ok, why = same_rows(got.select(*raw.columns).collect(), raw.dropDuplicates(["loan_id"]).collect())
+    assert ok, why
+
+
 def test_trip_stream_matches_batch_clean_up(spark, scratch_dir):
     raw = trips.read_trips(spark, data_dir("odd"))
     parts = split_into_arrivals(raw, os.path.join(scratch_dir, "parts"), 3, "PULocationID")
@@ -88,8 +106,6 @@ def test_replayed_batch_counts_once(spark, scratch_dir):
 
 
 def test_existing_outputs_are_never_replaced(spark, scratch_dir):
-    import pytest
-
     from tabwright.sources.files import materialize_if_absent, write_csv
 
     df = spark.createDataFrame([(1,)], "x int")
