@@ -77,6 +77,13 @@ def test_ingest_reads_a_table_of_many_files(spark, tables_of_many_files):
     assert ok, why
 
 
+def test_trip_clean_up_reads_a_table_of_many_files(spark, tables_of_many_files):
+    want = trips.clean_trips(trips.read_trips(spark, tables_of_many_files))
+    got = stream_trips.stream_clean_trips_at(spark, tables_of_many_files)
+    ok, why = same_rows(got.select(*want.columns).collect(), want.collect())
+    assert ok, why
+
+
 def test_trip_stream_matches_batch_clean_up(spark, scratch_dir):
     raw = trips.read_trips(spark, data_dir("odd"))
     parts = split_into_arrivals(raw, os.path.join(scratch_dir, "parts"), 3, "PULocationID")
