@@ -91,6 +91,13 @@ def test_loans_per_state_reads_a_table_of_many_files(spark, tables_of_many_files
     assert ok, why
 
 
+def test_missing_profile_reads_a_table_of_many_files(spark, tables_of_many_files):
+    got = stream_loans.stream_missing_profile_at(spark, tables_of_many_files)
+    want = missing_profile(loans.read_loans(spark, tables_of_many_files))
+    ok, why = same_rows(got.collect(), want.collect())
+    assert ok, why
+
+
 def test_trip_stream_matches_batch_clean_up(spark, scratch_dir):
     raw = trips.read_trips(spark, data_dir("odd"))
     parts = split_into_arrivals(raw, os.path.join(scratch_dir, "parts"), 3, "PULocationID")
