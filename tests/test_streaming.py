@@ -98,6 +98,13 @@ def test_missing_profile_reads_a_table_of_many_files(spark, tables_of_many_files
     assert ok, why
 
 
+def test_zone_demand_reads_a_table_of_many_files(spark, tables_of_many_files):
+    once = trips.read_trips(spark, tables_of_many_files).distinct()
+    got = stream_trips.stream_zone_demand_at(spark, tables_of_many_files)
+    assert got.agg(F.sum("trips")).first()[0] == once.count()
+    assert got.count() == once.select("PULocationID", F.date_format("lpep_pickup_datetime", "yyyy-MM-dd HH")).distinct().count()
+
+
 def test_trip_stream_matches_batch_clean_up(spark, scratch_dir):
     raw = trips.read_trips(spark, data_dir("odd"))
     parts = split_into_arrivals(raw, os.path.join(scratch_dir, "parts"), 3, "PULocationID")
