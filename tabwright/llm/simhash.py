@@ -184,8 +184,9 @@ def similar_fingerprints(distinct: DataFrame, most_bits: int = MOST_BITS) -> Dat
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     pieces = F.ceil(F.col("n") / PIECE)
     own = F.pmod(F.xxhash64("fingerprint"), F.col("pieces"))
+    # Spark judges the keys by the size of the fingerprints, a hundredth of theirs, and would send them all to every task.
     dealt = (
-        keyed.join(shared, "key")
+        keyed.join(shared.hint("merge"), "key")
         .select("key", "fingerprint", pieces.alias("pieces"))
         .select("key", "fingerprint", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("other"))
         .select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("unit"), "fingerprint")

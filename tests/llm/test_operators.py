@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import os
 import random
@@ -11,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tabwright.llm import language_model, line_dedup, mixing, passages, pieces, quality, sharding, simhash, url_filter, winnowing
 
@@ -259,6 +262,14 @@ def test_close_fingerprints_share_a_key():
     assert {r for r, _ in found[0] & found[1]} == set(range(1500))
 
 
+def test_search_keys_are_not_broadcast(spark):
+    # There are a hundred keys for each fingerprint, so their number says nothing about what fits in memory.
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        simhash.similar_fingerprints(spark.range(3).select(F.col("id").alias("fingerprint"))).explain()
+    assert "SortMergeJoin" in out.getvalue() and "Broadcast" not in out.getvalue()
+
+
 def test_shared_bytes_share_a_fingerprint(docs, empty):
     rng = random.Random(4)
     shared = sentence(rng, 40)[: winnowing.GRAM_BYTES + winnowing.WINDOW - 1]
