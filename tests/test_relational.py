@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from tabwright.operators import relational as R
+from tabwright.operators.encode import label_encode_frequency_many
 
 
 @pytest.fixture
@@ -64,3 +69,26 @@ def test_group_profile_matches_definition(spark):
     assert (got["a"]["count"], got["a"]["nulls"], got["a"]["median"]) == (3, 1, 2.0)
     assert got["a"]["mean_minus_median"] == pytest.approx(13 / 3 - 2)
     assert got["b"]["count"] == 0 and got["b"]["median"] is None
+
+
+def plan_of(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
+def test_distinct_rows_moves_only_rows_with_a_repeated_key(spark):
+    rows = [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (3, "d"), (None, "e"), (None, "e"), (4, None)]
+    df = spark.createDataFrame(rows, "id long, v string")
+    found = R.distinct_rows(df, "id")
+    assert Counter(map(tuple, found.collect())) == Counter(set(rows))
+    assert "BroadcastHashJoin" in plan_of(found) and "SortMergeJoin" not in plan_of(found)
+
+
+def test_rows_stay_in_place_while_codes_join_them(spark):
+    df = spark.createDataFrame([("a", "x"), ("b", "x"), ("b", None)], "u string, v string")
+    found = label_encode_frequency_many(df, ["u", "v"])
+    joins = plan_of(found).split("InMemoryRelation")[0]  # what follows is how the codes themselves were found
+    assert joins.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in joins
+    assert sorted(map(tuple, found.select("u", "u_encoded", "v_encoded").collect()), key=str) == [("a", 1, 0), ("b", 0, 0), ("b", 0, None)]
