@@ -43,11 +43,12 @@ from tabwright.operators.encode import (
 )
 from tabwright.operators.indexing import value_codes_many
 from tabwright.operators.profile import is_missing
+from tabwright.operators.relational import distinct_rows
 from tabwright.operators.distributions import compare_distributions, compare_histograms
 from tabwright.operators.windows import ranked_top
 from tabwright.plans.loans import LOANS, read_loans
 from tabwright.plans.stages import session_stage
-from tabwright.session import keep_stage, scratch_path
+from tabwright.session import keep_stage, scratch_path, with_known_size
 from tabwright.sources.files import write_parquet
 
 JOINT = "Individual/Joint Annual Inc"
@@ -79,7 +80,7 @@ def normalised(raw: DataFrame) -> DataFrame:
     df = replace_values(df, "type", {"joint app": "joint"})
     df = replace_values(df, "home_ownership", {"ANY": "OTHER"})
     df = df.drop("customer_id", "description", "funded_amount", "addr_state", "zip_code")
-    return df.distinct()  # rows with equal loan ids are copies: each loan counts once in every fit
+    return distinct_rows(df, "loan_id")  # rows with equal loan ids are copies: each loan counts once in every fit
 
 
 def with_joint_income(df: DataFrame) -> DataFrame:
@@ -146,7 +147,7 @@ def _apply_codes(df: DataFrame, codes: DataFrame, column: str) -> tuple[DataFram
 def encode(features: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Step 7; returns (table, encoding log). The three sorted code tables come from one job
     and are persisted: each holds one row per distinct value."""
-    codes = value_codes_many(features, SORTED_CODES).persist()
+    codes = with_known_size(value_codes_many(features, SORTED_CODES))
     df, log_len = _apply_codes(features, codes, "emp_length")
     df, log_grade = _apply_codes(df, codes, "Letter Grade")
     terms = features.select("term").where(F.col("term").isNotNull()).distinct()
