@@ -84,8 +84,8 @@ def _record(data: bytes, start: int) -> tuple[int, Found] | None:
     head = data[start : max(start, head_end)]
     fields = _fields(head)
     size = fields.get("content-length", "")
-    # Two types are the halves of two headers: what stood between them is lost.
-    if not size.isdecimal() or head.lower().count(b"warc-type:") != 1:
+    # Two types are the halves of two headers: what stood between them is lost. Without the space it may be part of a URL.
+    if not size.isdecimal() or "warc-type" not in fields or head.lower().count(b"warc-type: ") > 1:
         return None
     end = head_end + 4 + int(size)
     block = data[head_end + 4 : end]
