@@ -92,3 +92,19 @@ def test_rows_stay_in_place_while_codes_join_them(spark):
     joins = plan_of(found).split("InMemoryRelation")[0]  # what follows is how the codes themselves were found
     assert joins.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in joins
     assert sorted(map(tuple, found.select("u", "u_encoded", "v_encoded").collect()), key=str) == [("a", 1, 0), ("b", 0, 0), ("b", 0, None)]
+
+
+def test_distinct_rows_stay_in_place_after_the_cache_is_cleared(spark, scratch_dir):
+    rows = spark.range(5000).selectExpr("id", "repeat('x', 50) AS text")
+    rows.union(rows.where("id < 3")).write.parquet(f"{scratch_dir}/rows")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    try:
+        found = R.distinct_rows(spark.read.parquet(f"{scratch_dir}/rows"), "id")
+        spark.catalog.clearCache()
+        again = found.select("*")
+        plan = again._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert again.count() == 5000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
