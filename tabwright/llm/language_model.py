@@ -27,6 +27,8 @@ FOLDS = 10
 EM_STEPS = 60
 #: Held-out probabilities are averaged over steps of a quarter of an octave.
 STEPS = 4
+#: So many of a hash range's keys, about, are counted at a time.
+KEYS_AT_ONCE = 250_000
 _ZERO = -(2**15)
 #: Keys are 55 bits of a hash and one that tells tokens from pairs; the lowest byte is zero.
 _HASH, _SINGLE = np.uint64(2**64 - 2**9), np.uint64(2**8)
@@ -53,20 +55,34 @@ def _tokens(block: pa.Table, folds: int) -> tuple:
 
 
 def _add_up(sent: pa.Table) -> pa.Table:
-    """For one hash range: the corpus count of every received key."""
+    """For one hash range: the corpus count of every received key.
+
+    Counting takes many times the memory of the keys, so a long range is cut into narrower ones that follow each other.
+    """
     lengths = sent["n"].to_pylist()
-    keys, counts = zip(*map(unpack_counted, sent["data"].to_pylist(), lengths))
-    distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(places, np.concatenate(counts)).astype(np.int64)
-    single = (distinct & _SINGLE).astype(bool)
+    received = [unpack_counted(data.as_py(), n) for data, n in zip(sent["data"], lengths, strict=True)]
+    low, high = min(int(keys[0]) for keys, _ in received), max(int(keys[-1]) for keys, _ in received)
+    cuts = 1 + sum(lengths) // KEYS_AT_ONCE
+    bounds = np.array([low + (high - low) * i // cuts for i in range(1, cuts)], np.uint64)
+    places = [[0, *np.searchsorted(keys, bounds).tolist(), len(keys)] for keys, _ in received]
+    tokens = types = 0
+    for i in range(cuts):
+        keys, counts = zip(*((k[p[i] : p[i + 1]], n[p[i] : p[i + 1]]) for (k, n), p in zip(received, places, strict=True)))
+        distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+        totals = np.bincount(at, np.concatenate(counts)).astype(np.int64)
+        single = (distinct & _SINGLE).astype(bool)
+        tokens += totals[single].sum()
+        types += (single & (totals > 0)).sum()
+        # The totals take the place of the counts that were sent.
+        for own, total in zip(counts, np.split(totals[at], np.cumsum([len(k) for k in keys])[:-1]), strict=True):
+            own[:] = total
     once = np.arange(len(lengths)) == 0
-    replies = np.split(totals[places], np.cumsum(lengths)[:-1])
     return pa.table(
         {
             **{c: sent[c] for c in ("block", "part", "n")},
-            "data": pa.array([pack(r) for r in replies], pa.binary()),
-            "tokens": totals[single].sum() * once,
-            "types": (single & (totals > 0)).sum() * once,
+            "data": pa.array([pack(totals) for _, totals in received], pa.binary()),
+            "tokens": tokens * once,
+            "types": types * once,
         }
     )
 
@@ -120,12 +136,11 @@ def score_texts(docs: DataFrame, id_column: str, text_column: str, folds: int =
     numbers; a null id is never held out. Repeated rows count as often as they come.
     """
     partitions = range_count(docs.sparkSession)
-    parts = -(-partitions // 2)  # pairs come in many blocks, and fewer ranges mean fewer, longer values
 
     def send_counts(key: tuple, block: pa.Table) -> pa.Table:
         _, _, trains, keys, single, pair = _tokens(block, folds)
         counts = np.bincount(np.concatenate([single[trains], pair[trains]]), minlength=len(keys))
-        return send(key[0].as_py(), keys, parts, counts)
+        return send(key[0].as_py(), keys, partitions, counts)
 
     def hold_out(key: tuple, block: pa.Table, answers: pa.Table) -> pa.Table:
         tokens = _tokens(block, folds)

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tabwright.llm import language_model
+from tabwright.llm.blocks import send, unpack
 
 END, START = object(), object()
 
@@ -61,3 +65,25 @@ def test_scores_equal_the_plain_version(spark):
     found = language_model.score_texts(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), "doc_id", "text")
     # Held-out probabilities are averaged over small steps, which moves the scores by less than a thousandth.
     assert {r["doc"]: r["score"] for r in found.collect()} == pytest.approx(plain_scores(texts), rel=1e-3)
+
+
+def test_long_hash_ranges_are_added_up_in_little_memory():
+    rng = np.random.default_rng(5)
+    every = np.unique(rng.integers(2**40, 2**62, 1_500_000, dtype=np.uint64) >> np.uint64(8) << np.uint64(8))
+    keys = [np.sort(rng.choice(every, 100_000, replace=False)) for _ in range(20)]
+    counts = [rng.integers(0, 400, len(k)) for k in keys]
+    sent = pa.concat_tables([send(i, k, 1, n) for i, (k, n) in enumerate(zip(keys, counts))])
+    tracemalloc.start()
+    found = language_model._add_up(sent)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+
+    totals = np.zeros(len(every), np.int64)
+    for k, n in zip(keys, counts):
+        totals[np.searchsorted(every, k)] += n
+    for row, k in zip(found.to_pylist(), keys, strict=True):
+        assert (unpack(row["data"], row["n"]) == totals[np.searchsorted(every, k)]).all()
+    single = (every & np.uint64(2**8)).astype(bool)
+    assert found["tokens"].to_pylist() == [totals[single].sum()] + [0] * 19
+    assert found["types"].to_pylist() == [(totals[single] > 0).sum()] + [0] * 19
+    assert peak < 40 * sum(map(len, keys))
