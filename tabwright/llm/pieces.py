@@ -12,6 +12,7 @@ way, which gives the same ids as merging, without replaying the merges of every
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -20,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
 from tabwright.llm.hashing import byte_codes, mix, row_runs, slices, span_hashes, text_bytes
@@ -63,7 +65,8 @@ class PieceModel:
     extra: list[str]
     endings: np.ndarray
     judged: list = field(default_factory=lambda: [np.full(1 << MEMO_BITS, -1), np.zeros(1 << MEMO_BITS, bool)])
-    cache: dict = field(default_factory=dict)
+    #: Sorted hashes of the words met, and which of the lists in ``encoded`` each has; a dictionary would take ten times the memory.
+    cache: list = field(default_factory=lambda: [np.zeros(0, np.uint64), np.zeros(0, np.int64)])
     encoded: list = field(default_factory=lambda: [np.zeros(0, np.int32), np.zeros(1, np.int64)])
 
     def __reduce__(self):
@@ -233,7 +236,7 @@ def _learn(m: PieceModel, keys: list[int], words: list[str]) -> None:
     by_length: dict[int, list[int]] = {}
     for i, w in enumerate(words):
         by_length.setdefault(len(w), []).append(i)
-    ids, lengths = [], []
+    ids, lengths, learnt = [], [], []
     for n, same in by_length.items():
         piece = max(1, 500_000 // (n + 1))
         for i in range(0, len(same), piece):
@@ -247,7 +250,10 @@ def _learn(m: PieceModel, keys: list[int], words: list[str]) -> None:
             else:
                 ids.append(symbol.astype(np.int32))
                 lengths.append(np.bincount(word, minlength=len(part)))
-            m.cache.update(zip((keys[j] for j in part), range(len(m.cache), len(m.cache) + len(part))))
+            learnt += part
+    known = np.concatenate([m.cache[0], np.array(keys, np.uint64)[learnt]])
+    order = np.argsort(known)
+    m.cache[:] = known[order], np.concatenate([m.cache[1], np.arange(len(m.cache[1]), len(known))])[order]
     m.encoded[1] = np.concatenate([m.encoded[1], m.encoded[1][-1] + np.cumsum(np.concatenate(lengths))])
     m.encoded[0] = np.concatenate([m.encoded[0], *ids])
 
@@ -277,24 +283,25 @@ def encode_texts(m: PieceModel, column: pa.Array) -> pa.Array:
     """A list of ids for every text; null for a null text.
 
     The texts are cut into words a few at a time, as that takes much memory, but their new words are searched together."""
-    if len(m.cache) > CACHED_WORDS:
-        m.cache.clear()
+    if len(m.cache[0]) > CACHED_WORDS:
+        m.cache[:] = [np.zeros(0, np.uint64), np.zeros(0, np.int64)]
         m.encoded[:] = [np.zeros(0, np.int32), np.zeros(1, np.int64)]
     new: dict[int, str] = {}
     parts = []
     for start, length in row_runs(pc.binary_length(column), SPLIT_BYTES):
         data, starts, ends, first = _split_words(m, column.slice(start, length))
         keys, seen, places = np.unique(span_hashes(byte_codes(data), starts, ends), return_index=True, return_inverse=True)
-        keys = keys.tolist()
-        for i in [i for i, k in enumerate(keys) if k not in m.cache and k not in new]:
-            new[keys[i]] = data[starts[seen[i]] : ends[seen[i]]].tobytes().decode().replace(" ", SPACE)
+        unknown = np.flatnonzero(_find(*m.cache, keys, -1) < 0)
+        for i, k in zip(unknown.tolist(), keys[unknown].tolist()):
+            if k not in new:
+                new[k] = data[starts[seen[i]] : ends[seen[i]]].tobytes().decode().replace(" ", SPACE)
         parts.append((keys, places.astype(np.int32), first))
     if new:
         _learn(m, list(new), list(new.values()))
     ids, begin = m.encoded
     lists = []
     for keys, places, first in parts:
-        code = np.fromiter(map(m.cache.__getitem__, keys), np.int64, len(keys))[places]
+        code = _find(*m.cache, keys, -1)[places]
         found, bounds = _gather(ids, begin[code], begin[code + 1] - begin[code])
         lists.append(pa.ListArray.from_arrays(pa.array(bounds[first], pa.int32()), pa.array(found)))
     out = pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int32()))
@@ -352,11 +359,22 @@ def installed_model() -> PieceModel:
     return load_model(os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
 
 
+def encode_batches(m: PieceModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc, ids, decoded) for batches of (doc, text), handed on a few texts at a time, so that long batches take little memory."""
+    for batch in slices(batches, "text", ENCODED_BYTES):
+        ids = encode_texts(m, batch.column("text"))
+        for start, length in row_runs(pc.list_value_length(ids), DECODED_IDS):
+            part = ids.slice(start, length)
+            yield pa.record_batch([batch.column("doc").slice(start, length), part, decode_ids(m, part)], ["doc", "ids", "decoded"])
+
+
 def encode_documents(docs: DataFrame, id_column: str, text_column: str, model: PieceModel) -> DataFrame:
     """(doc, ids, decoded) for every row of ``docs``."""
     model = docs.sparkSession.sparkContext.broadcast(model)  # tasks of one worker then share its word cache
-    ids = docs.select(F.col(id_column).alias("doc"), encode(text_column, model).alias("ids"))
-    return ids.withColumn("decoded", decode("ids", model))
+    texts = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
+    # One pass does both: as columns, the texts would be encoded once for the ids and again for what these decode to.
+    found = T.StructType([texts.schema["doc"], T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())])
+    return texts.mapInArrow(lambda batches: encode_batches(model.value, batches), found)
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -315,3 +315,23 @@ def test_pieces_equal_the_library_and_come_back(docs, corpus, empty):
     rows = pieces.encode_documents(docs, "doc_id", "text", model).collect()
     assert {r["doc"]: r["decoded"] for r in rows} == {d[0]: d[1] for d in corpus}
     assert pieces.encode_documents(empty, "doc_id", "text", model).count() == 0
+
+
+def test_long_batches_are_encoded_a_few_texts_at_a_time(monkeypatch):
+    rng = random.Random(8)
+    texts = [sentence(rng, rng.randint(0, 200)) for _ in range(300)] + [None, ""]
+    model = pieces.load_model(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
+    monkeypatch.setattr(pieces, "ENCODED_BYTES", 20_000)
+    monkeypatch.setattr(pieces, "DECODED_IDS", 5_000)
+    monkeypatch.setattr(pieces, "CACHED_WORDS", 1_000)
+    found = list(pieces.encode_batches(model, iter([pa.record_batch([pa.array(range(302)), pa.array(texts)], ["doc", "text"])])))
+    assert all(sum(len(x or "") for x in b["decoded"].to_pylist()) <= 20_000 and len(b["ids"].flatten()) <= 5_000 for b in found)
+    rows = [r for b in found for r in b.to_pylist()]
+    assert [(r["doc"], r["decoded"]) for r in rows] == list(enumerate(texts))
+    assert [r["ids"] for r in rows] == pieces.encode_texts(model, pa.array(texts)).to_pylist()
+
+
+def test_text_columns_are_encoded_and_decoded(spark, docs, corpus):
+    model = spark.sparkContext.broadcast(pieces.load_model(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)))
+    rows = docs.select("doc_id", pieces.decode(pieces.encode("text", model), model).alias("text")).collect()
+    assert {r["doc_id"]: r["text"] for r in rows} == {d[0]: d[1] for d in corpus}
