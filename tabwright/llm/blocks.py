@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BLOCKS_PER_PARTITION = 4
+#: Where blocks are made by size, each has about so many bytes of text, and there are so many at least.
+BLOCK_BYTES = 4_000_000
+LEAST_BLOCKS = 16
 
 #: What blocks and hash ranges send each other: ``data`` holds ``n`` hashes or answers.
 SENT = "block int, part int, n int, data binary"
@@ -25,12 +28,19 @@ def range_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def by_id_range(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+def blocks_by_size(docs: DataFrame, text_column: str) -> int:
+    """How many blocks the texts need. Blocks and hash ranges that follow the partitions of a shuffle instead send each other
+    more and smaller messages the more partitions there are, with their square."""
+    return max(LEAST_BLOCKS, (docs.select(F.sum(F.octet_length(text_column))).first()[0] or 0) // BLOCK_BYTES)
+
+
+def by_id_range(docs: DataFrame, id_column: str, text_column: str, wanted: int | None = None) -> DataFrame:
     """(block, doc, text): blocks of about equally many rows, in the order of the whole-number ids, null last.
 
-    The bounds between blocks are approximate quantiles of the ids, a few for each shuffle partition.
+    The bounds between blocks are approximate quantiles of the ids. There are up to ``wanted`` blocks, or a few for each shuffle
+    partition.
     """
-    wanted = BLOCKS_PER_PARTITION * range_count(docs.sparkSession)
+    wanted = wanted or BLOCKS_PER_PARTITION * range_count(docs.sparkSession)
     shares = [i / wanted for i in range(1, wanted)]
     found = docs.select(F.percentile_approx(id_column, shares, max(10_000, 20 * wanted))).first()[0]
     bounds = np.unique(np.array(found or [], np.int64))

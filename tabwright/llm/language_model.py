@@ -19,11 +19,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.llm.blocks import BLOCKS_PER_PARTITION, SENT, by_id_range, pack, range_count, send, unpack, unpack_counted
+from tabwright.llm.blocks import SENT, blocks_by_size, by_id_range, pack, send, unpack, unpack_counted
 from tabwright.llm.hashing import mix, split_words, text_bytes, word_hashes
 from tabwright.llm.tables import read_documents
 
 FOLDS = 10
+#: One hash range adds up about as many keys as so many blocks send.
+BLOCKS_PER_RANGE = 4
 EM_STEPS = 60
 #: Held-out probabilities are averaged over steps of a quarter of an octave.
 STEPS = 4
@@ -135,12 +137,13 @@ def score_texts(docs: DataFrame, id_column: str, text_column: str, folds: int =
     ``score`` is the text's log10 probability, ``base_score`` that of single tokens with 0.1 added to each count. Ids are whole
     numbers; a null id is never held out. Repeated rows count as often as they come.
     """
-    partitions = range_count(docs.sparkSession)
+    wanted = blocks_by_size(docs, text_column)
+    ranges = -(-wanted // BLOCKS_PER_RANGE)
 
     def send_counts(key: tuple, block: pa.Table) -> pa.Table:
         _, _, trains, keys, single, pair = _tokens(block, folds)
         counts = np.bincount(np.concatenate([single[trains], pair[trains]]), minlength=len(keys))
-        return send(key[0].as_py(), keys, partitions, counts)
+        return send(key[0].as_py(), keys, ranges, counts)
 
     def hold_out(key: tuple, block: pa.Table, answers: pa.Table) -> pa.Table:
         tokens = _tokens(block, folds)
@@ -180,14 +183,13 @@ def score_texts(docs: DataFrame, id_column: str, text_column: str, folds: int =
 
     doc = docs.schema[id_column].dataType.simpleString()
     scored = [("doc", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]
-    placed = by_id_range(docs, id_column, text_column)
+    placed = by_id_range(docs, id_column, text_column, wanted)
     blocks = placed.groupBy("block")
     answers = blocks.applyInArrow(send_counts, SENT).groupBy("part").applyInArrow(_add_up, COUNTED)
     cells = blocks.cogroup(answers.groupBy("block")).applyInArrow(hold_out, "octave int, pair int, single int, n long, pair_sum double, single_sum long")
     summed = cells.groupBy("octave", "pair", "single").agg(*[F.sum(c).alias(c) for c in HELD_OUT.names[3:]])
     model = summed.groupBy().applyInArrow(learn, "data binary, tokens long, types long")
-    last = BLOCKS_PER_PARTITION * partitions
-    sent = model.select(F.explode(F.sequence(F.lit(0), F.lit(last))).alias("block"), F.lit(-1).alias("part"), F.lit(0).alias("n"), "data", "tokens", "types")
+    sent = model.select(F.explode(F.sequence(F.lit(0), F.lit(wanted))).alias("block"), F.lit(-1).alias("part"), F.lit(0).alias("n"), "data", "tokens", "types")
     return blocks.cogroup(answers.unionByName(sent).groupBy("block")).applyInArrow(
         score, f"doc {doc}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tabwright.llm import language_model
+from tabwright.llm import blocks, language_model
 from tabwright.llm.blocks import send, unpack
 
 END, START = object(), object()
@@ -87,3 +87,27 @@ def test_long_hash_ranges_are_added_up_in_little_memory():
     assert found["tokens"].to_pylist() == [totals[single].sum()] + [0] * 19
     assert found["types"].to_pylist() == [(totals[single] > 0).sum()] + [0] * 19
     assert peak < 40 * sum(map(len, keys))
+
+
+def test_messages_follow_the_texts_and_not_the_partitions(spark, monkeypatch):
+    rng = random.Random(6)
+    docs = spark.createDataFrame([(i, " ".join(f"w{rng.randrange(300)}" for _ in range(40))) for i in range(400)], "doc_id long, text string")
+    messages = spark.sparkContext.accumulator(0)
+
+    def counted(*args):
+        sent = send(*args)
+        messages.add(sent.num_rows)
+        return sent
+
+    monkeypatch.setattr(language_model, "send", counted)
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 2_000)
+    before, scores, sent = spark.conf.get("spark.sql.shuffle.partitions"), [], []
+    try:
+        for partitions in (4, 30):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            scores.append({r["doc"]: r["score"] for r in language_model.score_texts(docs, "doc_id", "text").collect()})
+            sent.append(messages.value - sum(sent))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert scores[0] == pytest.approx(scores[1], rel=1e-9) and len(scores[0]) == 400
+    assert sent[0] == sent[1] > 0
